@@ -9,9 +9,8 @@ tables write them under a fresh warehouse root inside the session's checkpoint f
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wellspring.plans import build, wells
+from wellspring.plans import analysis, build, changes, integration, quality, wells
 from wellspring.session import run_root
 from wellspring.sources.csv import csv_lines, export_csv
 from wellspring.sources.tables import read_table, write_table
@@ -166,3 +165,225 @@ def layer_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = _staged(spark, data_dir)
     write_table(staged, root, " stage ", "staged_wells")
     return write_table(staged, root, " stage ", "staged_wells")
+
+
+def named_source_scan(spark: SparkSession, data_dir: str, source: str = "vendor_daily") -> DataFrame:
+    """Every delivered line of the files of the named source, with the file's path."""
+    from wellspring.sources.feeds import scan_source
+
+    return scan_source(feed(spark, data_dir), read_table(spark, data_dir, "feed_files"), source)
+
+
+def typed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.typed_feed(wells.land(feed(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- quality checks
+
+
+def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_root(spark, "feed_validation")
+    return write_table(quality.feed_validation(wells.land(feed(spark, data_dir))), root, "quality", "feed_validation")
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = wells.land(feed(spark, data_dir))
+    return quality.feed_reconciliation(raw, wells.stage(raw))
+
+
+def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cast_failure_report(_staged(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_profile(_staged(spark, data_dir))
+
+
+def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_root(spark, "star_integrity_check")
+    return quality.star_integrity(_stored_star(spark, data_dir, root))
+
+
+def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_records(wells.land(feed(spark, data_dir)))
+
+
+def conflicting_records_same_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.conflicting_records(wells.land(feed(spark, data_dir)))
+
+
+def file_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.file_manifest_check(read_table(spark, data_dir, "feed_files"), feed(spark, data_dir))
+
+
+def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_files(read_table(spark, data_dir, "feed_files"))
+
+
+def future_spud_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.future_spud_dates(_staged(spark, data_dir))
+
+
+def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_root(spark, "imputation_audit")
+    star = _stored_star(spark, data_dir, root)
+    rules = write_table(wells.fit_rules(star), root, build.LAYER_POST, "fill_rules")
+    store = write_table(
+        wells.metric_store(wells.denormalized(star), rules), root, build.LAYER_MODELED, "production_12mo_cums_metricstore"
+    )
+    return quality.imputation_audit(store, rules)
+
+
+def apply_hard_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wellspring.plans.rules import apply_rule_table
+
+    return apply_rule_table(_staged(spark, data_dir), read_table(spark, data_dir, "hard_rules"))
+
+
+# ---------------------------------------------------------------- history and incremental merges
+
+
+def well_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.change_log(wells.land(feed(spark, data_dir)))
+
+
+def well_payload_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_root(spark, "well_payload_history")
+    return write_table(changes.payload_history(wells.land(feed(spark, data_dir))), root, "history", "well_payload_history")
+
+
+def staged_wells_as_of(spark: SparkSession, data_dir: str, as_of: str = changes.CUTOFF) -> DataFrame:
+    return changes.staged_as_of(feed(spark, data_dir), read_table(spark, data_dir, "feed_files"), as_of)
+
+
+def staged_wells_upsert(spark: SparkSession, data_dir: str, cutoff: str = changes.CUTOFF) -> DataFrame:
+    root = run_root(spark, "staged_wells_upsert")
+    return changes.upsert_after_cutoff(wells.land(feed(spark, data_dir)), f"{root}/stage/staged_wells", cutoff)
+
+
+def dimension_merge_new_keys(spark: SparkSession, data_dir: str, cutoff: str = changes.CUTOFF) -> DataFrame:
+    root = run_root(spark, "dimension_merge_new_keys")
+    return changes.merge_operators_after_cutoff(wells.land(feed(spark, data_dir)), f"{root}/star/dim_operators", cutoff)
+
+
+def raw_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_root(spark, "raw_history_append")
+    return changes.raw_history(feed(spark, data_dir), read_table(spark, data_dir, "feed_files"), f"{root}/raw/history")
+
+
+# ---------------------------------------------------------------- integration and alternative fills
+
+
+def partner_feed_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integration.partner_conform(read_table(spark, data_dir, "partner_feed"))
+
+
+def api10_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integration.api10_canonical(feed(spark, data_dir))
+
+
+def conformed_wells_two_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_root(spark, "conformed_wells_two_sources")
+    conformed = integration.conformed_wells(wells.land(feed(spark, data_dir)), read_table(spark, data_dir, "partner_feed"))
+    return write_table(conformed, root, "integrated", "conformed_wells")
+
+
+def context_fill_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_root(spark, "context_fill_rules")
+    return write_table(wells.context_rules(read_table(spark, data_dir, "context_wells")), root, build.LAYER_POST, "context_fill_rules")
+
+
+def metric_store_context_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_root(spark, "metric_store_context_filled")
+    star = _stored_star(spark, data_dir, root)
+    rules = wells.context_rules(read_table(spark, data_dir, "context_wells"))
+    return wells.metric_store(wells.denormalized(star), rules)
+
+
+def impute_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wellspring.plans.rules import override_fills
+
+    root = run_root(spark, "impute_with_overrides")
+    star = _stored_star(spark, data_dir, root)
+    rules = wells.fit_rules(star)
+    overrides = override_fills(read_table(spark, data_dir, "fill_overrides"), rules)
+    return wells.metric_store(wells.denormalized(star), rules, overrides=overrides)
+
+
+def modes_skip_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wellspring.operators.imputation import combine_rules
+
+    root = run_root(spark, "modes_skip_null")
+    star = _stored_star(spark, data_dir, root)
+    return combine_rules(wells.mode_rules(star, count_nulls=False))
+
+
+def well_weighted_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wellspring.operators.imputation import combine_rules, most_common
+
+    root = run_root(spark, "well_weighted_modes")
+    star = _stored_star(spark, data_dir, root)
+    base = write_table(wells.denormalized(star), root, build.LAYER_MODELED, "denormalized")
+    return combine_rules([most_common(base, c) for c in wells.MODE_COLUMNS])
+
+
+# ---------------------------------------------------------------- analyst reports on the cleansed mart
+
+
+def production_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.production_by_operator(_stored_cleansed(spark, data_dir, run_root(spark, "production_by_operator")))
+
+
+def production_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.production_by_county(_stored_cleansed(spark, data_dir, run_root(spark, "production_by_county")))
+
+
+def top_wells_per_basin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.top_wells_per_basin(_stored_cleansed(spark, data_dir, run_root(spark, "top_wells_per_basin")))
+
+
+def operator_production_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.operator_ranking(_stored_cleansed(spark, data_dir, run_root(spark, "operator_production_ranking")))
+
+
+def production_by_spud_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.production_by_spud_year(_stored_cleansed(spark, data_dir, run_root(spark, "production_by_spud_year")))
+
+
+# ---------------------------------------------------------------- approximate aggregates and entity resolution
+
+
+def approx_distinct_wells_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.approx_wells_by_operator(feed(spark, data_dir))
+
+
+def approx_quantiles_oil_by_basin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.approx_oil_quantiles(_staged(spark, data_dir))
+
+
+def approx_heavy_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.heavy_operators(feed(spark, data_dir))
+
+
+def operator_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wellspring.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return analysis.operator_entities(feed(spark, data_dir))
+
+
+def welltype_classifier_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wellspring.plans import learned
+
+    root = run_root(spark, "welltype_classifier_fill")
+    staged = write_table(_staged(spark, data_dir), root, build.LAYER_STAGE, "staged_wells")
+    return write_table(learned.welltype_fill(staged), root, "learned", "welltype_fill")
+
+
+def learned_production_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wellspring.plans import learned
+
+    root = run_root(spark, "learned_production_fill")
+    staged = write_table(_staged(spark, data_dir), root, build.LAYER_STAGE, "staged_wells")
+    context = read_table(spark, data_dir, "context_wells")
+    return write_table(learned.production_fill(staged, context), root, "learned", "production_fill")

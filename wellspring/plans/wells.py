@@ -135,12 +135,8 @@ def mark_kept(raw: DataFrame, flag: str = "kept") -> DataFrame:
     return keep_first(keyed, ["api10"], latest_order(), flag=flag)
 
 
-def stage(raw: DataFrame) -> DataFrame:
-    """The latest delivered record of each well id, with key hash and payload hash.
-
-    Ids are compared as exact text. Latest means the greatest load time, then file, then
-    line; identical copies of a line are interchangeable.
-    """
+def stage_with_position(raw: DataFrame) -> DataFrame:
+    """The staged records plus the ``file_id`` and ``line_no`` of the delivered line kept."""
     keyed = split_required(raw, ["api10"]).accepted
     latest = keep_first(keyed, ["api10"], latest_order())
     return latest.select(
@@ -148,9 +144,23 @@ def stage(raw: DataFrame) -> DataFrame:
         surrogate_key(*PAYLOAD_COLUMNS).alias("hash_diff"),
         *SOURCE_COLUMNS,
         "load_ts_utc",
+        "file_id",
+        "line_no",
     )
 
 
+def stage(raw: DataFrame) -> DataFrame:
+    """The latest delivered record of each well id, with key hash and payload hash.
+
+    Ids are compared as exact text. Latest means the greatest load time, then file, then
+    line; identical copies of a line are interchangeable.
+    """
+    return stage_with_position(raw).drop("file_id", "line_no")
+
+
+STAGED_COLUMNS = ["api10_hkey", "hash_diff", *SOURCE_COLUMNS, "load_ts_utc"]
+
+
 # ---------------------------------------------------------------- pre-processing rules
 
 

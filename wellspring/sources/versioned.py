@@ -1,0 +1,66 @@
+"""Tables that are replaced by publishing a new version folder instead of overwriting in place.
+
+A table is a folder of ``v=<n>`` subfolders; readers take the highest complete one (with a
+``_SUCCESS`` marker). Writing never touches an existing version, so a merge can read the
+current version while writing the next, a crash leaves the previous version readable, and
+a rerun that publishes the same rows again is harmless.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """Complete version numbers of ``table``, ascending."""
+    fs, root, jvm = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current version of ``table``, or None if it has none."""
+    vs = versions(spark, table)
+    if not vs:
+        return None
+    return spark.read.parquet(f"{table.rstrip('/')}/v={vs[-1]}")
+
+
+def publish(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the next version of ``table`` and return it read back."""
+    spark = df.sparkSession
+    vs = versions(spark, table)
+    nxt = (vs[-1] + 1) if vs else 0
+    path = f"{table.rstrip('/')}/v={nxt}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def read_before(spark: SparkSession, table: str, version: int) -> DataFrame | None:
+    """The newest complete version of ``table`` older than ``version``, or None."""
+    older = [v for v in versions(spark, table) if v < version]
+    if not older:
+        return None
+    return spark.read.parquet(f"{table.rstrip('/')}/v={older[-1]}")
+
+
+def publish_version(df: DataFrame, table: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of ``table``, replacing a partial earlier attempt.
+
+    Used by micro-batches, whose batch id is the version: replaying a batch rewrites the same
+    version from the same inputs.
+    """
+    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/v={version}")
