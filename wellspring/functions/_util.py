@@ -6,3 +6,13 @@ from pyspark.sql import functions as F
 
 def as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def quote(text: str) -> str:
+    """A Python string as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ident(name: str) -> str:
+    """A column name as a quoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"

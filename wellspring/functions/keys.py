@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wellspring.functions._util import as_col
+from wellspring.functions._util import as_col, ident, quote
 
 # Sentinel text that stands in for a NULL part of a hashed key. It is the surrogate-key
 # convention of the dbt_utils package, so keys match warehouses that were built with it.
@@ -28,6 +28,10 @@ def surrogate_key(*cols: str | Column, sep: str = KEY_SEPARATOR, null_token: str
     """
     if not cols:
         raise ValueError("surrogate_key needs at least one column")
+    if all(isinstance(c, str) for c in cols):
+        # Built as one SQL expression: a single call into the JVM however many parts.
+        parts = ", ".join(f"coalesce(cast({ident(c)} as string), {quote(null_token)})" for c in cols)
+        return F.expr(f"md5(concat_ws({quote(sep)}, {parts}))")
     parts = [F.coalesce(as_col(c).cast("string"), F.lit(null_token)) for c in cols]
     return F.md5(F.concat_ws(sep, *parts))
 
@@ -44,6 +48,10 @@ def canonical_api10(col: str | Column) -> Column:
     leading ``0`` (ids that lost their leading zero); the result is NULL unless it is then
     exactly ten digits and not all zeros (the placeholder id).
     """
+    if isinstance(col, str):
+        digits = f"regexp_replace({ident(col)}, '[^0-9]', '')"
+        padded = f"(case when length({digits}) = 9 then concat('0', {digits}) else {digits} end)"
+        return F.expr(f"case when length({padded}) = 10 and not {padded} rlike '^0+$' then {padded} end")
     digits = F.regexp_replace(as_col(col), r"[^0-9]", "")
     padded = F.when(F.length(digits) == 9, F.concat(F.lit("0"), digits)).otherwise(digits)
     return F.when((F.length(padded) == 10) & ~padded.rlike(r"^0+$"), padded)

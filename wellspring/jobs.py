@@ -30,9 +30,13 @@ def _stored_star(spark: SparkSession, data_dir: str, root: str) -> wells.Star:
     return build.write_star(staged, root)
 
 
+def _stored_rules(star: wells.Star, root: str) -> DataFrame:
+    return write_table(wells.fit_rules(star), root, build.LAYER_POST, "fill_rules")
+
+
 def _stored_store(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     star = _stored_star(spark, data_dir, root)
-    store = wells.metric_store(wells.denormalized(star), wells.fit_rules(star))
+    store = wells.metric_store(wells.denormalized(star), _stored_rules(star, root))
     return write_table(store, root, build.LAYER_MODELED, "production_12mo_cums_metricstore")
 
 
@@ -143,16 +147,16 @@ def sum_by_basin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "sum_by_basin_report")
     cleansed = _stored_cleansed(spark, data_dir, root)
     report = write_table(wells.sum_by_basin(cleansed), root, build.LAYER_REPORTS, "sum_by_basin")
-    export_csv(report, f"{root}/exports/sum_by_basin.csv", order_by=wells.SUM_BY_BASIN_ORDER)
-    return report.orderBy(*wells.SUM_BY_BASIN_ORDER)
+    export_csv(report, f"{root}/exports/sum_by_basin.csv", order_by=wells.sum_by_basin_order())
+    return report.orderBy(*wells.sum_by_basin_order())
 
 
 def top_wells_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "top_wells_report")
     cleansed = _stored_cleansed(spark, data_dir, root)
     report = write_table(wells.top_wells(cleansed), root, build.LAYER_REPORTS, "top_5_wells")
-    export_csv(report, f"{root}/exports/top_5_wells.csv", order_by=wells.TOP_WELLS_ORDER)
-    return report.orderBy(*wells.TOP_WELLS_ORDER)
+    export_csv(report, f"{root}/exports/top_5_wells.csv", order_by=wells.top_wells_order())
+    return report.orderBy(*wells.top_wells_order())
 
 
 def well_production_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +231,7 @@ def future_spud_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "imputation_audit")
     star = _stored_star(spark, data_dir, root)
-    rules = write_table(wells.fit_rules(star), root, build.LAYER_POST, "fill_rules")
+    rules = _stored_rules(star, root)
     store = write_table(
         wells.metric_store(wells.denormalized(star), rules), root, build.LAYER_MODELED, "production_12mo_cums_metricstore"
     )
@@ -305,8 +309,8 @@ def impute_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = run_root(spark, "impute_with_overrides")
     star = _stored_star(spark, data_dir, root)
-    rules = wells.fit_rules(star)
-    overrides = override_fills(read_table(spark, data_dir, "fill_overrides"), rules)
+    rules = _stored_rules(star, root)
+    overrides = override_fills(read_table(spark, data_dir, "fill_overrides"))
     return wells.metric_store(wells.denormalized(star), rules, overrides=overrides)
 
 

@@ -1,8 +1,9 @@
 """Post-processing (business) rules: fit fill values from statistics, fill side by side.
 
-A fitted rule is a one-row DataFrame, one column per fill value. ``impute`` attaches the
-values as scalar subqueries, which Spark evaluates once and inlines as constants, so filling
-is a single projection over the table with no join.
+A fitted rule set is a one-row DataFrame, one column per fill value. It is computed once
+and its single row is read back (:func:`rule_values`); ``impute`` then inlines the values as
+typed literals, so filling is one projection over the table, with no join, no subquery per
+row batch and nothing of the table itself passing through the driver.
 """
 
 from __future__ import annotations
@@ -59,28 +60,35 @@ def combine_rules(rules: Sequence[DataFrame]) -> DataFrame:
     return spark.range(1).select(*cols)
 
 
+def rule_values(rules: DataFrame) -> dict[str, Column]:
+    """The fill values of a one-row rules table as typed literal columns, keyed by rule name.
+
+    Reads exactly one row (the table is one row by construction), so the driver receives a
+    handful of values, never table data. An empty rules table gives NULL fills.
+    """
+    row = rules.limit(1).collect()
+    values = row[0].asDict() if row else {}
+    return {
+        field.name: F.lit(values.get(field.name)).cast(field.dataType) for field in rules.schema.fields
+    }
+
+
 def impute(
     df: DataFrame,
-    rules: DataFrame,
-    fills: Mapping[str, str],
+    fills: Mapping[str, Column],
     suffix: str = "_cleansed",
-    overrides: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``<col><suffix>`` right after each column of ``fills``: the value, or its fill.
 
-    ``fills`` maps a column to the rule column holding its fill value. ``overrides`` maps a
-    column to an expression that replaces the fitted value (hand-approved fills). Present
-    values are never changed, and columns are filled independently.
+    ``fills`` maps a column to the expression of its fill value (usually a literal from
+    :func:`rule_values`). Present values are never changed, and columns are filled
+    independently.
     """
-    overrides = overrides or {}
     out: list[Column] = []
     for name in df.columns:
         c = F.col(f"`{name}`")
         out.append(c)
         if name in fills:
-            fill = overrides.get(name)
-            if fill is None:
-                fill = rules.select(F.col(fills[name])).scalar()
             dtype = df.schema[name].dataType
-            out.append(F.coalesce(c, fill.cast(dtype)).alias(f"{name}{suffix}"))
+            out.append(F.coalesce(c, fills[name].cast(dtype)).alias(f"{name}{suffix}"))
     return df.select(*out)

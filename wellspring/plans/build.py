@@ -94,7 +94,7 @@ def run(feed: DataFrame, root: str, exports: str | None = None) -> BuildResult:
     files["mart_all"] = export_csv(mart_all, f"{exports}/metric_store.csv", order_by=["api10"])
 
     by_basin = tables["sum_by_basin"] = write_table(wells.sum_by_basin(cleansed), root, LAYER_REPORTS, "sum_by_basin")
-    files["sum_by_basin"] = export_csv(by_basin, f"{exports}/sum_by_basin.csv", order_by=wells.SUM_BY_BASIN_ORDER)
+    files["sum_by_basin"] = export_csv(by_basin, f"{exports}/sum_by_basin.csv", order_by=wells.sum_by_basin_order())
     top = tables["top_wells"] = write_table(wells.top_wells(cleansed), root, LAYER_REPORTS, "top_5_wells")
-    files["top_wells"] = export_csv(top, f"{exports}/top_5_wells.csv", order_by=wells.TOP_WELLS_ORDER)
+    files["top_wells"] = export_csv(top, f"{exports}/top_5_wells.csv", order_by=wells.top_wells_order())
     return BuildResult(store, tables, files)

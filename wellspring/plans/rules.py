@@ -30,26 +30,29 @@ def apply_rule_table(staged: DataFrame, rules: DataFrame) -> DataFrame:
     return apply_rules(staged.select(*wells.SOURCE_COLUMNS), found, wells.SOURCE_COLUMNS)
 
 
-def override_fills(overrides: DataFrame, rules: DataFrame) -> dict[str, Column]:
-    """Fill expressions for the columns named by hand-approved overrides.
+def override_fills(overrides: DataFrame) -> dict[str, Column]:
+    """Fill values of the columns named by hand-approved overrides, as typed literals.
 
     A row names the fillable column equal to its trimmed, case-folded ``column_name``; per
     column the row with the latest ``approved_ts`` is in force (equal times: the greatest
-    ``fill_value``). Its text is read as the column's type. Each column's fill is a scalar
-    subquery: the override when one is in force, else the fitted value.
+    ``fill_value``). Its text is read as the column's type; text that does not parse leaves
+    the fitted value in place. At most one row per fillable column is read back.
     """
     named = overrides.select(F.lower(F.trim("column_name")).alias("__c"), "fill_value", "approved_ts")
+    named = named.where(F.col("__c").isin(list(FILL_TYPES)))
     latest = Window.partitionBy("__c").orderBy(F.col("approved_ts").desc(), F.col("fill_value").desc())
     in_force = named.withColumn("__rn", F.row_number().over(latest)).where(F.col("__rn") == 1)
+    typed = in_force.select(
+        "__c",
+        safe_date("fill_value").alias("__date"),
+        safe_double("fill_value").alias("__double"),
+        F.col("fill_value").alias("__text"),
+    )
     fills: dict[str, Column] = {}
-    for column, kind in FILL_TYPES.items():
-        text = in_force.where(F.col("__c") == F.lit(column)).select("fill_value")
-        if kind == "date":
-            value = text.select(safe_date("fill_value")).scalar()
-        elif kind == "double":
-            value = text.select(safe_double("fill_value")).scalar()
-        else:
-            value = text.select(F.col("fill_value")).scalar()
-        fitted = rules.select(F.col(wells.FILL_RULES[column])).scalar().cast(kind)
-        fills[column] = F.coalesce(value, fitted)
+    for row in typed.limit(len(FILL_TYPES)).collect():
+        column = row["__c"]
+        kind = FILL_TYPES[column]
+        value = {"date": row["__date"], "double": row["__double"], "string": row["__text"]}[kind]
+        if value is not None:
+            fills[column] = F.lit(value).cast(kind)
     return fills

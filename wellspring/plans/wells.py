@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wellspring.functions import has_digit, safe_date, safe_double, surrogate_key
 from wellspring.operators.cleansing import bad_values, null_matching
-from wellspring.operators.imputation import combine_rules, impute, mean_date, most_common, rounded_means
+from wellspring.operators.imputation import combine_rules, impute, mean_date, most_common, rounded_means, rule_values
 from wellspring.operators.reports import sum_by, top_k
 from wellspring.operators.staging import conform, keep_first, split_required
 from wellspring.operators.star import build_dimension, build_fact, denormalize
@@ -276,9 +276,21 @@ def denormalized(star: Star) -> DataFrame:
     return joined.select(*STORE_BASE_COLUMNS, "production_load_ts")
 
 
+def fills_from(rules: DataFrame, overrides: dict[str, Column] | None = None) -> dict[str, Column]:
+    """The fill expression of each fillable column: its rule's value, or an override."""
+    values = rule_values(rules)
+    fills = {column: values[rule] for column, rule in FILL_RULES.items()}
+    fills.update(overrides or {})
+    return fills
+
+
 def metric_store(base: DataFrame, rules: DataFrame, overrides: dict[str, Column] | None = None) -> DataFrame:
-    """Each fillable column followed by its filled twin, in published column order."""
-    filled = impute(base, rules, FILL_RULES, overrides=overrides)
+    """Each fillable column followed by its filled twin, in published column order.
+
+    ``rules`` is the one-row fill-rules table; ``overrides`` maps columns to fill values
+    that replace the fitted ones.
+    """
+    filled = impute(base, fills_from(rules, overrides))
     return filled.select(*STORE_COLUMNS)
 
 
@@ -292,7 +304,7 @@ def mart(store: DataFrame, kind: str) -> DataFrame:
 
 
 def sum_by_basin(cleansed: DataFrame) -> DataFrame:
-    """Total cleansed volumes per cleansed basin (see ``SUM_BY_BASIN_ORDER`` for the report order)."""
+    """Total cleansed volumes per cleansed basin (see :func:`sum_by_basin_order` for the report order)."""
     return sum_by(
         cleansed.withColumnRenamed("basin_cleansed", "basin"),
         ["basin"],
@@ -300,21 +312,19 @@ def sum_by_basin(cleansed: DataFrame) -> DataFrame:
     )
 
 
-SUM_BY_BASIN_ORDER = [
-    F.col("sum_cum12moil").desc_nulls_last(),
-    F.col("sum_cum12mgas").desc_nulls_last(),
-    F.col("sum_cum12mwater").desc_nulls_last(),
-    F.col("basin").asc_nulls_last(),
-]
+def sum_by_basin_order() -> list[Column]:
+    """Report order: oil, gas, water descending, then basin."""
+    return [
+        F.col("sum_cum12moil").desc_nulls_last(),
+        F.col("sum_cum12mgas").desc_nulls_last(),
+        F.col("sum_cum12mwater").desc_nulls_last(),
+        F.col("basin").asc_nulls_last(),
+    ]
 
 
 def top_wells(cleansed: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` wells with the most cleansed oil, ties by id; no well-type filter."""
-    ranked = top_k(
-        cleansed,
-        [F.col("cum12moil_cleansed").desc_nulls_last(), F.col("api10").asc_nulls_last()],
-        k,
-    )
+    ranked = top_k(cleansed, top_wells_order(), k)
     return ranked.select(
         "api10",
         F.col("operator_name_cleansed").alias("operator_name"),
@@ -325,7 +335,9 @@ def top_wells(cleansed: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-TOP_WELLS_ORDER = [F.col("cum12moil_cleansed").desc_nulls_last(), F.col("api10").asc_nulls_last()]
+def top_wells_order() -> list[Column]:
+    """Ranking order: cleansed oil descending (NULL last), then well id."""
+    return [F.col("cum12moil_cleansed").desc_nulls_last(), F.col("api10").asc_nulls_last()]
 
 
 def located(df: DataFrame) -> DataFrame:
