@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import shutil
 import tempfile
 from decimal import Decimal
 
@@ -22,7 +23,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="wellspring-tests-")
+    # A fresh scratch folder of this test session (in memory when available), removed at the end.
+    scratch = tempfile.mkdtemp(prefix="wellspring-tests-", dir="/dev/shm" if os.path.isdir("/dev/shm") else None)
+    checkpoints = os.path.join(scratch, "checkpoints")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("wellspring-tests")
@@ -32,11 +35,13 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.local.dir", os.path.join(scratch, "local"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+    shutil.rmtree(scratch, ignore_errors=True)
 
 
 def run_duckdb(sql: str, folder: str) -> pd.DataFrame:

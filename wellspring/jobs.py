@@ -56,14 +56,14 @@ def feed_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "dead_letter_queue")
     dlq = write_table(wells.dead_letters(wells.land(feed(spark, data_dir))), root, build.LAYER_STAGE, "dead_letter_queue")
-    export_csv(dlq, f"{root}/exports/novi_dead_letter_queue.csv")
+    export_csv(dlq, f"{root}/exports/novi_dead_letter_queue")
     return dlq
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter export's lines, header first."""
     root = run_root(spark, "csv_export")
-    path = export_csv(wells.dead_letters(wells.land(feed(spark, data_dir))), f"{root}/exports/novi_dead_letter_queue.csv")
+    path = export_csv(wells.dead_letters(wells.land(feed(spark, data_dir))), f"{root}/exports/novi_dead_letter_queue")
     return csv_lines(spark, path)
 
 
@@ -139,7 +139,7 @@ def mart_all_export(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "mart_all_export")
     store = _stored_store(spark, data_dir, root)
     mart_all = write_table(wells.mart(store, "all"), root, build.LAYER_MARTS, "production_12mo_cums_all")
-    export_csv(mart_all, f"{root}/exports/metric_store.csv", order_by=["api10"])
+    export_csv(mart_all, f"{root}/exports/metric_store", order_by=["api10"])
     return mart_all
 
 
@@ -147,7 +147,7 @@ def sum_by_basin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "sum_by_basin_report")
     cleansed = _stored_cleansed(spark, data_dir, root)
     report = write_table(wells.sum_by_basin(cleansed), root, build.LAYER_REPORTS, "sum_by_basin")
-    export_csv(report, f"{root}/exports/sum_by_basin.csv", order_by=wells.sum_by_basin_order())
+    export_csv(report, f"{root}/exports/sum_by_basin", order_by=wells.sum_by_basin_order())
     return report.orderBy(*wells.sum_by_basin_order())
 
 
@@ -155,7 +155,7 @@ def top_wells_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "top_wells_report")
     cleansed = _stored_cleansed(spark, data_dir, root)
     report = write_table(wells.top_wells(cleansed), root, build.LAYER_REPORTS, "top_5_wells")
-    export_csv(report, f"{root}/exports/top_5_wells.csv", order_by=wells.top_wells_order())
+    export_csv(report, f"{root}/exports/top_5_wells", order_by=wells.top_wells_order())
     return report.orderBy(*wells.top_wells_order())
 
 

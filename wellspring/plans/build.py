@@ -67,7 +67,7 @@ def run(feed: DataFrame, root: str, exports: str | None = None) -> BuildResult:
 
     raw = tables["raw_data"] = write_table(wells.land(feed), root, LAYER_RAW, "raw_data")
     dlq = tables["dead_letter_queue"] = write_table(wells.dead_letters(raw), root, LAYER_STAGE, "dead_letter_queue")
-    files["dead_letter_queue"] = export_csv(dlq, f"{exports}/novi_dead_letter_queue.csv")
+    files["dead_letter_queue"] = export_csv(dlq, f"{exports}/novi_dead_letter_queue")
     staged = tables["staged_wells"] = write_table(wells.stage(raw), root, LAYER_STAGE, "staged_wells")
 
     tables["basin_bad_values"] = write_table(wells.basin_bad_values(staged), root, LAYER_PRE, "basin_bad_values")
@@ -91,10 +91,10 @@ def run(feed: DataFrame, root: str, exports: str | None = None) -> BuildResult:
     cleansed = tables["mart_cleansed"] = write_table(
         wells.mart(store, "cleansed"), root, LAYER_MARTS, "production_12mo_cums_cleansed"
     )
-    files["mart_all"] = export_csv(mart_all, f"{exports}/metric_store.csv", order_by=["api10"])
+    files["mart_all"] = export_csv(mart_all, f"{exports}/metric_store", order_by=["api10"])
 
     by_basin = tables["sum_by_basin"] = write_table(wells.sum_by_basin(cleansed), root, LAYER_REPORTS, "sum_by_basin")
-    files["sum_by_basin"] = export_csv(by_basin, f"{exports}/sum_by_basin.csv", order_by=wells.sum_by_basin_order())
+    files["sum_by_basin"] = export_csv(by_basin, f"{exports}/sum_by_basin", order_by=wells.sum_by_basin_order())
     top = tables["top_wells"] = write_table(wells.top_wells(cleansed), root, LAYER_REPORTS, "top_5_wells")
-    files["top_wells"] = export_csv(top, f"{exports}/top_5_wells.csv", order_by=wells.top_wells_order())
+    files["top_wells"] = export_csv(top, f"{exports}/top_5_wells", order_by=wells.top_wells_order())
     return BuildResult(store, tables, files)

@@ -9,8 +9,6 @@ doubles in plain decimal notation (``28339088.0``, never exponent form).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,40 +100,31 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def export_csv(df: DataFrame, path: str, order_by: list[str | Column] | None = None) -> str:
-    """Write ``df`` as exactly one CSV file at ``path`` and return that path.
+def export_csv(df: DataFrame, folder: str, order_by: list[str | Column] | None = None) -> str:
+    """Write ``df`` as exactly one CSV file into ``folder``; return the file's path.
 
-    With ``order_by``, rows are sorted globally (range-partitioned, so the sort itself runs
-    in parallel) and then streamed by one task into the single file; without it, row order
-    is whatever the plan gives. One file means one writing task, so use this for reports
-    and exports, and plain part files for large tables.
+    The folder is replaced in full on each export (Spark's overwrite mode) and then holds the
+    one CSV file and the job's success marker. With ``order_by``, rows are sorted globally
+    (range-partitioned, so the sort itself runs in parallel) and then streamed by one task
+    into the single file; without it, row order is whatever the plan gives. One file means
+    one writing task, so use this for reports and exports, and part files for large tables.
+    An empty result still gets its header line.
     """
     spark = df.sparkSession
-    out = as_text(df)
-    if order_by:
-        out = df.orderBy(*order_by)
-        out = as_text(out)
-    staging = f"{path.rstrip('/')}.parts-{uuid.uuid4().hex[:8]}"
-    out.coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(staging)
-    fs, target, jvm = _hadoop_fs(spark, path)
-    parts = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)) if s.getPath().getName().startswith("part-")]
-    if fs.exists(target):
-        fs.delete(target, True)
-    if parts:
-        fs.rename(parts[0], target)
-    else:
-        # An empty result still gets its header line.
-        stream = fs.create(target, True)
-        stream.write(bytearray((",".join(df.columns) + "\n").encode("utf-8")))
-        stream.close()
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    return path
+    ordered = df.orderBy(*order_by) if order_by else df
+    out = as_text(ordered)
+    out.coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = [
+        st.getPath().toString()
+        for st in fs.listStatus(hpath)
+        if st.getPath().getName().startswith("part-")
+    ]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one CSV file in {folder}, found {len(parts)}")
+    return parts[0]
 
 
 def csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -144,8 +133,13 @@ def csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read an exported CSV file back with the export's own quoting rules."""
-    reader = spark.read.options(**READ_OPTIONS).option("nullValue", "").option("emptyValue", "")
+    """Read an exported CSV file back with the export's own quoting rules.
+
+    An unquoted empty field is NULL and a quoted one (``""``) the empty string. The CSV
+    reader only tells them apart when the text standing for NULL is not the empty string, so
+    a control character that exports never contain stands in for it while parsing.
+    """
+    reader = spark.read.options(**READ_OPTIONS).option("nullValue", "\u0000").option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
