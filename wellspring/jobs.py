@@ -25,24 +25,28 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return wells.stage(wells.land(feed(spark, data_dir)))
 
 
-def _stored_star(spark: SparkSession, data_dir: str, root: str) -> wells.Star:
-    staged = write_table(_staged(spark, data_dir), root, build.LAYER_STAGE, "staged_wells")
-    return build.write_star(staged, root)
+def _stored_staged(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The staged wells, written once: every later step reads them several times."""
+    return write_table(_staged(spark, data_dir), root, build.LAYER_STAGE, "staged_wells")
+
+
+def _star(spark: SparkSession, data_dir: str, root: str) -> wells.Star:
+    """The star schema as plans over the stored staged wells (each dimension one aggregate)."""
+    return wells.build_star(_stored_staged(spark, data_dir, root))
 
 
-def _stored_rules(star: wells.Star, root: str) -> DataFrame:
-    return write_table(wells.fit_rules(star), root, build.LAYER_POST, "fill_rules")
+def _store(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The metric store as one plan; its fill values are fitted first and inlined."""
+    star = _star(spark, data_dir, root)
+    return wells.metric_store(wells.denormalized(star), wells.fit_rules(star))
 
 
 def _stored_store(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    star = _stored_star(spark, data_dir, root)
-    store = wells.metric_store(wells.denormalized(star), _stored_rules(star, root))
-    return write_table(store, root, build.LAYER_MODELED, "production_12mo_cums_metricstore")
+    return write_table(_store(spark, data_dir, root), root, build.LAYER_MODELED, "production_12mo_cums_metricstore")
 
 
-def _stored_cleansed(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    store = _stored_store(spark, data_dir, root)
-    return write_table(wells.mart(store, "cleansed"), root, build.LAYER_MARTS, "production_12mo_cums_cleansed")
+def _cleansed(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    return wells.mart(_store(spark, data_dir, root), "cleansed")
 
 
 # ---------------------------------------------------------------- landing and staging
@@ -116,8 +120,7 @@ def fact_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "fill_rules")
-    star = _stored_star(spark, data_dir, root)
-    rules, _ = build.write_rules(star, root)
+    rules, _ = build.write_rules(_star(spark, data_dir, root), root)
     return rules
 
 
@@ -127,17 +130,18 @@ def metric_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "mart_raw")
-    store = _stored_store(spark, data_dir, root)
+    store = _store(spark, data_dir, root)
     return write_table(wells.mart(store, "raw"), root, build.LAYER_MARTS, "production_12mo_cums_raw")
 
 
 def mart_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored_cleansed(spark, data_dir, run_root(spark, "mart_cleansed"))
+    root = run_root(spark, "mart_cleansed")
+    return write_table(_cleansed(spark, data_dir, root), root, build.LAYER_MARTS, "production_12mo_cums_cleansed")
 
 
 def mart_all_export(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "mart_all_export")
-    store = _stored_store(spark, data_dir, root)
+    store = _store(spark, data_dir, root)
     mart_all = write_table(wells.mart(store, "all"), root, build.LAYER_MARTS, "production_12mo_cums_all")
     export_csv(mart_all, f"{root}/exports/metric_store", order_by=["api10"])
     return mart_all
@@ -145,7 +149,7 @@ def mart_all_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sum_by_basin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "sum_by_basin_report")
-    cleansed = _stored_cleansed(spark, data_dir, root)
+    cleansed = _cleansed(spark, data_dir, root)
     report = write_table(wells.sum_by_basin(cleansed), root, build.LAYER_REPORTS, "sum_by_basin")
     export_csv(report, f"{root}/exports/sum_by_basin", order_by=wells.sum_by_basin_order())
     return report.orderBy(*wells.sum_by_basin_order())
@@ -153,7 +157,7 @@ def sum_by_basin_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_wells_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "top_wells_report")
-    cleansed = _stored_cleansed(spark, data_dir, root)
+    cleansed = _cleansed(spark, data_dir, root)
     report = write_table(wells.top_wells(cleansed), root, build.LAYER_REPORTS, "top_5_wells")
     export_csv(report, f"{root}/exports/top_5_wells", order_by=wells.top_wells_order())
     return report.orderBy(*wells.top_wells_order())
@@ -205,7 +209,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "star_integrity_check")
-    return quality.star_integrity(_stored_star(spark, data_dir, root))
+    return quality.star_integrity(_star(spark, data_dir, root))
 
 
 def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,8 +234,8 @@ def future_spud_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "imputation_audit")
-    star = _stored_star(spark, data_dir, root)
-    rules = _stored_rules(star, root)
+    star = _star(spark, data_dir, root)
+    rules = write_table(wells.fit_rules(star), root, build.LAYER_POST, "fill_rules")
     store = write_table(
         wells.metric_store(wells.denormalized(star), rules), root, build.LAYER_MODELED, "production_12mo_cums_metricstore"
     )
@@ -299,7 +303,7 @@ def context_fill_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_store_context_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "metric_store_context_filled")
-    star = _stored_star(spark, data_dir, root)
+    star = _star(spark, data_dir, root)
     rules = wells.context_rules(read_table(spark, data_dir, "context_wells"))
     return wells.metric_store(wells.denormalized(star), rules)
 
@@ -308,8 +312,8 @@ def impute_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     from wellspring.plans.rules import override_fills
 
     root = run_root(spark, "impute_with_overrides")
-    star = _stored_star(spark, data_dir, root)
-    rules = _stored_rules(star, root)
+    star = _star(spark, data_dir, root)
+    rules = wells.fit_rules(star)
     overrides = override_fills(read_table(spark, data_dir, "fill_overrides"))
     return wells.metric_store(wells.denormalized(star), rules, overrides=overrides)
 
@@ -318,7 +322,7 @@ def modes_skip_null(spark: SparkSession, data_dir: str) -> DataFrame:
     from wellspring.operators.imputation import combine_rules
 
     root = run_root(spark, "modes_skip_null")
-    star = _stored_star(spark, data_dir, root)
+    star = _star(spark, data_dir, root)
     return combine_rules(wells.mode_rules(star, count_nulls=False))
 
 
@@ -326,7 +330,7 @@ def well_weighted_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     from wellspring.operators.imputation import combine_rules, most_common
 
     root = run_root(spark, "well_weighted_modes")
-    star = _stored_star(spark, data_dir, root)
+    star = _star(spark, data_dir, root)
     base = write_table(wells.denormalized(star), root, build.LAYER_MODELED, "denormalized")
     return combine_rules([most_common(base, c) for c in wells.MODE_COLUMNS])
 
@@ -335,23 +339,23 @@ def well_weighted_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def production_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.production_by_operator(_stored_cleansed(spark, data_dir, run_root(spark, "production_by_operator")))
+    return analysis.production_by_operator(_cleansed(spark, data_dir, run_root(spark, "production_by_operator")))
 
 
 def production_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.production_by_county(_stored_cleansed(spark, data_dir, run_root(spark, "production_by_county")))
+    return analysis.production_by_county(_cleansed(spark, data_dir, run_root(spark, "production_by_county")))
 
 
 def top_wells_per_basin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.top_wells_per_basin(_stored_cleansed(spark, data_dir, run_root(spark, "top_wells_per_basin")))
+    return analysis.top_wells_per_basin(_cleansed(spark, data_dir, run_root(spark, "top_wells_per_basin")))
 
 
 def operator_production_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.operator_ranking(_stored_cleansed(spark, data_dir, run_root(spark, "operator_production_ranking")))
+    return analysis.operator_ranking(_cleansed(spark, data_dir, run_root(spark, "operator_production_ranking")))
 
 
 def production_by_spud_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.production_by_spud_year(_stored_cleansed(spark, data_dir, run_root(spark, "production_by_spud_year")))
+    return analysis.production_by_spud_year(_cleansed(spark, data_dir, run_root(spark, "production_by_spud_year")))
 
 
 # ---------------------------------------------------------------- approximate aggregates and entity resolution
