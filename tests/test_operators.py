@@ -220,3 +220,46 @@ def test_late_files_match_brute_force(spark):
         if n:
             expected[fid] = n
     assert got == expected
+
+
+def test_staging_operators(spark):
+    from wellspring.operators.staging import conform, dedupe_earliest, dedupe_latest, split_required, with_audit
+
+    df = spark.createDataFrame([("k1", 1, "a"), ("k1", 2, "b"), (None, 3, "c"), ("k2", 1, "")], "k string, t int, v string")
+    split = split_required(df, ["k"])
+    assert split.accepted.count() == 3 and split.rejected.count() == 1
+    assert sorted(map(tuple, dedupe_latest(split.accepted, ["k"], ["t"]).collect())) == [("k1", 2, "b"), ("k2", 1, "")]
+    assert sorted(map(tuple, dedupe_earliest(split.accepted, ["k"], ["t"]).collect())) == [("k1", 1, "a"), ("k2", 1, "")]
+    renamed = conform(df, ["v", "k"], {"k": "key"})
+    assert renamed.columns == ["v", "key"]
+    audited = with_audit(df, load_ts="2024-10-14 20:54:13.666406", record_source="feed")
+    row = audited.select("load_ts_utc", "record_source").first()
+    assert row[1] == "feed" and row[0] is not None
+
+
+def test_null_listed_keeps_rows(spark):
+    from wellspring.operators.cleansing import null_listed
+
+    df = spark.createDataFrame([("R3d",), ("Red",), (None,), ("R3d",)], "basin string")
+    listed = spark.createDataFrame([("R3d",), ("R3d",), (None,)], "bad string")
+    out = null_listed(df, "basin", listed)
+    assert out.count() == 4
+    assert sorted(r[0] or "" for r in out.collect()) == ["", "", "", "Red"]
+
+
+def test_csv_scan_keeps_text(spark, tmp_path):
+    from wellspring.sources.csv import read_csv
+
+    path = tmp_path / "feed.csv"
+    # Made-up feed lines: an id with a leading zero, a padded number, a quoted comma.
+    path.write_text('api10,wellname,cum12moil\n0500012345,"BIRCH, ""B"" 2H", 123 \n', encoding="utf-8")
+    df = read_csv(spark, str(path), columns=["api10", "wellname", "cum12moil"])
+    assert [tuple(r) for r in df.collect()] == [("0500012345", 'BIRCH, "B" 2H', " 123 ")]
+
+
+def test_layer_paths():
+    from wellspring.sources.tables import layer_path
+
+    assert layer_path("/w", " stage ", "t") == "/w/stage/t"
+    assert layer_path("/w/", None, "t") == "/w/main/t"
+    assert layer_path("/w", "  ", "t") == "/w/main/t"
