@@ -1,6 +1,6 @@
 """Column expressions used throughout the pipeline."""
 
-from wellspring.functions.keys import NULL_TOKEN, canonical_api10, hash_key, surrogate_key
+from wellspring.functions.keys import NULL_TOKEN, canonical_api10, surrogate_key
 from wellspring.functions.casts import (
     has_digit,
     is_blank,
@@ -13,7 +13,6 @@ from wellspring.functions.casts import (
 __all__ = [
     "NULL_TOKEN",
     "canonical_api10",
-    "hash_key",
     "surrogate_key",
     "has_digit",
     "is_blank",

@@ -36,11 +36,6 @@ def surrogate_key(*cols: str | Column, sep: str = KEY_SEPARATOR, null_token: str
     return F.md5(F.concat_ws(sep, *parts))
 
 
-def hash_key(*cols: str | Column) -> Column:
-    """Alias of :func:`surrogate_key` with the default separator and sentinel."""
-    return surrogate_key(*cols)
-
-
 def canonical_api10(col: str | Column) -> Column:
     """Canonical ten-digit well id of a delivered id text.
 

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellspring.session import checkpoint_root
+
 
 def sum_by(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str], count_as: str | None = None) -> DataFrame:
     """Per distinct key tuple (NULL a value), sums of ``measures`` (output name to column).
@@ -51,12 +53,15 @@ def dense_rank_desc(df: DataFrame, value: str, rank_col: str, partitions: int |
     partition); the ranks are then joined back to the rows.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     values = df.select(F.col(value).alias("__v")).where(F.col("__v").isNotNull()).distinct()
     ordered = values.repartitionByRange(n, F.col("__v").desc()).withColumn("__p", F.spark_partition_id())
+    # Materialised once: the numbering and the partition sizes must come from the same
+    # partitioning even if a lost executor forces a stage to be recomputed.
     local = ordered.withColumn(
         "__i", F.row_number().over(Window.partitionBy("__p").orderBy(F.col("__v").desc()))
-    )
+    ).checkpoint()
     sizes = local.groupBy("__p").agg(F.max("__i").alias("__n"))
     before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a bounded table, safe to broadcast.

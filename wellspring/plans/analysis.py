@@ -11,6 +11,7 @@ from wellspring.operators.graph import connected_components
 from wellspring.operators.reports import dense_rank_desc, exact_sum, sum_by, top_k_per_group
 from wellspring.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from wellspring.plans import wells
+from wellspring.session import checkpoint_root
 
 CLEANSED_SUMS = {f"sum_{m}": f"{m}_cleansed" for m in wells.MEASURES}
 
@@ -63,9 +64,11 @@ def top_wells_per_basin(cleansed: DataFrame, k: int = 3) -> DataFrame:
 
 def operator_ranking(cleansed: DataFrame) -> DataFrame:
     """Operators by total cleansed oil: dense rank (largest first) and share of all oil."""
+    checkpoint_root(cleansed.sparkSession)
+    # One row per operator, read three times below: materialised once in the checkpoint folder.
     totals = cleansed.groupBy(F.col("operator_name_cleansed").alias("operator_name")).agg(
         exact_sum(F.col("cum12moil_cleansed")).alias("total_oil")
-    )
+    ).checkpoint()
     ranked = dense_rank_desc(totals, "total_oil", "oil_rank")
     grand = totals.agg(F.sum(F.col("total_oil").cast("decimal(38,9)")).cast("double")).scalar()
     return ranked.select(

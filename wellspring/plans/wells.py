@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspring.functions import has_digit, safe_date, safe_double, surrogate_key
+from wellspring.functions import safe_date, safe_double, surrogate_key
 from wellspring.operators.cleansing import bad_values, null_matching
 from wellspring.operators.imputation import combine_rules, impute, mean_date, most_common, rounded_means, rule_values
 from wellspring.operators.reports import sum_by, top_k
@@ -66,15 +66,6 @@ STORE_BASE_COLUMNS = [
 ]
 
 
-def with_cleansed(names: list[str]) -> list[str]:
-    out = []
-    for n in names:
-        out.append(n)
-        if n in FILL_RULES:
-            out.append(f"{n}_cleansed")
-    return out
-
-
 # The all mart / metric store column order.
 STORE_COLUMNS = [
     "api10", "direction", "direction_cleansed", "wellname", "welltype", "welltype_cleansed",
@@ -129,12 +120,6 @@ def latest_order() -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in LATEST_ORDER]
 
 
-def mark_kept(raw: DataFrame, flag: str = "kept") -> DataFrame:
-    """Keyed rows, each marked whether it is the one staged record of its well id."""
-    keyed = split_required(raw, ["api10"]).accepted
-    return keep_first(keyed, ["api10"], latest_order(), flag=flag)
-
-
 def stage_with_position(raw: DataFrame) -> DataFrame:
     """The staged records plus the ``file_id`` and ``line_no`` of the delivered line kept."""
     keyed = split_required(raw, ["api10"]).accepted
@@ -338,12 +323,3 @@ def top_wells(cleansed: DataFrame, k: int = 5) -> DataFrame:
 def top_wells_order() -> list[Column]:
     """Ranking order: cleansed oil descending (NULL last), then well id."""
     return [F.col("cum12moil_cleansed").desc_nulls_last(), F.col("api10").asc_nulls_last()]
-
-
-def located(df: DataFrame) -> DataFrame:
-    """Basin with digit typos nulled, as the location dimension holds it."""
-    return df.withColumn("basin", null_matching("basin", DIGIT_RULE))
-
-
-def digit_flag(col: str) -> Column:
-    return F.coalesce(has_digit(col), F.lit(False))
