@@ -60,3 +60,19 @@ def test_top_k_avoids_a_full_sort(spark):
 def test_aggregates_combine_map_side(raw):
     text = plan_text(wells.dim_operators(wells.stage(raw)))
     assert "HashAggregate" in text and "partial_min" in text
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_store_base_equals_the_star_join(spark, folder):
+    staged = wells.stage(wells.land(jobs.feed(spark, data_dir(folder))))
+    direct = wells.store_base(staged)
+    joined = wells.denormalized(wells.build_star(staged))
+    assert direct.count() == joined.count()
+    assert direct.exceptAll(joined).count() == 0 and joined.exceptAll(direct).count() == 0
+
+
+def test_store_needs_no_join(spark, raw, tmp_path):
+    path = str(tmp_path / "staged")
+    wells.stage(raw).write.parquet(path)
+    text = plan_text(wells.store_base(spark.read.parquet(path)))
+    assert "Join" not in text and "Exchange" not in text

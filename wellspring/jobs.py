@@ -36,9 +36,9 @@ def _star(spark: SparkSession, data_dir: str, root: str) -> wells.Star:
 
 
 def _store(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """The metric store as one plan; its fill values are fitted first and inlined."""
-    star = _star(spark, data_dir, root)
-    return wells.metric_store(wells.denormalized(star), wells.fit_rules(star))
+    """The metric store as one projection of the staged wells, fill values fitted first and inlined."""
+    staged = _stored_staged(spark, data_dir, root)
+    return wells.metric_store(wells.store_base(staged), wells.fit_rules(wells.build_star(staged)))
 
 
 def _stored_store(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
@@ -234,10 +234,10 @@ def future_spud_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "imputation_audit")
-    star = _star(spark, data_dir, root)
-    rules = write_table(wells.fit_rules(star), root, build.LAYER_POST, "fill_rules")
+    staged = _stored_staged(spark, data_dir, root)
+    rules = write_table(wells.fit_rules(wells.build_star(staged)), root, build.LAYER_POST, "fill_rules")
     store = write_table(
-        wells.metric_store(wells.denormalized(star), rules), root, build.LAYER_MODELED, "production_12mo_cums_metricstore"
+        wells.metric_store(wells.store_base(staged), rules), root, build.LAYER_MODELED, "production_12mo_cums_metricstore"
     )
     return quality.imputation_audit(store, rules)
 
@@ -303,19 +303,19 @@ def context_fill_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_store_context_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_root(spark, "metric_store_context_filled")
-    star = _star(spark, data_dir, root)
+    staged = _stored_staged(spark, data_dir, root)
     rules = wells.context_rules(read_table(spark, data_dir, "context_wells"))
-    return wells.metric_store(wells.denormalized(star), rules)
+    return wells.metric_store(wells.store_base(staged), rules)
 
 
 def impute_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     from wellspring.plans.rules import override_fills
 
     root = run_root(spark, "impute_with_overrides")
-    star = _star(spark, data_dir, root)
-    rules = wells.fit_rules(star)
+    staged = _stored_staged(spark, data_dir, root)
+    rules = wells.fit_rules(wells.build_star(staged))
     overrides = override_fills(read_table(spark, data_dir, "fill_overrides"))
-    return wells.metric_store(wells.denormalized(star), rules, overrides=overrides)
+    return wells.metric_store(wells.store_base(staged), rules, overrides=overrides)
 
 
 def modes_skip_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,8 +330,7 @@ def well_weighted_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     from wellspring.operators.imputation import combine_rules, most_common
 
     root = run_root(spark, "well_weighted_modes")
-    star = _star(spark, data_dir, root)
-    base = write_table(wells.denormalized(star), root, build.LAYER_MODELED, "denormalized")
+    base = write_table(wells.store_base(_stored_staged(spark, data_dir, root)), root, build.LAYER_MODELED, "store_base")
     return combine_rules([most_common(base, c) for c in wells.MODE_COLUMNS])
 
 

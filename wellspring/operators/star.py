@@ -17,6 +17,7 @@ def build_dimension(
     attributes: Mapping[str, Column] | None = None,
     record_source: str = "",
     load_col: str = "load_ts_utc",
+    assume_unique: bool = False,
 ) -> DataFrame:
     """One row per distinct ``natural_key`` tuple, NULL counting as a value.
 

@@ -83,7 +83,7 @@ def run(feed: DataFrame, root: str, exports: str | None = None) -> BuildResult:
     tables.update({f"rules_{k}": v for k, v in rule_tables.items()})
 
     store = write_table(
-        wells.metric_store(wells.denormalized(star), rules), root, LAYER_MODELED, "production_12mo_cums_metricstore"
+        wells.metric_store(wells.store_base(staged), rules), root, LAYER_MODELED, "production_12mo_cums_metricstore"
     )
     tables["metric_store"] = store
     mart_all = tables["mart_all"] = write_table(wells.mart(store, "all"), root, LAYER_MARTS, "production_12mo_cums_all")

@@ -168,7 +168,8 @@ def dim_wells(staged: DataFrame) -> DataFrame:
         "welltype": F.col("welltype"),
         "spuddate": safe_date("spuddate"),
     }
-    return build_dimension(staged, "well_keyhash", WELL_COLUMNS, attributes, FEED_RECORD_SOURCE)
+    # Staged wells are unique by api10, which is part of the well key: no aggregation needed.
+    return build_dimension(staged, "well_keyhash", WELL_COLUMNS, attributes, FEED_RECORD_SOURCE, assume_unique=True)
 
 
 def dim_operators(staged: DataFrame) -> DataFrame:
@@ -248,8 +249,34 @@ def context_rules(context: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- metric store and marts
 
 
+def store_base(staged: DataFrame) -> DataFrame:
+    """The metric store's base columns as one projection of the staged wells.
+
+    Equal to :func:`denormalized` over the star built from the same staged table: every
+    dimension row is derived from staged rows and keyed by the hash of their delivered
+    values, so each fact row's dimension rows carry exactly the values of its own staged row.
+    Computing them in place avoids aggregating the dimensions and joining them back (two
+    shuffles of the largest tables) without changing a value.
+    """
+    return staged.select(
+        "api10", "direction", "wellname", "welltype",
+        safe_date("spuddate").alias("spuddate"),
+        F.col("operator").alias("operator_name"),
+        null_matching("basin", DIGIT_RULE).alias("basin"),
+        null_matching("subbasin", DIGIT_RULE).alias("subbasin"),
+        "state", "county",
+        *[safe_double(m).alias(m) for m in MEASURES],
+        F.col("load_ts_utc").alias("production_load_ts"),
+    )
+
+
 def denormalized(star: Star) -> DataFrame:
-    """The star joined into one row per fact row, with the metric store's base columns."""
+    """The star joined into one row per fact row, with the metric store's base columns.
+
+    Use this when the dimensions come from elsewhere than the fact's own staged table (for
+    example merged, long-lived dimensions); for a star built from one staged table,
+    :func:`store_base` gives the same rows without the joins.
+    """
     wells = star.wells.select("well_keyhash", "api10", "direction", "wellname", "welltype", "spuddate")
     ops = star.operators.select("operator_keyhash", "operator_name")
     locs = star.locations.select("location_keyhash", *LOCATION_COLUMNS)
