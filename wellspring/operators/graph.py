@@ -56,7 +56,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     current = _undirected(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).limit(1).count()
         current = nxt
         if changed == 0:
             break

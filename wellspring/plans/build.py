@@ -8,13 +8,14 @@ by several later steps is computed once, and each step's plan starts from storag
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from wellspring.plans import wells
 from wellspring.sources.csv import export_csv
-from wellspring.sources.tables import write_table
+from wellspring.sources.tables import write_table, write_tables
 
 LAYER_RAW = "raw"
 LAYER_STAGE = "stage"
@@ -33,13 +34,19 @@ class BuildResult(NamedTuple):
 
 
 def write_star(staged: DataFrame, root: str) -> wells.Star:
-    """Write the three dimensions and the fact and return them read back."""
+    """Write the three dimensions and the fact (concurrently) and return them read back."""
     star = wells.build_star(staged)
+    stored = write_tables(
+        {
+            "dim_wells": (star.wells, LAYER_STAR),
+            "dim_operators": (star.operators, LAYER_STAR),
+            "dim_locations": (star.locations, LAYER_STAR),
+            "fct_production_12mo_cums": (star.fact, LAYER_STAR),
+        },
+        root,
+    )
     return wells.Star(
-        write_table(star.wells, root, LAYER_STAR, "dim_wells"),
-        write_table(star.operators, root, LAYER_STAR, "dim_operators"),
-        write_table(star.locations, root, LAYER_STAR, "dim_locations"),
-        write_table(star.fact, root, LAYER_STAR, "fct_production_12mo_cums"),
+        stored["dim_wells"], stored["dim_operators"], stored["dim_locations"], stored["fct_production_12mo_cums"]
     )
 
 
@@ -47,10 +54,10 @@ def write_rules(star: wells.Star, root: str) -> tuple[DataFrame, dict[str, DataF
     """Write each fill rule as a one-value table; return the combined one-row rules and the tables."""
     from wellspring.operators.imputation import combine_rules
 
-    stored = {
-        name: write_table(table, root, LAYER_POST, f"rules_{name}")
-        for name, table in wells.rule_tables(star).items()
-    }
+    written = write_tables(
+        {f"rules_{name}": (table, LAYER_POST) for name, table in wells.rule_tables(star).items()}, root
+    )
+    stored = {name.removeprefix("rules_"): table for name, table in written.items()}
     ordered = [stored[name] for name in wells.FILL_RULES.values()]
     return combine_rules(ordered), stored
 
@@ -59,42 +66,61 @@ def run(feed: DataFrame, root: str, exports: str | None = None) -> BuildResult:
     """Run the whole job on a delivered well feed; return the metric store read back.
 
     ``root`` is the warehouse root; ``exports`` the folder for the four CSV exports
-    (default ``root/exports``).
+    (default ``root/exports``). Steps that do not depend on each other (the dead letters and
+    the staged wells, the dimensions, the rules, the marts, the reports and exports) are
+    submitted as concurrent Spark jobs.
     """
     exports = (exports or f"{root.rstrip('/')}/exports").rstrip("/")
     tables: dict[str, DataFrame] = {}
     files: dict[str, str] = {}
 
     raw = tables["raw_data"] = write_table(wells.land(feed), root, LAYER_RAW, "raw_data")
-    dlq = tables["dead_letter_queue"] = write_table(wells.dead_letters(raw), root, LAYER_STAGE, "dead_letter_queue")
-    files["dead_letter_queue"] = export_csv(dlq, f"{exports}/novi_dead_letter_queue")
-    staged = tables["staged_wells"] = write_table(wells.stage(raw), root, LAYER_STAGE, "staged_wells")
-
-    tables["basin_bad_values"] = write_table(wells.basin_bad_values(staged), root, LAYER_PRE, "basin_bad_values")
-    tables["subbasin_bad_values"] = write_table(
-        wells.subbasin_bad_values(staged), root, LAYER_PRE, "subbasin_bad_values"
-    )
 
-    star = write_star(staged, root)
+    def quarantine() -> DataFrame:
+        dlq = write_table(wells.dead_letters(raw), root, LAYER_STAGE, "dead_letter_queue")
+        files["dead_letter_queue"] = export_csv(dlq, f"{exports}/novi_dead_letter_queue")
+        return dlq
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        dead = pool.submit(quarantine)
+        staged = tables["staged_wells"] = write_table(wells.stage(raw), root, LAYER_STAGE, "staged_wells")
+        bad = pool.submit(
+            write_tables,
+            {
+                "basin_bad_values": (wells.basin_bad_values(staged), LAYER_PRE),
+                "subbasin_bad_values": (wells.subbasin_bad_values(staged), LAYER_PRE),
+            },
+            root,
+        )
+        star = write_star(staged, root)
+        rules, rule_tables = write_rules(star, root)
+        tables["dead_letter_queue"] = dead.result()
+        tables.update(bad.result())
     tables.update(dim_wells=star.wells, dim_operators=star.operators, dim_locations=star.locations)
     tables["fact_production"] = star.fact
-
-    rules, rule_tables = write_rules(star, root)
     tables.update({f"rules_{k}": v for k, v in rule_tables.items()})
 
     store = write_table(
         wells.metric_store(wells.store_base(staged), rules), root, LAYER_MODELED, "production_12mo_cums_metricstore"
     )
     tables["metric_store"] = store
-    mart_all = tables["mart_all"] = write_table(wells.mart(store, "all"), root, LAYER_MARTS, "production_12mo_cums_all")
-    tables["mart_raw"] = write_table(wells.mart(store, "raw"), root, LAYER_MARTS, "production_12mo_cums_raw")
-    cleansed = tables["mart_cleansed"] = write_table(
-        wells.mart(store, "cleansed"), root, LAYER_MARTS, "production_12mo_cums_cleansed"
+    marts = write_tables(
+        {f"production_12mo_cums_{kind}": (wells.mart(store, kind), LAYER_MARTS) for kind in ("all", "raw", "cleansed")},
+        root,
     )
-    files["mart_all"] = export_csv(mart_all, f"{exports}/metric_store", order_by=["api10"])
-
-    by_basin = tables["sum_by_basin"] = write_table(wells.sum_by_basin(cleansed), root, LAYER_REPORTS, "sum_by_basin")
-    files["sum_by_basin"] = export_csv(by_basin, f"{exports}/sum_by_basin", order_by=wells.sum_by_basin_order())
-    top = tables["top_wells"] = write_table(wells.top_wells(cleansed), root, LAYER_REPORTS, "top_5_wells")
-    files["top_wells"] = export_csv(top, f"{exports}/top_5_wells", order_by=wells.top_wells_order())
+    mart_all = tables["mart_all"] = marts["production_12mo_cums_all"]
+    tables["mart_raw"] = marts["production_12mo_cums_raw"]
+    cleansed = tables["mart_cleansed"] = marts["production_12mo_cums_cleansed"]
+
+    def report(name: str, rows: DataFrame, order: list) -> tuple[DataFrame, str]:
+        stored = write_table(rows, root, LAYER_REPORTS, name)
+        return stored, export_csv(stored, f"{exports}/{name}", order_by=order)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        all_export = pool.submit(export_csv, mart_all, f"{exports}/metric_store", ["api10"])
+        basin = pool.submit(report, "sum_by_basin", wells.sum_by_basin(cleansed), wells.sum_by_basin_order())
+        top = pool.submit(report, "top_5_wells", wells.top_wells(cleansed), wells.top_wells_order())
+        files["mart_all"] = all_export.result()
+        tables["sum_by_basin"], files["sum_by_basin"] = basin.result()
+        tables["top_wells"], files["top_wells"] = top.result()
     return BuildResult(store, tables, files)

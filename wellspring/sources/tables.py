@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_LAYER = "main"
@@ -43,3 +46,20 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_tables(
+    tables: Mapping[str, tuple[DataFrame, str | None]], root: str, parallelism: int = 4
+) -> dict[str, DataFrame]:
+    """Write independent tables (name to ``(rows, layer)``) as concurrent Spark jobs.
+
+    Spark's scheduler runs the jobs side by side, so small tables fill cores that one job
+    alone would leave idle. Returns each table read back, keyed by name.
+    """
+    if not tables:
+        return {}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        futures = {
+            name: pool.submit(write_table, df, root, layer, name) for name, (df, layer) in tables.items()
+        }
+        return {name: future.result() for name, future in futures.items()}
