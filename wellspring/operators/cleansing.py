@@ -26,7 +26,8 @@ def null_matching(col: str | Column, pattern: str) -> Column:
 def null_listed(df: DataFrame, column: str, listed: DataFrame) -> DataFrame:
     """Replace ``column`` by NULL where its value occurs in the one-column table ``listed``.
 
-    Planned as an existence join, so no row is added or dropped.
+    The list is reduced to distinct values before a left join, so no row is added or dropped;
+    adaptive execution broadcasts the list when it is small.
     """
     values = listed.select(F.col(listed.columns[0]).alias("__v")).where(F.col("__v").isNotNull())
     marked = df.join(values.distinct(), F.col(column) == F.col("__v"), "left")

@@ -36,7 +36,7 @@ def override_fills(overrides: DataFrame) -> dict[str, Column]:
     A row names the fillable column equal to its trimmed, case-folded ``column_name``; per
     column the row with the latest ``approved_ts`` is in force (equal times: the greatest
     ``fill_value``). Its text is read as the column's type; text that does not parse leaves
-    the fitted value in place. At most one row per fillable column is read back.
+    the fitted value in place.
     """
     named = overrides.select(F.lower(F.trim("column_name")).alias("__c"), "fill_value", "approved_ts")
     named = named.where(F.col("__c").isin(list(FILL_TYPES)))
@@ -49,7 +49,8 @@ def override_fills(overrides: DataFrame) -> dict[str, Column]:
         F.col("fill_value").alias("__text"),
     )
     fills: dict[str, Column] = {}
-    for row in typed.limit(len(FILL_TYPES)).collect():
+    # At most one row per fillable column: eleven rows at most reach the driver.
+    for row in typed.collect():
         column = row["__c"]
         kind = FILL_TYPES[column]
         value = {"date": row["__date"], "double": row["__double"], "string": row["__text"]}[kind]

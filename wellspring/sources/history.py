@@ -17,6 +17,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+# Most distinct files and load days of one append that are pushed into the history scan as
+# literal filters; larger appends compare against every stored file id instead.
+MAX_PUSHED_KEYS = 10_000
+
+
 def append_files(
     rows: DataFrame,
     history: str,
@@ -28,15 +33,23 @@ def append_files(
 
     A file whose id is already in the history is skipped, so re-running or resuming after a
     stop adds nothing twice, and nothing already stored is rewritten or removed. The append
-    is one job: its files become visible together when the job commits. Returns the number
-    of rows appended.
+    is one job: its files become visible together when the job commits. To find the files
+    already stored, the history is scanned only in the load-day partitions of the new rows
+    and only for their file ids (partition pruning plus pushed filters), so the cost follows
+    the size of the append rather than of the history. Returns the number of rows appended.
     """
     spark = rows.sparkSession
-    fresh = rows
+    fresh = rows.withColumn(partition_col, utc_date(ts_col))
     if _exists(spark, history):
-        stored = spark.read.parquet(history).select(F.col(file_col).alias("__f")).distinct()
-        fresh = rows.join(stored, F.col(file_col) == F.col("__f"), "left_anti")
-    fresh = fresh.withColumn(partition_col, utc_date(ts_col)).cache()
+        keys = fresh.select(file_col, partition_col).distinct().limit(MAX_PUSHED_KEYS + 1).collect()
+        stored = spark.read.parquet(history)
+        if len(keys) <= MAX_PUSHED_KEYS:
+            days = sorted({k[1] for k in keys if k[1] is not None})
+            ids = sorted({k[0] for k in keys if k[0] is not None})
+            stored = stored.where(F.col(partition_col).isin(days) & F.col(file_col).isin(ids))
+        stored = stored.select(F.col(file_col).alias("__f")).distinct()
+        fresh = fresh.join(stored, F.col(file_col) == F.col("__f"), "left_anti")
+    fresh = fresh.cache()
     try:
         n = fresh.count()
         if n:
