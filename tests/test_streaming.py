@@ -53,15 +53,16 @@ def _all_rows(spark, upto: int):
     return spark.createDataFrame([r for f in FILES[:upto] for r in f], streaming.FEED_SCHEMA)
 
 
-def test_incremental_ingest_matches_batch_staging(spark, landing, tmp_path):
+@pytest.mark.parametrize("compact_every", [0, 2, 3])
+def test_incremental_ingest_matches_batch_staging(spark, landing, tmp_path, compact_every):
     folder, land = landing
     root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     land(0)
     land(1)
-    streaming.run_incremental_ingest(streaming.feed_stream(spark, folder + "/*", 1), root, ckpt)
+    streaming.run_incremental_ingest(streaming.feed_stream(spark, folder + "/*", 1), root, ckpt, compact_every)
     land(2)
     land(3)
-    streaming.run_incremental_ingest(streaming.feed_stream(spark, folder + "/*", 1), root, ckpt)
+    streaming.run_incremental_ingest(streaming.feed_stream(spark, folder + "/*", 1), root, ckpt, compact_every)
     got = streaming.staged_result(spark, root)
     expected = wells.stage(_all_rows(spark, 4))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
@@ -70,19 +71,20 @@ def test_incremental_ingest_matches_batch_staging(spark, landing, tmp_path):
     assert history.count() == sum(len(f) for f in FILES)
     assert spark.read.parquet(f"{root}/dead_letters").count() == 2
     # A restart with nothing new changes nothing.
-    streaming.run_incremental_ingest(streaming.feed_stream(spark, folder + "/*", 1), root, ckpt)
+    streaming.run_incremental_ingest(streaming.feed_stream(spark, folder + "/*", 1), root, ckpt, compact_every)
     assert spark.read.parquet(f"{root}/raw_history").count() == sum(len(f) for f in FILES)
 
 
-def test_basin_totals_count_latest_records(spark, landing, tmp_path):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_basin_totals_count_latest_records(spark, landing, tmp_path, compact_every):
     folder, land = landing
     root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     for i in range(2):
         land(i)
-    streaming.run_basin_totals(streaming.feed_stream(spark, folder + "/*", 1), root, ckpt)
+    streaming.run_basin_totals(streaming.feed_stream(spark, folder + "/*", 1), root, ckpt, compact_every)
     for i in range(2, 4):
         land(i)
-    streaming.run_basin_totals(streaming.feed_stream(spark, folder + "/*", 1), root, ckpt)
+    streaming.run_basin_totals(streaming.feed_stream(spark, folder + "/*", 1), root, ckpt, compact_every)
     got = {r["basin"]: (r["wells"], r["sum_cum12moil"]) for r in streaming.basin_totals_result(spark, root).collect()}
     # W1 North 150 (late South record ignored), W4 North 40; W2 South 20, placeholder South 2; W3 digit basin.
     assert got == {"North": (2, 190.0), "South": (2, 22.0), None: (1, 30.0)}

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wellspring.functions import utc_date
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a written table (a success marker or any entries)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -40,7 +41,7 @@ def append_files(
     """
     spark = rows.sparkSession
     fresh = rows.withColumn(partition_col, utc_date(ts_col))
-    if _exists(spark, history):
+    if path_exists(spark, history):
         keys = fresh.select(file_col, partition_col).distinct().limit(MAX_PUSHED_KEYS + 1).collect()
         stored = spark.read.parquet(history)
         if len(keys) <= MAX_PUSHED_KEYS:

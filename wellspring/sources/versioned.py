@@ -64,3 +64,9 @@ def publish_version(df: DataFrame, table: str, version: int) -> None:
     version from the same inputs.
     """
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/v={version}")
+
+
+def version_before(spark: SparkSession, table: str, version: int) -> int | None:
+    """The newest complete version number of ``table`` older than ``version``, or None."""
+    older = [v for v in versions(spark, table) if v < version]
+    return older[-1] if older else None

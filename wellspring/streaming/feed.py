@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellspring.functions import has_digit, safe_double, utc_date
-from wellspring.operators.history import merge_latest
 from wellspring.operators.staging import keep_first
 from wellspring.plans import wells
-from wellspring.sources.history import append_files
-from wellspring.sources.versioned import publish_version, read_before, read_latest
+from wellspring.sources.history import append_files, path_exists
+from wellspring.sources.versioned import publish_version, read_before, read_latest, version_before
 
 FEED_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in wells.SOURCE_COLUMNS]
@@ -85,34 +84,101 @@ def _accumulate(prev: DataFrame | None, delta: DataFrame, keys: list[str], sums:
     return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
-def run_incremental_ingest(stream: DataFrame, root: str, checkpoint: str) -> None:
+def write_log_batch(rows: DataFrame, log: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``batch=<id>`` of the append-only ``log``.
+
+    Only this batch's partition is written, so the cost follows the batch, and a replayed
+    batch replaces exactly the partition it wrote before.
+    """
+    rows.write.mode("overwrite").parquet(f"{log.rstrip('/')}/batch={batch_id}")
+
+
+def read_log(spark: SparkSession, log: str, before: int | None = None, after: int | None = None) -> DataFrame | None:
+    """The rows of ``log`` from batches in ``(after, before)`` (open bounds), or None if empty.
+
+    The bounds are on the partition column, so batches outside them are never read.
+    """
+    if not path_exists(spark, log):
+        return None
+    rows = spark.read.parquet(log)
+    if before is not None:
+        rows = rows.where(F.col("batch") < F.lit(before))
+    if after is not None:
+        rows = rows.where(F.col("batch") > F.lit(after))
+    return rows
+
+
+def latest_records(log: DataFrame) -> DataFrame:
+    """The latest record per well id among the rows of a staged log (merge on read)."""
+    return keep_first(log, ["api10"], wells.latest_order()).drop("batch")
+
+
+# By default, every this many micro-batches the latest record per well is compacted into a
+# new base.
+COMPACT_EVERY = 16
+
+
+def current_state(
+    spark: SparkSession, log: str, base: str, before: int | None = None, base_before: int | None = None
+) -> DataFrame | None:
+    """Log rows and compacted base rows that together hold every well's latest record.
+
+    The newest base version older than ``base_before`` (default ``before``; no bound when
+    both are None) is combined with the log rows of later batches before ``before`` only, so
+    old log partitions stay out of the read.
+    """
+    bound = base_before if base_before is not None else before
+    k = version_before(spark, base, bound if bound is not None else 1 << 62)
+    recent = read_log(spark, log, before=before, after=k)
+    if k is None:
+        return recent
+    compacted = spark.read.parquet(f"{base}/v={k}").withColumn("batch", F.lit(k))
+    return compacted if recent is None else compacted.unionByName(recent)
+
+
+def maybe_compact(spark: SparkSession, log: str, base: str, batch_id: int, every: int = COMPACT_EVERY) -> None:
+    """After every ``every``-th batch, publish the latest records as base version ``batch_id``.
+
+    The new base is built from strictly older base versions and the log up to this batch,
+    so replaying the batch rebuilds the same version without reading it.
+    """
+    if every <= 0 or batch_id % every != every - 1:
+        return
+    state = current_state(spark, log, base, before=batch_id + 1, base_before=batch_id)
+    if state is not None:
+        publish_version(latest_records(state), base, batch_id)
+
+
+def run_incremental_ingest(stream: DataFrame, root: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> None:
     """Per micro-batch: append raw history, quarantine keyless rows, upsert the staged wells.
 
-    ``root`` holds ``raw_history`` (partitioned by load day), ``dead_letters`` and the
-    versioned ``staged_wells`` table (which keeps each record's file and line, so that a
-    late file never replaces a newer record).
+    ``root`` holds ``raw_history`` (partitioned by load day), ``dead_letters`` and
+    ``staged_log``: each batch appends its latest record per well (with file and line, so a
+    late file never replaces a newer record) and the staged table is the latest record per
+    well over the log (:func:`staged_result`). A batch writes only its own rows, never the
+    whole staged table; every ``compact_every`` batches the latest records are compacted into
+    ``staged_base`` so reads skip the older log partitions.
     """
     history = f"{root}/raw_history"
     dlq = f"{root}/dead_letters"
-    staged_table = f"{root}/staged_wells"
+    log = f"{root}/staged_log"
+    base = f"{root}/staged_base"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_files(batch, history)
         append_files(batch.where(F.col("api10").isNull()), dlq)
-        updates = wells.stage_with_position(batch)
-        prev = read_before(batch.sparkSession, staged_table, batch_id)
-        merged = updates if prev is None else merge_latest(prev, updates, "api10", wells.latest_order())
-        publish_version(merged, staged_table, batch_id)
+        write_log_batch(wells.stage_with_position(batch), log, batch_id)
+        maybe_compact(batch.sparkSession, log, base, batch_id, compact_every)
 
     _run(stream, checkpoint, handle, "incremental_feed_ingest")
 
 
 def staged_result(spark: SparkSession, root: str) -> DataFrame:
     """The current staged wells of an incremental ingest, in the staged table's columns."""
-    current = read_latest(spark, f"{root}/staged_wells")
-    if current is None:
+    state = current_state(spark, f"{root}/staged_log", f"{root}/staged_base")
+    if state is None:
         raise RuntimeError("no micro-batch has been processed yet")
-    return current.select(*wells.STAGED_COLUMNS)
+    return latest_records(state).select(*wells.STAGED_COLUMNS)
 
 
 BASIN_SUMS = ["wells"] + [f"{p}_{m}" for m in wells.MEASURES for p in ("sum", "n")]
@@ -132,15 +198,18 @@ def _contribution(df: DataFrame, sign: int) -> DataFrame:
     return df.select(basin.alias("basin"), F.lit(sign).cast("long").alias("wells"), *cols)
 
 
-def run_basin_totals(stream: DataFrame, root: str, checkpoint: str) -> None:
+def run_basin_totals(stream: DataFrame, root: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> None:
     """Keep per-basin well counts and volume totals, each well counted with its latest record.
 
-    Per micro-batch, the batch's latest record of each well is compared with the stored
-    latest records; only wells whose record got newer change the totals, by removing their
-    old contribution and adding the new one. The totals table has one row per basin, so a
-    batch costs the batch plus the wells it touches, not a recount of all wells.
+    Per micro-batch, the batch's latest record of each well is compared with the latest
+    stored record of the same wells (from the append-only log of earlier batches); only wells
+    whose record got newer change the totals, by removing their old contribution and adding
+    the new one. The batch's records are appended to the log and the totals (one row per
+    basin) are published as the batch's version, so neither grows the cost of a batch by
+    rewriting all wells.
     """
-    latest_table = f"{root}/latest_records"
+    log = f"{root}/latest_log"
+    base = f"{root}/latest_base"
     totals_table = f"{root}/basin_totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -149,12 +218,15 @@ def run_basin_totals(stream: DataFrame, root: str, checkpoint: str) -> None:
         fresh = keep_first(keyed, ["api10"], wells.latest_order()).select(
             "api10", "basin", *wells.MEASURES, *wells.LATEST_ORDER
         )
-        prev = read_before(spark, latest_table, batch_id)
+        earlier = current_state(spark, log, base, before=batch_id)
         prev_totals = read_before(spark, totals_table, batch_id)
-        if prev is None:
+        changed = None
+        if earlier is None:
             winners, replaced = fresh, None
         else:
-            old = prev.select(*[F.col(c).alias(f"o_{c}") for c in prev.columns])
+            touched = earlier.join(fresh.select(F.col("api10").alias("__k")), F.col("api10") == F.col("__k"), "left_semi")
+            prev = latest_records(touched)
+            old = prev.select(*[F.col(c).alias(f"o_{c}") for c in fresh.columns])
             cand = fresh.join(old, F.col("api10") == F.col("o_api10"), "left")
             newer = F.col("o_api10").isNull() | (
                 F.struct(*[F.col(c) for c in wells.LATEST_ORDER])
@@ -168,11 +240,10 @@ def run_basin_totals(stream: DataFrame, root: str, checkpoint: str) -> None:
         delta = _contribution(winners, 1)
         if replaced is not None:
             delta = delta.unionByName(_contribution(replaced, -1))
-        totals = _accumulate(prev_totals, delta, ["basin"], BASIN_SUMS)
-        publish_version(totals, totals_table, batch_id)
-        merged = fresh if prev is None else merge_latest(prev, fresh, "api10", wells.latest_order())
-        publish_version(merged, latest_table, batch_id)
-        if prev is not None:
+        publish_version(_accumulate(prev_totals, delta, ["basin"], BASIN_SUMS), totals_table, batch_id)
+        write_log_batch(fresh, log, batch_id)
+        maybe_compact(spark, log, base, batch_id, compact_every)
+        if changed is not None:
             changed.unpersist()
 
     _run(stream, checkpoint, handle, "streaming_basin_totals")
