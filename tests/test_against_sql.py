@@ -11,6 +11,7 @@ from wellspring.plans import analysis_sql, changes_sql, integration_sql, quality
 CASES = {
     "feed_raw_landing": (jobs.feed_raw_landing, wells_sql.RAW_LANDING_SQL),
     "dead_letter_queue": (jobs.dead_letter_queue, wells_sql.DEAD_LETTERS_SQL),
+    "csv_export": (jobs.csv_export, wells_sql.CSV_EXPORT_SQL),
     "staged_wells": (jobs.staged_wells, wells_sql.STAGED_WELLS_SQL),
     "record_hashes": (jobs.record_hashes, wells_sql.RECORD_HASHES_SQL),
     "typed_feed": (jobs.typed_feed, wells_sql.TYPED_FEED_SQL),

@@ -285,3 +285,20 @@ TOP_WELLS_SQL = f"""{CLEANSED_CTE}
 SELECT api10, operator_name_cleansed AS operator_name, wellname, state_cleansed AS state,
        county_cleansed AS county, cum12moil_cleansed
 FROM cleansed ORDER BY cum12moil_cleansed DESC NULLS LAST, api10 ASC NULLS LAST LIMIT 5"""
+
+
+def csv_field_sql(col: str) -> str:
+    """A text value as one CSV field: empty for NULL, quoted when it holds , " CR or LF."""
+    return (
+        f"CASE WHEN {col} IS NULL THEN '' WHEN {col} = '' THEN '\"\"' "
+        f"WHEN regexp_matches({col}, '[,\"\\r\\n]') THEN '\"' || replace({col}, '\"', '\"\"') || '\"' "
+        f"ELSE {col} END"
+    )
+
+
+# The dead-letter export's physical lines (a field with a line feed spans several lines).
+CSV_EXPORT_SQL = f"""
+SELECT '{SRC.replace(', ', ',')}' AS line
+UNION ALL
+SELECT unnest(string_split(concat_ws(',', {', '.join(csv_field_sql(c) for c in SOURCE_COLUMNS)}), chr(10))) AS line
+FROM well_feed WHERE api10 IS NULL"""
