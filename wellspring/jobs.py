@@ -62,14 +62,14 @@ def dead_letter_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine delivered lines without a well id, unchanged, and export them as one CSV file."""
     root = run_root(spark, "dead_letter_queue")
     dlq = write_table(wells.dead_letters(wells.land(feed(spark, data_dir))), root, build.LAYER_STAGE, "dead_letter_queue")
-    export_csv(dlq, f"{root}/exports/novi_dead_letter_queue")
+    export_csv(dlq, f"{root}/exports/dead_letter_queue")
     return dlq
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter export's lines, header first."""
     root = run_root(spark, "csv_export")
-    path = export_csv(wells.dead_letters(wells.land(feed(spark, data_dir))), f"{root}/exports/novi_dead_letter_queue")
+    path = export_csv(wells.dead_letters(wells.land(feed(spark, data_dir))), f"{root}/exports/dead_letter_queue")
     return csv_lines(spark, path)
 
 

@@ -78,7 +78,7 @@ def run(feed: DataFrame, root: str, exports: str | None = None) -> BuildResult:
 
     def quarantine() -> DataFrame:
         dlq = write_table(wells.dead_letters(raw), root, LAYER_STAGE, "dead_letter_queue")
-        files["dead_letter_queue"] = export_csv(dlq, f"{exports}/novi_dead_letter_queue")
+        files["dead_letter_queue"] = export_csv(dlq, f"{exports}/dead_letter_queue")
         return dlq
 
     with ThreadPoolExecutor(max_workers=3) as pool:
