@@ -110,7 +110,8 @@ def heavy_operators(raw: DataFrame, share: float = HEAVY_SHARE, counters: int =
 
 def is_placeholder_id(col: str) -> F.Column:
     """Ids made only of the character 0 stand for "unknown well" and link nothing."""
-    return F.col(col).rlike("^0+$")
+    # \z, not $: a trailing line feed must not pass for the end of the text.
+    return F.col(col).rlike(r"^0+\z")
 
 
 def operator_entities(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from wellspring.plans import wells
 
 CAST_COLUMNS = ["spuddate", "cum12moil", "cum12mgas", "cum12mwater"]
 DIGIT_COLUMNS = ["basin", "subbasin"]
-SECONDS_PER_DAY = 86_400
 
 
 def _any(conds: list[Column]) -> Column:
@@ -40,7 +39,7 @@ def typed_feed(raw: DataFrame) -> DataFrame:
 def feed_validation(raw: DataFrame) -> DataFrame:
     """One row per delivered line with a flag per failed check and an overall ``valid``."""
     missing_key = F.col("api10").isNull()
-    bad_key = F.col("api10").isNotNull() & ~F.col("api10").rlike("^[0-9]{10}$")
+    bad_key = F.col("api10").isNotNull() & ~F.col("api10").rlike(r"^[0-9]{10}\z")
     bad_spuddate = F.col("spuddate").isNotNull() & safe_date("spuddate").isNull()
     bad_measure = _any([F.col(m).isNotNull() & safe_double(m).isNull() for m in wells.MEASURES])
     negative = _any([F.coalesce(safe_double(m) < 0, F.lit(False)) for m in wells.MEASURES])
