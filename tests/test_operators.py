@@ -263,3 +263,16 @@ def test_layer_paths():
     assert layer_path("/w", " stage ", "t") == "/w/stage/t"
     assert layer_path("/w/", None, "t") == "/w/main/t"
     assert layer_path("/w", "  ", "t") == "/w/main/t"
+
+
+def test_most_common_values_in_one_plan(spark):
+    from wellspring.operators.imputation import most_common_values
+
+    a = spark.createDataFrame([("b", "x"), ("a", None), (None, None), ("a", "y"), ("b", None)], "p string, q string")
+    b = spark.createDataFrame([("z",), ("z",), (None,)], "r string")
+    row = most_common_values([(a, {"p_mode": "p", "q_mode": "q"}), (b, {"r_mode": "r"})]).first()
+    assert (row["p_mode"], row["q_mode"], row["r_mode"]) == ("a", None, "z")
+    row = most_common_values([(a, {"p_mode": "p", "q_mode": "q"})], count_nulls=False).first()
+    assert (row["p_mode"], row["q_mode"]) == ("a", "x")
+    empty = most_common_values([(a.limit(0), {"p_mode": "p"})]).collect()
+    assert len(empty) == 1 and empty[0]["p_mode"] is None

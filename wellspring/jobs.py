@@ -363,20 +363,17 @@ def impute_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modes_skip_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven most-common fill values, missing values not counted."""
-    from wellspring.operators.imputation import combine_rules
-
     root = run_root(spark, "modes_skip_null")
-    star = _star(spark, data_dir, root)
-    return combine_rules(wells.mode_rules(star, count_nulls=False))
+    return wells.mode_rules(_star(spark, data_dir, root), count_nulls=False)
 
 
 def well_weighted_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven most-common values counted over wells instead of dimension rows."""
-    from wellspring.operators.imputation import combine_rules, most_common
+    from wellspring.operators.imputation import most_common_values
 
     root = run_root(spark, "well_weighted_modes")
-    base = write_table(wells.store_base(_stored_staged(spark, data_dir, root)), root, build.LAYER_MODELED, "store_base")
-    return combine_rules([most_common(base, c) for c in wells.MODE_COLUMNS])
+    base = wells.store_base(_stored_staged(spark, data_dir, root))
+    return most_common_values([(base, {f"{c}_mostcommon": c for c in wells.MODE_COLUMNS})])
 
 
 # ---------------------------------------------------------------- analyst reports on the cleansed mart

@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellspring.operators.staging import keep_first
+
 
 def most_common(df: DataFrame, column: str, alias: str | None = None, count_nulls: bool = True) -> DataFrame:
     """One row, one column: the value of ``column`` held by the most rows of ``df``.
@@ -30,6 +32,34 @@ def most_common(df: DataFrame, column: str, alias: str | None = None, count_null
     return top.select(F.col("__v").alias(alias or f"{column}_mostcommon"))
 
 
+def most_common_values(
+    sources: Sequence[tuple[DataFrame, Mapping[str, str]]], count_nulls: bool = True
+) -> DataFrame:
+    """One row with several most-common values, all counted in one plan.
+
+    ``sources`` pairs a table with a mapping of output names to its text columns; each output
+    is the value held by the most rows of its table, with :func:`most_common`'s rules (NULL a
+    candidate unless ``count_nulls`` is false; ties to the smallest value, NULL last). Every
+    table is unpivoted into (name, value) rows, counted with map-side combining, and the top
+    value per name is taken with a group limit before and after the shuffle; a pivot then
+    turns the winners into one row, outputs in the given order.
+    """
+    names: list[str] = []
+    long = None
+    for df, columns in sources:
+        names += list(columns)
+        part = df.select(*[F.col(c).cast("string").alias(n) for n, c in columns.items()]).unpivot(
+            [], list(columns), "__name", "__v"
+        )
+        long = part if long is None else long.unionByName(part)
+    if not count_nulls:
+        long = long.where(F.col("__v").isNotNull())
+    counts = long.groupBy("__name", "__v").agg(F.count(F.lit(1)).alias("__n"))
+    top = keep_first(counts, ["__name"], [F.col("__n").desc(), F.col("__v").asc_nulls_last()])
+    wide = top.groupBy().pivot("__name", names).agg(F.first("__v"))
+    return wide.select(*names)
+
+
 def rounded_means(df: DataFrame, columns: Mapping[str, str], scale: int = 0) -> DataFrame:
     """One row: the mean of each non-NULL column value, rounded half away from zero.
 

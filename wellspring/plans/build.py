@@ -51,15 +51,15 @@ def write_star(staged: DataFrame, root: str) -> wells.Star:
 
 
 def write_rules(star: wells.Star, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Write each fill rule as a one-value table; return the combined one-row rules and the tables."""
-    from wellspring.operators.imputation import combine_rules
+    """Fit the fill rules once, store the one-row table, and write each value as its own table.
 
+    Returns the stored one-row rules and the eleven one-value tables (projections of it).
+    """
+    rules = write_table(wells.fit_rules(star), root, LAYER_POST, "fill_rules")
     written = write_tables(
-        {f"rules_{name}": (table, LAYER_POST) for name, table in wells.rule_tables(star).items()}, root
+        {f"rules_{name}": (rules.select(name), LAYER_POST) for name in wells.FILL_RULES.values()}, root
     )
-    stored = {name.removeprefix("rules_"): table for name, table in written.items()}
-    ordered = [stored[name] for name in wells.FILL_RULES.values()]
-    return combine_rules(ordered), stored
+    return rules, {name.removeprefix("rules_"): table for name, table in written.items()}
 
 
 def run(feed: DataFrame, root: str, exports: str | None = None) -> BuildResult:

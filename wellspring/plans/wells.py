@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from wellspring.functions import safe_date, safe_double, surrogate_key
 from wellspring.operators.cleansing import bad_values, null_matching
-from wellspring.operators.imputation import combine_rules, impute, mean_date, most_common, rounded_means, rule_values
+from wellspring.operators.imputation import (
+    combine_rules,
+    impute,
+    mean_date,
+    most_common_values,
+    rounded_means,
+    rule_values,
+)
 from wellspring.operators.reports import sum_by, top_k
 from wellspring.operators.staging import conform, keep_first, split_required
 from wellspring.operators.star import build_dimension, build_fact, denormalize
@@ -204,18 +211,16 @@ def build_star(staged: DataFrame) -> Star:
 # ---------------------------------------------------------------- fill rules
 
 
-def mode_rules(star: Star, count_nulls: bool = True) -> list[DataFrame]:
-    """The seven most-common values, each counted over its dimension's rows."""
-    loc, ops, wells = star.locations, star.operators, star.wells
-    return [
-        most_common(loc, "basin", count_nulls=count_nulls),
-        most_common(loc, "subbasin", count_nulls=count_nulls),
-        most_common(loc, "state", count_nulls=count_nulls),
-        most_common(loc, "county", count_nulls=count_nulls),
-        most_common(ops, "operator_name", count_nulls=count_nulls),
-        most_common(wells, "direction", count_nulls=count_nulls),
-        most_common(wells, "welltype", count_nulls=count_nulls),
-    ]
+def mode_rules(star: Star, count_nulls: bool = True) -> DataFrame:
+    """The seven most-common values in one row, each counted over its dimension's rows."""
+    return most_common_values(
+        [
+            (star.locations, {f"{c}_mostcommon": c for c in LOCATION_COLUMNS}),
+            (star.operators, {"operator_name_mostcommon": "operator_name"}),
+            (star.wells, {"direction_mostcommon": "direction", "welltype_mostcommon": "welltype"}),
+        ],
+        count_nulls=count_nulls,
+    )
 
 
 def mean_rules(fact: DataFrame, wells: DataFrame) -> list[DataFrame]:
@@ -225,25 +230,15 @@ def mean_rules(fact: DataFrame, wells: DataFrame) -> list[DataFrame]:
     ]
 
 
-def rule_tables(star: Star) -> dict[str, DataFrame]:
-    """Each of the eleven fill rules as its own one-value table, keyed by rule name."""
-    tables = {t.columns[0]: t for t in mode_rules(star)}
-    means, date = mean_rules(star.fact, star.wells)
-    for name in means.columns:
-        tables[name] = means.select(name)
-    tables["spuddate_avg"] = date
-    return tables
-
-
 def fit_rules(star: Star) -> DataFrame:
     """The eleven fill values in one row: seven modes, three rounded means, one mean date."""
-    return combine_rules(mode_rules(star) + mean_rules(star.fact, star.wells))
+    return combine_rules([mode_rules(star), *mean_rules(star.fact, star.wells)])
 
 
 def context_rules(context: DataFrame) -> DataFrame:
     """The eleven fill values fitted on a cleansed snapshot with one row per well."""
-    modes = [most_common(context, c) for c in MODE_COLUMNS]
-    return combine_rules(modes + mean_rules(context, context))
+    modes = most_common_values([(context, {f"{c}_mostcommon": c for c in MODE_COLUMNS})])
+    return combine_rules([modes, *mean_rules(context, context)])
 
 
 # ---------------------------------------------------------------- metric store and marts
