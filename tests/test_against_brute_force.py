@@ -11,13 +11,21 @@ from tests.conftest import data_dir
 from wellspring import jobs
 
 
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def feed_pdf():
-    return pd.read_parquet(f"{data_dir('sf0.01')}/well_feed.parquet")
+def feed_pdf(folder):
+    return pd.read_parquet(f"{data_dir(folder)}/well_feed.parquet")
 
 
-def test_approx_distinct_wells_within_bounds(spark, feed_pdf):
-    got = {r["operator"]: r["approx_wells"] for r in jobs.approx_distinct_wells_by_operator(spark, data_dir("sf0.01")).collect()}
+def test_approx_distinct_wells_within_bounds(spark, folder, feed_pdf):
+    got = {r["operator"]: r["approx_wells"] for r in jobs.approx_distinct_wells_by_operator(spark, data_dir(folder)).collect()}
     keyed = feed_pdf[feed_pdf.api10.notna()]
     exact = keyed.groupby(keyed.operator.fillna("\0null"), dropna=False).api10.nunique().to_dict()
     exact = {(None if k == "\0null" else k): v for k, v in exact.items()}
@@ -51,10 +59,10 @@ def test_approx_quantiles_within_bounds(spark):
             assert within_rank or within_value, (key, col, row[col], exact_value)
 
 
-def test_heavy_operators_within_bounds(spark, feed_pdf):
+def test_heavy_operators_within_bounds(spark, folder, feed_pdf):
     n = len(feed_pdf)
     counts = feed_pdf.operator.dropna().value_counts().to_dict()
-    got = {r["operator"]: r for r in jobs.approx_heavy_operators(spark, data_dir("sf0.01")).collect()}
+    got = {r["operator"]: r for r in jobs.approx_heavy_operators(spark, data_dir(folder)).collect()}
     for op, c in counts.items():
         if c >= 0.01 * n:
             assert op in got
@@ -65,7 +73,7 @@ def test_heavy_operators_within_bounds(spark, feed_pdf):
         assert abs(r["share"] - r["approx_rows"] / n) < 1e-12
 
 
-def test_entity_resolution_matches_union_find(spark, feed_pdf):
+def test_entity_resolution_matches_union_find(spark, folder, feed_pdf):
     keyed = feed_pdf[feed_pdf.operator.notna()]
     nodes = sorted(set(keyed.operator))
     parent = {x: x for x in nodes}
@@ -87,5 +95,5 @@ def test_entity_resolution_matches_union_find(spark, feed_pdf):
     for x in nodes:
         members.setdefault(find(x), []).append(x)
     expected = {x: (min(g), len(g)) for g in members.values() for x in g}
-    got = {r["operator"]: (r["entity"], r["component_size"]) for r in jobs.operator_entity_resolution(spark, data_dir("sf0.01")).collect()}
+    got = {r["operator"]: (r["entity"], r["component_size"]) for r in jobs.operator_entity_resolution(spark, data_dir(folder)).collect()}
     assert got == expected
