@@ -1,10 +1,10 @@
 """Connected components of a graph given as DataFrames of nodes and undirected edges.
 
-Uses the alternating large-star / small-star rounds of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (SoCC 2014): each round is a few aggregations and joins over the
-edge list, the number of rounds grows with the logarithm of the graph size, and no node's
-neighbourhood is ever gathered into one task. At convergence every component is a star
-around its smallest node, which becomes the component's label.
+Each round, every node points to the smallest node among itself and its neighbours; edges are
+then redrawn between the nodes pointed to, and loops and repeated edges vanish. Chains shrink by a
+factor each round, so rounds grow with the logarithm of the longest path. A node with very many edges costs no task more than others: its smallest neighbour
+is a minimum with partial aggregation, and its edges are joined with a stored table of one row
+per node, a join whose large partitions adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -14,55 +14,42 @@ from pyspark.sql import functions as F
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    """Each edge once as (smaller, larger), self-loops dropped."""
+    """Each edge once as (smaller, larger), loops and edges without both ends dropped."""
     return (
         edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
+        .where((F.col("src") != F.col("dst")) & F.col("src").isNotNull() & F.col("dst").isNotNull())
         .distinct()
     )
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    )
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
-    d = _both_ways(edges)
-    m = d.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    out = d.where(F.col("b") > F.col("a")).join(m, "a").select(F.col("b").alias("src"), F.col("m").alias("dst"))
-    return _undirected(out)
+def _smallest_neighbour(edges: DataFrame) -> DataFrame:
+    """For each node with edges the smallest of itself and its neighbours, followed one hop further."""
+    larger = edges.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("to"))
+    step = larger.checkpoint()
+    hop = step.select(F.col("node").alias("to"), F.col("to").alias("further"))
+    return step.join(hop, "to", "left").select("node", F.coalesce("further", "to").alias("to")).checkpoint()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect a node and its smaller neighbours to the smallest of them."""
-    d = _both_ways(edges).where(F.col("b") < F.col("a"))
-    m = d.groupBy("a").agg(F.min("b").alias("m"))
-    to_min = d.join(m, "a").select(F.col("b").alias("src"), F.col("m").alias("dst"))
-    self_to_min = m.select(F.col("a").alias("src"), F.col("m").alias("dst"))
-    return _undirected(to_min.unionByName(self_to_min))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (undirected, any order,
-    duplicates allowed). Returns ``node`` and ``component``. Each round's edge list is
+    duplicates allowed). Returns ``node`` and ``component``. Each round's tables are
     checkpointed to the session's checkpoint folder, which cuts the lineage and lets a lost
     executor be recovered from storage instead of from the first round.
     """
+    labels = nodes.select("node", F.col("node").alias("component"))
     current = _undirected(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    labels = current.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("m"))
-    return nodes.join(labels, "node", "left").select(
-        "node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("component")
-    )
+    while not current.isEmpty():
+        step = _smallest_neighbour(current)
+        labels = (
+            labels.join(step.select(F.col("node").alias("component"), "to"), "component", "left")
+            .select("node", F.coalesce("to", "component").alias("component"))
+            .checkpoint()
+        )
+        current = _undirected(
+            current.join(step.select(F.col("node").alias("src"), F.col("to").alias("a")), "src", "left")
+            .join(step.select(F.col("node").alias("dst"), F.col("to").alias("b")), "dst", "left")
+            .select(F.coalesce("a", "src").alias("src"), F.coalesce("b", "dst").alias("dst"))
+        ).checkpoint()
+    return labels
