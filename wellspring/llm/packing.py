@@ -10,8 +10,8 @@ are; Spark then hands each piece the place that its rank within its length point
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,38 +25,39 @@ from wellspring.llm.batches import slices, stored
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
-class WordTokenizer:
-    """Token ids of texts as little-endian bytes, remembering the ids of words it has seen.
+#: How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    Byte-level BPE splits a text before every space or line feed that follows a character other
-    than white space, so such parts can be encoded one by one. Texts with other white space, or
-    with a special token's text, are encoded whole.
+
+def _byte_of() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+
+
+class ByteLevelTokenizer:
+    """Token ids of texts as little-endian bytes, from a byte-level BPE tokenizer's JSON definition.
+
+    Texts are encoded by tiktoken, which gives the same ids several times faster; those that hold
+    a special token's text are left to the tokenizers library.
     """
 
-    def __init__(self, definition: str, most_words: int = 400_000):
+    def __init__(self, definition: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"\s[ \n]", r"[^\S \n]", r"^\s", r"\s$", *special]))
-        self.most_words = most_words
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        self.full = Tokenizer.from_str(definition)
+        self.special = [t.content for t in self.full.get_added_tokens_decoder().values()]
+        byte = _byte_of()
+        ranks = {bytes(byte[c] for c in t): i for t, i in self.full.get_vocab().items() if t not in self.special}
+        self.plain = Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        if not text or self.whole.search(text):
-            return self._encode([text])[0]
-        first, *parts = text.replace("\n", " \n").split(" ")
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        new = [p for p in dict.fromkeys(parts) if p not in self.known]
-        if new:
-            self.known.update(zip(new, self._encode([p if p[0] == "\n" else " " + p for p in new])))
-        return b"".join([self._encode([first])[0], *map(self.known.__getitem__, parts)])
+        if any(s in text for s in self.special):
+            return array("I", self.full.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self.plain.encode_ordinary(text)).tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_column: str = "doc_id", end: int = 0) -> DataFrame:
@@ -64,7 +65,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_column:
 
     All pieces but a document's first are full. Returns the id, ``piece`` (from 0), ``start``,
     ``length`` and ``ids_crc32`` (of the little-endian 32-bit ids). A NULL text counts as empty.
-    ``tokenizer_path`` names a JSON definition for the tokenizers library; it is sent to the workers.
+    ``tokenizer_path`` names the JSON definition of a byte-level BPE tokenizer whose ids follow the
+    order of its merges; it is sent to the workers.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -73,7 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_column:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for part in slices(batches, "text"):
-            tokenizer = tokenizer or WordTokenizer(content.value)
+            tokenizer = tokenizer or ByteLevelTokenizer(content.value)
             rows, made = [], []
             for i, text in enumerate(part.column(1).to_pylist()):
                 ids = tokenizer.encode(text or "") + last
