@@ -54,10 +54,11 @@ def tokens(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray, pa.Ar
     has one entry more than there are texts.
     """
     texts = pc.fill_null(texts.cast(pa.string()), "")
-    texts = pa.concat_arrays([texts]) if texts.offset == 0 else pa.array(texts.to_pylist(), pa.string())
     _, offsets, data = texts.buffers()
-    plain = b"" if data is None else data.to_pybytes().translate(table)
-    split = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(texts), [None, offsets, pa.py_buffer(plain)]))
+    at = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    plain = b"" if data is None else data[int(at[0]) : int(at[-1])].to_pybytes().translate(table)
+    own = pa.py_buffer((at - at[0]).astype(np.int32))
+    split = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(texts), [None, own, pa.py_buffer(plain)]))
     coded = split.flatten().dictionary_encode()
     codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     starts = split.offsets.to_numpy().astype(np.int64)

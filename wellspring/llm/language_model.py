@@ -26,6 +26,7 @@ _PROBES = 4  # bits of each step
 _SURE = 3  # steps of the lowest count: an absent n-gram passes them about once in 4096 times
 _MOST_STEPS = 160
 _LOWEST = (1, 2)  # lowest counts of words and of pairs
+_SLICE_BYTES = 2 << 20  # scoring holds several arrays for each token
 
 
 def _sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -215,7 +216,7 @@ def score_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, frequent, n = shared.value
         row = TaskContext.get().partitionId() << 36
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", _SLICE_BYTES):
             keys, sequence, starts = _sequence(part.column(1))
             at = np.minimum(np.searchsorted(frequent, keys), max(0, len(frequent) - 1))
             near = frequent[at] == keys if len(frequent) else np.zeros(len(keys), bool)
