@@ -1,10 +1,10 @@
 """Connected components of a graph given as DataFrames of nodes and undirected edges.
 
-Each round, every node points to the smallest node among itself and its neighbours; edges are
-then redrawn between the nodes pointed to, and loops and repeated edges vanish. Chains shrink by a
-factor each round, so rounds grow with the logarithm of the longest path. A node with very many edges costs no task more than others: its smallest neighbour
-is a minimum with partial aggregation, and its edges are joined with a stored table of one row
-per node, a join whose large partitions adaptive execution can split.
+Each round, every node follows its smallest neighbours down to a node without a smaller one.
+Edges are then redrawn between the nodes reached, and loops and repeated edges vanish; all other
+nodes are settled. A node with very many edges costs no task more than others: its smallest
+neighbour is a minimum with partial aggregation, and its edges are joined with a stored table of
+one row per node, a join whose large partitions adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -22,12 +22,18 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def _smallest_neighbour(edges: DataFrame) -> DataFrame:
-    """For each node with edges the smallest of itself and its neighbours, followed one hop further."""
-    larger = edges.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("to"))
-    step = larger.checkpoint()
-    hop = step.select(F.col("node").alias("to"), F.col("to").alias("further"))
-    return step.join(hop, "to", "left").select("node", F.coalesce("further", "to").alias("to")).checkpoint()
+def _local_roots(edges: DataFrame) -> DataFrame:
+    """For each node with a smaller neighbour the node that its chain of smallest neighbours ends in.
+
+    Every pass doubles the length of the chains followed.
+    """
+    step = edges.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("to")).checkpoint()
+    while True:
+        hop = step.select(F.col("node").alias("to"), F.col("to").alias("further"))
+        longer = step.join(hop, "to", "left").checkpoint()
+        step = longer.select("node", F.coalesce("further", "to").alias("to"))
+        if longer.where("further IS NOT NULL").isEmpty():
+            return step
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("node", F.col("node").alias("component"))
     current = _undirected(edges).checkpoint()
     while not current.isEmpty():
-        step = _smallest_neighbour(current)
+        step = _local_roots(current)
         labels = (
             labels.join(step.select(F.col("node").alias("component"), "to"), "component", "left")
             .select("node", F.coalesce("to", "component").alias("component"))
