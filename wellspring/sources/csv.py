@@ -9,6 +9,8 @@ doubles in plain decimal notation (``28339088.0``, never exponent form).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +52,7 @@ def read_csv(spark: SparkSession, uri: str, columns: list[str] | None = None, in
     would turn an id such as ``0500012345`` into a number and lose its leading zero. When
     ``columns`` is given, the header must name exactly those columns.
     """
-    reader = spark.read.options(**READ_OPTIONS)
+    reader = spark.read.options(**READ_OPTIONS).option("nullValue", "\u0000").option("emptyValue", "")
     if columns is not None:
         schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
         reader = reader.schema(schema).option("enforceSchema", "false")
@@ -60,26 +62,35 @@ def read_csv(spark: SparkSession, uri: str, columns: list[str] | None = None, in
 
 
 def plain_number(c: Column) -> Column:
-    """Text of a double in plain decimal notation: ``123456789.0``, ``258388.6``."""
-    whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
-    fractional = F.regexp_replace(
-        F.regexp_replace(c.cast(T.DecimalType(38, 18)).cast("string"), "0+$", ""), r"\.$", ".0"
-    )
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(whole, F.concat(c.cast("long").cast("string"), F.lit(".0")))
-        .when(F.abs(c) < F.lit(1e19), fractional)
-        .otherwise(c.cast("string"))
-    )
+    """Text of a double in plain decimal notation: ``123456789.0``, ``258388.6``, ``0.00000003``.
 
-
-def _session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone", "UTC") or "UTC"
+    The digits are those of the number's shortest text; an exponent only moves the point.
+    """
+    text = c.cast("string")
+    sign, whole, rest, power = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in (1, 2, 3, 4))
+    digits = F.concat(whole, F.regexp_replace(rest, "0+$", ""))
+    shift = power.try_cast("int")
+    point = shift + 1
+    after = F.when(F.length(digits) > point, F.substr(digits, point + 1)).otherwise("0")
+    large = F.concat(sign, F.rpad(F.left(digits, point), point, F.lit("0")), F.lit("."), after)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
+    return F.when(shift.isNull(), text).when(shift >= 0, large).otherwise(small)
+
+
+def _utc_text(c: Column) -> Column:
+    """Text of a timestamp in UTC, whatever the session's time zone and its clock changes."""
+    micros = F.unix_micros(c)
+    seconds = F.floor(micros / F.lit(1_000_000).cast("decimal(7,0)")).cast("long")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+    clock = F.pmod(seconds, F.lit(86400))
+    parts = [F.floor(clock / 3600), F.floor(clock / 60) % 60, clock % 60]
+    time = F.concat_ws(":", *[F.lpad(p.cast("string"), 2, "0") for p in parts])
+    fraction = F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.when(c.isNotNull(), F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), time, F.lit("."), fraction))
 
 
 def as_text(df: DataFrame) -> DataFrame:
     """Every column rendered as export text, names and order kept."""
-    tz = _session_time_zone(df.sparkSession)
     cols = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
@@ -89,7 +100,7 @@ def as_text(df: DataFrame) -> DataFrame:
         elif isinstance(dt, T.DateType):
             out = F.date_format(c, "yyyy-MM-dd")
         elif isinstance(dt, T.TimestampType):
-            out = F.date_format(F.to_utc_timestamp(c, tz), TIMESTAMP_FORMAT)
+            out = _utc_text(c)
         elif isinstance(dt, T.TimestampNTZType):
             out = F.date_format(c, TIMESTAMP_FORMAT)
         elif isinstance(dt, (T.DoubleType, T.FloatType)):
@@ -104,27 +115,38 @@ def export_csv(df: DataFrame, folder: str, order_by: list[str | Column] | None =
     """Write ``df`` as exactly one CSV file into ``folder``; return the file's path.
 
     The folder is replaced in full on each export (Spark's overwrite mode) and then holds the
-    one CSV file and the job's success marker. With ``order_by``, rows are sorted globally
-    (range-partitioned, so the sort itself runs in parallel) and then streamed by one task
-    into the single file; without it, row order is whatever the plan gives. One file means
-    one writing task, so use this for reports and exports, and part files for large tables.
-    An empty result still gets its header line.
+    one CSV file and the job's success marker. Reading, sorting and formatting run in parallel
+    and give part files; these are then copied in their order behind the header, as bytes. With
+    ``order_by`` the parts are ranges of the global order. An empty result still gets its header
+    line.
     """
     spark = df.sparkSession
-    ordered = df.orderBy(*order_by) if order_by else df
-    out = as_text(ordered)
-    out.coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
+    out = as_text(df.orderBy(*order_by) if order_by else df)
+    parts = f"{folder.rstrip('/')}-parts-{uuid.uuid4().hex}"
+    out.write.options(**WRITE_OPTIONS | {"header": "false"}).csv(parts)
+    spark.createDataFrame([], out.schema).coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = [
-        st.getPath().toString()
-        for st in fs.listStatus(hpath)
-        if st.getPath().getName().startswith("part-")
-    ]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one CSV file in {folder}, found {len(parts)}")
-    return parts[0]
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    to, source = jvm.org.apache.hadoop.fs.Path(folder), jvm.org.apache.hadoop.fs.Path(parts)
+    fs = to.getFileSystem(conf)
+
+    def files(path) -> list:
+        found = {s.getPath().getName(): s.getPath() for s in fs.listStatus(path)}
+        return [found[name] for name in sorted(found) if name.startswith("part-")]
+
+    header = files(to)
+    target = jvm.org.apache.hadoop.fs.Path(to, "part-00000.csv")
+    stream = fs.create(target)
+    try:
+        for part in [*header, *files(source)]:
+            read = fs.open(part)
+            jvm.org.apache.hadoop.io.IOUtils.copyBytes(read, stream, conf, False)
+            read.close()
+    finally:
+        stream.close()
+    for made_here in [*header, source]:
+        fs.delete(made_here, True)
+    return fs.getFileStatus(target).getPath().toString()
 
 
 def csv_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,62 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.functions import utc_date
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a written table (a success marker or any entries)."""
+    """True when a write into ``path`` or one of its folders was committed.
+
+    What a stopped job left behind before its commit doesn't count.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
+    return any(
+        len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(hpath, marker)) or []) > 0 for marker in ("_SUCCESS", "*/_SUCCESS")
     )
 
 
-# Most distinct files and load days of one append that are pushed into the history scan as
-# literal filters; larger appends compare against every stored file id instead.
-MAX_PUSHED_KEYS = 10_000
-
-
 def append_files(
     rows: DataFrame,
     history: str,
-    file_col: str = "file_id",
+    keys: tuple[str, ...] = ("file_id", "line_no"),
     ts_col: str = "load_ts_utc",
     partition_col: str = "load_date",
 ) -> int:
-    """Append the rows of files not yet in ``history``, partitioned by the UTC day of ``ts_col``.
+    """Append the delivered lines not yet in ``history``, partitioned by the UTC day of ``ts_col``.
 
-    A file whose id is already in the history is skipped, so re-running or resuming after a
-    stop adds nothing twice, and nothing already stored is rewritten or removed. The append
-    is one job: its files become visible together when the job commits. To find the files
-    already stored, the history is scanned only in the load-day partitions of the new rows
-    and only for their file ids (partition pruning plus pushed filters), so the cost follows
-    the size of the append rather than of the history. Returns the number of rows appended.
+    A line whose ``keys`` are already stored is skipped, so a re-run adds nothing twice, and the
+    rest of a file that came in parts, or of an append that was stopped, is still added. Copies
+    of a line within one append are all kept. Nothing already stored is rewritten. Stored lines
+    are looked up only in the load days of the new ones. Returns the number of rows appended.
     """
     spark = rows.sparkSession
     fresh = rows.withColumn(partition_col, utc_date(ts_col))
     if path_exists(spark, history):
-        keys = fresh.select(file_col, partition_col).distinct().limit(MAX_PUSHED_KEYS + 1).collect()
-        stored = spark.read.parquet(history)
-        if len(keys) <= MAX_PUSHED_KEYS:
-            days = sorted({k[1] for k in keys if k[1] is not None})
-            ids = sorted({k[0] for k in keys if k[0] is not None})
-            stored = stored.where(F.col(partition_col).isin(days) & F.col(file_col).isin(ids))
-        stored = stored.select(F.col(file_col).alias("__f")).distinct()
-        fresh = fresh.join(stored, F.col(file_col) == F.col("__f"), "left_anti")
-    fresh = fresh.cache()
-    try:
-        n = fresh.count()
-        if n:
-            fresh.write.mode("append").partitionBy(partition_col).parquet(history)
-    finally:
-        fresh.unpersist()
-    return n
+        days = [r[0] for r in fresh.select(partition_col).distinct().collect()]
+        stored = spark.read.schema(fresh.schema).parquet(history).where(F.col(partition_col).isin(days))
+        stored = stored.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+        fresh = fresh.join(stored, reduce(and_, same), "left_anti")
+    counted = Observation()
+    fresh = fresh.observe(counted, F.count(F.lit(1)).alias("rows"))
+    fresh.write.mode("append").partitionBy(partition_col).parquet(history)
+    return counted.get["rows"]
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:

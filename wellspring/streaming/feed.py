@@ -3,23 +3,24 @@
 Files are picked up in the order they land (file modification time), a bounded number per
 micro-batch, and the query runs until everything that has landed is processed
 (``availableNow``); calling the job again resumes from the saved progress in its checkpoint
-folder. Every micro-batch's writes are idempotent - appends keyed by the delivered file,
-tables published as the version named by the batch id - so a batch replayed after a stop
+folder. Every micro-batch's writes are idempotent - appends keyed by the batch id, tables
+published as the version named by the batch id - so a batch replayed after a stop
 gives the same result and progress is exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellspring.functions import has_digit, safe_double, utc_date
+from wellspring.operators.reports import exact_parts
 from wellspring.operators.staging import keep_first
 from wellspring.plans import wells
-from wellspring.sources.history import append_files, path_exists
+from wellspring.sources.history import path_exists
 from wellspring.sources.versioned import publish_version, read_before, read_latest, version_before
 
 FEED_SCHEMA = T.StructType(
@@ -84,13 +85,13 @@ def _accumulate(prev: DataFrame | None, delta: DataFrame, keys: list[str], sums:
     return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
-def write_log_batch(rows: DataFrame, log: str, batch_id: int) -> None:
+def write_log_batch(rows: DataFrame, log: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows as partition ``batch=<id>`` of the append-only ``log``.
 
     Only this batch's partition is written, so the cost follows the batch, and a replayed
     batch replaces exactly the partition it wrote before.
     """
-    rows.write.mode("overwrite").parquet(f"{log.rstrip('/')}/batch={batch_id}")
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{log.rstrip('/')}/batch={batch_id}")
 
 
 def read_log(spark: SparkSession, log: str, before: int | None = None, after: int | None = None) -> DataFrame | None:
@@ -152,8 +153,9 @@ def maybe_compact(spark: SparkSession, log: str, base: str, batch_id: int, every
 def run_incremental_ingest(stream: DataFrame, root: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> None:
     """Per micro-batch: append raw history, quarantine keyless rows, upsert the staged wells.
 
-    ``root`` holds ``raw_history`` (partitioned by load day), ``dead_letters`` and
-    ``staged_log``: each batch appends its latest record per well (with file and line, so a
+    ``root`` holds ``raw_history`` (by micro-batch and load day), ``dead_letters`` (by
+    micro-batch) and ``staged_log``. All are keyed by the micro-batch, so the parts of one
+    delivered file may arrive in several. For the staged table each batch appends its latest record per well (with file and line, so a
     late file never replaces a newer record) and the staged table is the latest record per
     well over the log (:func:`staged_result`). A batch writes only its own rows, never the
     whole staged table; every ``compact_every`` batches the latest records are compacted into
@@ -165,8 +167,8 @@ def run_incremental_ingest(stream: DataFrame, root: str, checkpoint: str, compac
     base = f"{root}/staged_base"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_files(batch, history)
-        append_files(batch.where(F.col("api10").isNull()), dlq)
+        write_log_batch(batch.withColumn("load_date", utc_date("load_ts_utc")), history, batch_id, ["load_date"])
+        write_log_batch(batch.where(F.col("api10").isNull()), dlq, batch_id)
         write_log_batch(wells.stage_with_position(batch), log, batch_id)
         maybe_compact(batch.sparkSession, log, base, batch_id, compact_every)
 
@@ -181,7 +183,7 @@ def staged_result(spark: SparkSession, root: str) -> DataFrame:
     return latest_records(state).select(*wells.STAGED_COLUMNS)
 
 
-BASIN_SUMS = ["wells"] + [f"{p}_{m}" for m in wells.MEASURES for p in ("sum", "n")]
+BASIN_SUMS = ["wells"] + [f"{p}_{m}" for m in wells.MEASURES for p in ("sum", "rest", "n")]
 
 
 def _contribution(df: DataFrame, sign: int) -> DataFrame:
@@ -193,8 +195,13 @@ def _contribution(df: DataFrame, sign: int) -> DataFrame:
     basin = F.when(~F.coalesce(has_digit("basin"), F.lit(False)), F.col("basin"))
     cols = []
     for m in wells.MEASURES:
-        v = safe_double(m).cast("decimal(38,9)")
-        cols += [(F.lit(sign) * v).alias(f"sum_{m}"), (F.lit(sign) * v.isNotNull().cast("long")).alias(f"n_{m}")]
+        v = safe_double(m)
+        main, rest = exact_parts(v)
+        cols += [
+            (F.lit(sign) * main).alias(f"sum_{m}"),
+            (F.lit(sign) * rest).alias(f"rest_{m}"),
+            (F.lit(sign) * v.isNotNull().cast("long")).alias(f"n_{m}"),
+        ]
     return df.select(basin.alias("basin"), F.lit(sign).cast("long").alias("wells"), *cols)
 
 
@@ -257,13 +264,13 @@ def basin_totals_result(spark: SparkSession, root: str) -> DataFrame:
         "basin",
         F.col("wells").cast("long"),
         *[
-            F.when(F.col(f"n_{m}") > 0, F.col(f"sum_{m}")).cast("double").alias(f"sum_{m}")
+            F.when(F.col(f"n_{m}") > 0, F.col(f"sum_{m}").cast("double") + F.col(f"rest_{m}")).alias(f"sum_{m}")
             for m in wells.MEASURES
         ],
     )
 
 
-VOLUME_SUMS = ["files", "row_count", "keyless_rows", "late_rows"]
+VOLUME_SUMS = ["row_count", "keyless_rows", "late_rows"]
 LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
 
 
@@ -272,8 +279,9 @@ def run_daily_volume(stream: DataFrame, files: DataFrame, root: str, checkpoint:
     and source to the running counts; no row is ever dropped as late.
 
     ``files`` is the file manifest (``file_id``, ``record_source``, ``batch_ts``,
-    ``arrived_ts``), joined to the stream to find each row's source and lateness. A
-    delivered file lands in one micro-batch, so its id is counted once.
+    ``arrived_ts``), joined to the stream to find each row's source and lateness. The file ids
+    seen are logged per micro-batch and counted when the result is read, so a file that comes in
+    several batches counts once.
     """
     table = f"{root}/daily_feed_volume"
     manifest = files.select(
@@ -285,11 +293,12 @@ def run_daily_volume(stream: DataFrame, files: DataFrame, root: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.join(manifest, F.col("file_id") == F.col("__f"), "left")
         delta = rows.groupBy(utc_date("load_ts_utc").alias("batch_day"), "record_source").agg(
-            F.countDistinct("file_id").cast("long").alias("files"),
             F.count(F.lit(1)).cast("long").alias("row_count"),
             F.count(F.when(F.col("api10").isNull(), True)).cast("long").alias("keyless_rows"),
             F.count(F.when(F.col("__late"), True)).cast("long").alias("late_rows"),
         )
+        seen = rows.select(utc_date("load_ts_utc").alias("batch_day"), "record_source", "file_id").distinct()
+        write_log_batch(seen, f"{root}/seen_files", batch_id)
         prev = read_before(batch.sparkSession, table, batch_id)
         publish_version(_accumulate(prev, delta, ["batch_day", "record_source"], VOLUME_SUMS), table, batch_id)
 
@@ -300,4 +309,9 @@ def daily_volume_result(spark: SparkSession, root: str) -> DataFrame:
     current = read_latest(spark, f"{root}/daily_feed_volume")
     if current is None:
         raise RuntimeError("no micro-batch has been processed yet")
-    return current.select("batch_day", "record_source", *[F.col(c).cast("long") for c in VOLUME_SUMS])
+    seen = read_log(spark, f"{root}/seen_files").select("batch_day", "record_source", "file_id").distinct()
+    files = seen.groupBy(F.col("batch_day").alias("__d"), F.col("record_source").alias("__s")).agg(F.count("file_id").alias("files"))
+    same = F.col("batch_day").eqNullSafe(F.col("__d")) & F.col("record_source").eqNullSafe(F.col("__s"))
+    return current.join(files, same, "left").select(
+        "batch_day", "record_source", F.col("files").cast("long"), *[F.col(c).cast("long") for c in VOLUME_SUMS]
+    )
