@@ -64,10 +64,10 @@ def rounded_means(df: DataFrame, columns: Mapping[str, str], scale: int = 0) ->
     """One row: the mean of each non-NULL column value, rounded half away from zero.
 
     ``columns`` maps output names to input columns. Zeros and negatives count; a column
-    without values gives NULL. All means come from one pass over ``df``.
+    without values, or with a mean beyond 38 digits, gives NULL. All means come from one pass over ``df``.
     """
     return df.agg(
-        *[F.avg(F.col(src)).cast(f"decimal(38,{scale})").alias(name) for name, src in columns.items()]
+        *[F.avg(F.col(src)).try_cast(f"decimal(38,{scale})").alias(name) for name, src in columns.items()]
     )
 
 

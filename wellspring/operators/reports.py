@@ -25,8 +25,19 @@ def sum_by(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str], coun
 
 
 def exact_sum(c: Column) -> Column:
-    """Sum of a double column, exact and independent of row order, returned as a double."""
-    return F.sum(c.cast("decimal(38,9)")).cast("double")
+    """Sum of a double column over the whole range of doubles.
+
+    The part of each value down to nine decimals is summed exactly, so a total doesn't depend on
+    row order. What is finer, and values from 1e18 on, are added as doubles.
+    """
+    main, rest = exact_parts(c)
+    return F.sum(main).cast("double") + F.sum(rest)
+
+
+def exact_parts(c: Column) -> tuple[Column, Column]:
+    """A double as a decimal that sums exactly and the double that is left of it."""
+    main = F.when(F.abs(c) < 1e18, c).otherwise(F.when(c.isNotNull(), 0.0)).cast("decimal(28,9)")
+    return main, c - main.cast("double")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

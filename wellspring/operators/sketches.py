@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, alias: str, rsd: float = 0.01) -> DataFrame:
@@ -44,49 +42,14 @@ def approx_quantiles(
     )
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce exact or partial counts to at most ``k`` counters (mergeable summary)."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
+def heavy_hitters(df: DataFrame, column: str, counters: int = 1000, tracked: int = 10_000) -> DataFrame:
+    """The up to ``counters`` most frequent values of ``column`` with estimated counts.
 
-
-def heavy_hitters(df: DataFrame, column: str, counters: int = 1000) -> DataFrame:
-    """Candidate frequent values of ``column`` with under-estimated counts (Misra-Gries).
-
-    Each partition is summarised into at most ``counters`` counters, batch by batch, so its
-    memory stays bounded whatever the number of distinct values; the summaries are merged
-    by summing. With ``N`` input rows, every estimate is at most ``N / (counters + 1)`` below
-    the true count and never above it. Returns ``value``, ``estimate`` and ``rows`` (``N``,
-    NULLs included, for computing shares); NULL is never a candidate.
+    One aggregate over the rows keeps a frequent-items sketch of ``tracked`` values per task.
+    With ``N`` rows, an estimate is off by at most ``3.5 * N / tracked``, and exact while there
+    are no more than three quarters as many values. Returns ``value``, ``estimate`` and ``rows``
+    (``N``, NULLs included, for computing shares); NULL is never a candidate.
     """
-    schema = T.StructType(
-        [
-            T.StructField("value", df.schema[column].dataType),
-            T.StructField("estimate", T.LongType()),
-            T.StructField("seen", T.LongType()),
-        ]
-    )
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            values = batch["value"].dropna()
-            merged = summary.add(values.value_counts(), fill_value=0).astype("int64")
-            summary = _misra_gries(merged, counters)
-        out = pd.DataFrame({"value": summary.index, "estimate": summary.values.astype("int64")})
-        out["seen"] = 0
-        if len(out):
-            out.loc[0, "seen"] = seen
-        else:
-            out = pd.DataFrame({"value": [None], "estimate": [0], "seen": [seen]})
-        yield out
-
-    partial = df.select(F.col(column).alias("value")).mapInPandas(summarise, schema)
-    merged = partial.groupBy("value").agg(F.sum("estimate").alias("estimate"), F.sum("seen").alias("__seen"))
-    total = merged.agg(F.sum("__seen")).scalar()
-    return merged.where(F.col("value").isNotNull()).select("value", "estimate", total.alias("rows"))
+    both = df.agg(F.call_function("approx_top_k", F.col(column), F.lit(counters), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("rows"))
+    found = both.select(F.inline("top").alias("value", "estimate"), "rows")
+    return found.where(F.col("value").isNotNull()).select("value", "estimate", "rows")

@@ -26,9 +26,13 @@ def build_dimension(
     names to expressions over the natural-key columns (casts, nulling); by default the
     key columns are kept as they are. ``load_col`` becomes the earliest load among the rows
     of the tuple. Planned as one hash aggregate with map-side partial aggregation, so a
-    tuple shared by a large share of the rows is combined before the shuffle.
+    tuple shared by a large share of the rows is combined before the shuffle. With
+    ``assume_unique`` the caller vouches that no tuple repeats, and it is a projection.
     """
-    grouped = df.groupBy(*[F.col(c) for c in natural_key]).agg(F.min(load_col).alias(load_col))
+    if assume_unique:
+        grouped = df.select(*natural_key, load_col)
+    else:
+        grouped = df.groupBy(*[F.col(c) for c in natural_key]).agg(F.min(load_col).alias(load_col))
     attributes = attributes or {c: F.col(c) for c in natural_key}
     return grouped.select(
         surrogate_key(*natural_key).alias(key_name),

@@ -70,9 +70,9 @@ def operator_ranking(cleansed: DataFrame) -> DataFrame:
         exact_sum(F.col("cum12moil_cleansed")).alias("total_oil")
     ).checkpoint()
     ranked = dense_rank_desc(totals, "total_oil", "oil_rank")
-    grand = totals.agg(F.sum(F.col("total_oil").cast("decimal(38,9)")).cast("double")).scalar()
+    grand = totals.agg(exact_sum(F.col("total_oil"))).scalar()
     return ranked.select(
-        "operator_name", "total_oil", F.col("oil_rank").cast("int"), (F.col("total_oil") / grand).alias("share")
+        "operator_name", "total_oil", F.col("oil_rank").cast("int"), F.try_divide("total_oil", grand).alias("share")
     )
 
 

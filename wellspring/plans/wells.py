@@ -48,7 +48,7 @@ LATEST_ORDER = ["load_ts_utc", "file_id", "line_no"]
 DIGIT_RULE = "[0-9]"
 
 # Source label stamped on every star-schema row built from the well feed.
-FEED_RECORD_SOURCE = "novi_raw_data"
+FEED_RECORD_SOURCE = "well_feed"
 
 # Fill rules: the metric-store column each one fills, in rule-table order.
 FILL_RULES = {
