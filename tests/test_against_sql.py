@@ -62,6 +62,14 @@ CASES = {
     "partner_feed_conform": (jobs.partner_feed_conform, integration_sql.PARTNER_CONFORM_SQL),
     "api10_canonical": (jobs.api10_canonical, integration_sql.API10_CANONICAL_SQL),
     "conformed_wells_two_sources": (jobs.conformed_wells_two_sources, integration_sql.CONFORMED_WELLS_SQL),
+    "dim_locations_listed_bad_values": (jobs.dim_locations_listed_bad_values, wells_sql.LISTED_LOCATIONS_SQL),
+    "star_incremental_load": (jobs.star_incremental_load, changes_sql.MERGED_STAR_STORE_SQL),
+    "mart_release_changes": (jobs.mart_release_changes, changes_sql.RELEASE_CHANGES_SQL),
+    "well_last_known_values": (jobs.well_last_known_values, changes_sql.LAST_KNOWN_SQL),
+    "unidentified_record_recovery": (jobs.unidentified_record_recovery, integration_sql.RECOVERED_IDS_SQL),
+    "two_source_production_build": (jobs.two_source_production_build, integration_sql.TWO_SOURCE_MART_SQL),
+    "operator_basin_share": (jobs.operator_basin_share, analysis_sql.OPERATOR_BASIN_SHARE_SQL),
+    "well_vintage_decline": (jobs.well_vintage_decline, analysis_sql.VINTAGE_DECLINE_SQL),
 }
 
 

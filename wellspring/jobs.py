@@ -447,3 +447,81 @@ def learned_production_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = write_table(_staged(spark, data_dir), root, build.LAYER_STAGE, "staged_wells")
     context = read_table(spark, data_dir, "context_wells")
     return write_table(learned.production_fill(staged, context), root, "learned", "production_fill")
+
+
+# ---------------------------------------------------------------- releases, merged stars, recovery
+
+
+def dim_locations_listed_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location dimension, its bad basins and subbasins taken from a stored list."""
+    root = run_root(spark, "dim_locations_listed_bad_values")
+    staged = _stored_staged(spark, data_dir, root)
+    found = wells.listed_bad_values(staged, read_table(spark, data_dir, "hard_rules"))
+    listed = write_table(found, root, build.LAYER_PRE, "location_bad_values")
+    return write_table(wells.dim_locations_from_list(staged, listed), root, build.LAYER_STAR, "dim_locations")
+
+
+def star_incremental_load(spark: SparkSession, data_dir: str, cutoff: str = changes.CUTOFF) -> DataFrame:
+    """The metric store joined from a stored star that newer feed data was loaded into."""
+    root = run_root(spark, "star_incremental_load")
+    store = changes.store_from_merged_star(wells.land(feed(spark, data_dir)), f"{root}/star", cutoff)
+    return write_table(store, root, build.LAYER_MODELED, "metric_store")
+
+
+def mart_release_changes(spark: SparkSession, data_dir: str, as_of: str = changes.CUTOFF) -> DataFrame:
+    """What changed in the cleansed mart since a past moment, and why."""
+    root = run_root(spark, "mart_release_changes")
+    manifest = read_table(spark, data_dir, "feed_files")
+    releases = {"old": changes.staged_as_of(feed(spark, data_dir), manifest, as_of), "new": _staged(spark, data_dir)}
+    stores = {}
+    for name, rows in releases.items():
+        staged = write_table(rows, root, build.LAYER_STAGE, f"staged_wells_{name}")
+        stores[name] = wells.metric_store(wells.store_base(staged), wells.fit_rules(wells.build_star(staged)))
+    return changes.release_changes(stores["old"], stores["new"])
+
+
+def well_last_known_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well with the latest value ever delivered of every field."""
+    return changes.last_known_wells(wells.land(feed(spark, data_dir)))
+
+
+def unidentified_record_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines without a usable well id and the well found for them; recovered ones are staged."""
+    root = run_root(spark, "unidentified_record_recovery")
+    raw = wells.land(feed(spark, data_dir))
+    found = write_table(integration.recover_ids(raw), root, build.LAYER_STAGE, "unidentified_lines")
+    write_table(integration.stage_with_recovered(raw, found), root, build.LAYER_STAGE, "staged_wells")
+    still = found.where("recovered_api10 IS NULL").select(*wells.RAW_COLUMNS)
+    write_table(still, root, build.LAYER_STAGE, "dead_letter_queue")
+    return found.select("file_id", "line_no", "api10", "candidates", "recovered_api10")
+
+
+def two_source_production_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleansed mart of the wells of both sources, and its basin report as table and CSV."""
+    root = run_root(spark, "two_source_production_build")
+    rules = wells.context_rules(read_table(spark, data_dir, "context_wells"))
+    partner = read_table(spark, data_dir, "partner_feed")
+    mart = integration.two_source_mart(wells.land(feed(spark, data_dir)), partner, rules)
+    mart = write_table(mart, root, build.LAYER_MARTS, "wells_of_two_sources")
+    report = write_table(wells.sum_by_basin(mart), root, build.LAYER_REPORTS, "sum_by_basin")
+    export_csv(report, f"{root}/exports/sum_by_basin", order_by=wells.sum_by_basin_order())
+    return mart
+
+
+def operator_basin_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operator's share of the cleansed oil of a basin."""
+    return analysis.operator_basin_share(_cleansed(spark, data_dir, run_root(spark, "operator_basin_share")))
+
+
+def well_vintage_decline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median delivered oil per basin and spud year."""
+    return analysis.vintage_decline(wells.store_base(_staged(spark, data_dir)))
+
+
+def entity_production_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansed volumes and well counts per operator entity; bad operator texts link nothing."""
+    from wellspring.plans.rules import load_rules
+
+    bad = load_rules(read_table(spark, data_dir, "hard_rules"), ["operator"])
+    entities = analysis.operator_entities(feed(spark, data_dir), bad)
+    return analysis.production_by_entity(_cleansed(spark, data_dir, run_root(spark, "entity_production_by_operator")), entities)

@@ -81,3 +81,19 @@ def insert_new_keys(existing: DataFrame, candidates: DataFrame, key: str) -> Dat
         existing.select(F.col(key).alias("__k")), F.col(key).eqNullSafe(F.col("__k")), "left_anti"
     )
     return existing.unionByName(fresh.select(*existing.columns))
+
+
+def last_known_values(df: DataFrame, key: str, columns: Sequence[str], order: Sequence[str], regained: str) -> DataFrame:
+    """Per key, each column's value in the latest row (greatest ``order``) where it is not NULL.
+
+    Columns are decided independently. ``regained`` counts those that are NULL in the key's latest
+    row but were delivered earlier. One aggregate with map-side partial results, so a key that holds
+    a large share of the rows doesn't gather in one task.
+    """
+    position = F.struct(*order)
+    latest = F.max_by(F.struct(*columns), position).alias("__latest")
+    known = [F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(f"__{c}") for c in columns]
+    grouped = df.groupBy(key).agg(latest, *known)
+    back = [(F.col(f"__latest.{c}").isNull() & F.col(f"__{c}").isNotNull()).cast("int") for c in columns]
+    values = [F.coalesce(F.col(f"__latest.{c}"), F.col(f"__{c}")).alias(c) for c in columns]
+    return grouped.select(key, *values, sum(back, F.lit(0)).alias(regained))

@@ -85,3 +85,34 @@ def dense_rank_desc(df: DataFrame, value: str, rank_col: str, partitions: int |
     return out.withColumn(
         rank_col, F.when(F.col(value).isNull(), last.cast("int")).otherwise(F.col(rank_col))
     )
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str, count_as: str, margin: float = 0.005) -> DataFrame:
+    """Per distinct key tuple (NULL a value) the row count and the exact median of ``value``.
+
+    ``value`` must not be NULL. An approximate quantile sketch with a guaranteed rank error far
+    below ``margin`` first brackets each group's middle; only values inside the bracket, about a
+    hundredth of a group, are then put in order. For an even count the median is the mean of the two
+    middle values.
+    """
+    around = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], 10_000)
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), around.alias("__around"))
+    groups = groups.select(*[F.col(k).alias(f"__{k}") for k in keys], "__n", "__around")
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    v, low, high = F.col(value), F.col("__around")[0], F.col("__around")[1]
+    # All values below the bracket count as one, so that ranks inside it are known.
+    near = (
+        df.join(groups, same)
+        .where(v <= high)
+        .groupBy(*keys, "__n", F.when(v >= low, v).alias("__v"))
+        .agg(F.count(F.lit(1)).alias("__rows"))
+    )
+    up_to = F.sum("__rows").over(Window.partitionBy(*keys).orderBy(F.col("__v").asc_nulls_first()))
+    ranked = near.withColumn("__last", up_to)
+    first, n = F.col("__last") - F.col("__rows") + 1, F.col("__n")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((first <= rank) & (rank <= F.col("__last")), F.col("__v")))
+
+    middle = (at(F.floor((n + 1) / 2)) + at(F.floor(n / 2) + 1)) / 2
+    return ranked.groupBy(*keys, "__n").agg(middle.alias(name)).select(*keys, F.col("__n").cast("long").alias(count_as), name)

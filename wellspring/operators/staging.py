@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,10 +38,16 @@ def split_required(df: DataFrame, keys: list[str]) -> Split:
 
 
 def with_audit(df: DataFrame, load_ts: str | None = None, record_source: str | None = None) -> DataFrame:
-    """Add a constant ``load_ts_utc`` (text literal of the run's start) and/or ``record_source``."""
+    """Add a constant ``load_ts_utc`` (the run's start) and/or ``record_source``.
+
+    ``load_ts`` is ISO text; without an offset it is read as UTC, whatever the session's time zone.
+    """
     out = df
     if load_ts is not None:
-        out = out.withColumn("load_ts_utc", F.lit(load_ts).cast("timestamp"))
+        moment = datetime.fromisoformat(load_ts)
+        moment = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+        micros = (moment - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+        out = out.withColumn("load_ts_utc", F.timestamp_micros(F.lit(micros)))
     if record_source is not None:
         out = out.withColumn("record_source", F.lit(record_source))
     return out

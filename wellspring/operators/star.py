@@ -75,7 +75,11 @@ def denormalize(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str]]) ->
 
 
 def key_integrity(fact: DataFrame, dim: DataFrame, key: str, name: str) -> DataFrame:
-    """One row: dimension rows, duplicated keys, fact rows and fact rows without a dimension row."""
+    """One row: dimension rows, duplicated keys, fact rows and fact rows without a dimension row.
+
+    Fact rows are counted per key before they meet the dimension, so a key that holds a large
+    share of them is one row of the join.
+    """
     dim_counts = dim.groupBy(key).count()
     dim_stats = dim_counts.agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("dimension_rows"),
@@ -83,11 +87,12 @@ def key_integrity(fact: DataFrame, dim: DataFrame, key: str, name: str) -> DataF
     )
     keys = dim_counts.select(F.col(key).alias("__k"), F.lit(True).alias("__hit"))
     fact_stats = (
-        fact.select(key)
+        fact.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__n"))
         .join(keys, F.col(key) == F.col("__k"), "left")
         .agg(
-            F.count(F.lit(1)).cast("long").alias("fact_rows"),
-            F.count(F.when(F.col("__hit").isNull(), True)).cast("long").alias("orphan_fact_rows"),
+            F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("fact_rows"),
+            F.coalesce(F.sum(F.when(F.col("__hit").isNull(), F.col("__n"))), F.lit(0)).cast("long").alias("orphan_fact_rows"),
         )
     )
     return dim_stats.select(

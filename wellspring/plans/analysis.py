@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions import has_digit, safe_double
+from wellspring.operators.cleansing import apply_rules
 from wellspring.operators.graph import connected_components
-from wellspring.operators.reports import dense_rank_desc, exact_sum, sum_by, top_k_per_group
+from wellspring.operators.reports import dense_rank_desc, exact_median, exact_sum, sum_by, top_k_per_group
 from wellspring.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from wellspring.plans import wells
 from wellspring.session import checkpoint_root
@@ -76,6 +77,24 @@ def operator_ranking(cleansed: DataFrame) -> DataFrame:
     )
 
 
+def operator_basin_share(cleansed: DataFrame) -> DataFrame:
+    """Each operator's wells, oil and share of the oil of a basin (NULL operators and basins count)."""
+    checkpoint_root(cleansed.sparkSession)
+    # One row per basin and operator, read twice below.
+    renamed = cleansed.withColumnRenamed("basin_cleansed", "basin").withColumnRenamed("operator_name_cleansed", "operator_name")
+    oil = sum_by(renamed, ["basin", "operator_name"], {"total_oil": "cum12moil_cleansed"}, "wells").checkpoint()
+    basins = oil.groupBy(F.col("basin").alias("__basin")).agg(exact_sum(F.col("total_oil")).alias("__oil"))
+    joined = oil.join(basins, F.col("basin").eqNullSafe(F.col("__basin")))
+    return joined.select("basin", "operator_name", "wells", "total_oil", F.try_divide("total_oil", "__oil").alias("basin_share"))
+
+
+def vintage_decline(raw_mart: DataFrame) -> DataFrame:
+    """Wells and median oil per basin and spud year, from delivered dates and volumes only."""
+    known = raw_mart.where(F.col("spuddate").isNotNull() & F.col("cum12moil").isNotNull())
+    dated = known.select("basin", F.year("spuddate").alias("spud_year"), "cum12moil")
+    return exact_median(dated, ["basin", "spud_year"], "cum12moil", "median_oil", "wells")
+
+
 def approx_wells_by_operator(raw: DataFrame) -> DataFrame:
     """Estimated distinct well ids per delivered operator text (HyperLogLog++, 1% deviation)."""
     keyed = raw.where(F.col("api10").isNotNull())
@@ -114,16 +133,18 @@ def is_placeholder_id(col: str) -> F.Column:
     return F.col(col).rlike(r"^0+\z")
 
 
-def operator_entities(raw: DataFrame) -> DataFrame:
+def operator_entities(raw: DataFrame, bad: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """Operator spelling variants grouped into entities through the wells they share.
 
     Two operator texts are linked when they occur on rows with the same well id. Instead of
     pairing every text of a well with every other, each text is linked to the smallest text
     of the well (a star per well, same components, edges linear in the texts), and the
-    components are found by iterated star contraction.
+    components are found by iterated star contraction. Texts that one of the rules ``bad`` marks
+    (see :func:`wellspring.plans.rules.load_rules`) link nothing.
     """
+    linking = apply_rules(raw.select("api10", "operator"), bad, ["operator"]) if bad else raw
     pairs = (
-        raw.where(F.col("operator").isNotNull() & F.col("api10").isNotNull() & ~is_placeholder_id("api10"))
+        linking.where(F.col("operator").isNotNull() & F.col("api10").isNotNull() & ~is_placeholder_id("api10"))
         .select("api10", "operator")
         .distinct()
     )
@@ -135,3 +156,14 @@ def operator_entities(raw: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(
         F.col("node").alias("operator"), F.col("component").alias("entity"), "component_size"
     )
+
+
+def production_by_entity(cleansed: DataFrame, entities: DataFrame) -> DataFrame:
+    """Cleansed volumes and well counts per operator entity, so that variants of a name count together."""
+    per_name = production_by_operator(cleansed)
+    joined = per_name.join(entities.select("operator", "entity"), F.col("operator_name") == F.col("operator"), "left")
+    return joined.groupBy(F.coalesce("entity", "operator_name").alias("entity")).agg(
+        F.count("operator_name").alias("operator_names"),
+        F.sum("wells").alias("wells"),
+        *[exact_sum(F.col(c)).alias(c) for c in CLEANSED_SUMS],
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wellspring.plans.wells_sql import CLEANSED_CTE, exact_sum_sql
+from wellspring.plans.wells_sql import CLEANSED_CTE, STORE_CTE, exact_sum_sql
 
 SUMS = ", ".join(
     f"{exact_sum_sql(f'{m}_cleansed')} AS sum_{m}" for m in ("cum12moil", "cum12mgas", "cum12mwater")
@@ -38,3 +38,15 @@ SELECT operator_name, total_oil,
        CAST(dense_rank() OVER (ORDER BY total_oil DESC NULLS LAST) AS INTEGER) AS oil_rank,
        total_oil / (SELECT {exact_sum_sql('total_oil')} FROM totals) AS share
 FROM totals"""
+
+OPERATOR_BASIN_SHARE_SQL = f"""{CLEANSED_CTE},
+oil AS (
+    SELECT basin_cleansed AS basin, operator_name_cleansed AS operator_name, count(*) AS wells,
+           {exact_sum_sql('cum12moil_cleansed')} AS total_oil
+    FROM cleansed GROUP BY ALL
+)
+SELECT *, total_oil / nullif(sum(total_oil) OVER (PARTITION BY basin), 0) AS basin_share FROM oil"""
+
+VINTAGE_DECLINE_SQL = f"""{STORE_CTE}
+SELECT basin, CAST(year(spuddate) AS INTEGER) AS spud_year, count(*) AS wells, median(cum12moil) AS median_oil
+FROM store WHERE spuddate IS NOT NULL AND cum12moil IS NOT NULL GROUP BY ALL"""

@@ -11,10 +11,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from wellspring.operators.staging import with_audit
 from wellspring.plans import wells
-from wellspring.sources.csv import export_csv
+from wellspring.sources.csv import export_csv, read_csv
 from wellspring.sources.tables import write_table, write_tables
 
 LAYER_RAW = "raw"
@@ -124,3 +125,14 @@ def run(feed: DataFrame, root: str, exports: str | None = None) -> BuildResult:
         tables["sum_by_basin"], files["sum_by_basin"] = basin.result()
         tables["top_wells"], files["top_wells"] = top.result()
     return BuildResult(store, tables, files)
+
+
+def run_from_files(spark: SparkSession, files: str, root: str, started: str) -> BuildResult:
+    """Run the whole job on delivered CSV files (a folder or glob) that carry no load time.
+
+    The files hold the 13 source fields, ``file_id`` and ``line_no``. Every line is stamped with the
+    run's start, ISO text (UTC without an offset), so the latest file decides on each well.
+    """
+    lines = read_csv(spark, files, columns=[*wells.SOURCE_COLUMNS, "file_id", "line_no"])
+    numbered = lines.withColumns({c: lines[c].cast("long") for c in ("file_id", "line_no")})
+    return run(with_audit(numbered, load_ts=started), root)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.operators.history import change_log as classify_changes
-from wellspring.operators.history import insert_new_keys, merge_latest, validity_intervals
+from wellspring.operators.history import insert_new_keys, last_known_values, merge_latest, validity_intervals
 from wellspring.operators.staging import keep_first
 from wellspring.plans import wells
 from wellspring.sources.history import append_files, read_history
@@ -116,3 +116,72 @@ def raw_history(lines: DataFrame, manifest: DataFrame, history: str) -> DataFram
     for _ in range(2):
         append_files(landed, history)
     return read_history(lines.sparkSession, history).select(*wells.RAW_COLUMNS, "load_date")
+
+
+def last_known_wells(raw: DataFrame) -> DataFrame:
+    """Each well completed from its own deliveries: per field the latest value ever delivered."""
+    keyed = raw.where(F.col("api10").isNotNull())
+    return last_known_values(keyed, "api10", wells.PAYLOAD_COLUMNS, wells.LATEST_ORDER, "regained")
+
+
+def release_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every value of the cleansed mart that differs between two releases of the metric store.
+
+    One row per well and column, with the reason: ``delivered`` if the unfilled values differ,
+    ``fill`` if only the fill value changed. A well that the old release lacks has one row,
+    ``new well``. Volumes are returned as numbers, all other values as text.
+    """
+    none, text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    # Renamed as a whole: joining two plans over one feed would leave their columns ambiguous.
+    before = old.select(*[F.col(c).alias(f"old_{c}") for c in old.columns])
+    rows = []
+    for column in wells.STORE_BASE_COLUMNS[1:]:
+        shown = f"{column}_cleansed" if column in wells.FILL_RULES else column
+        a, b = F.col(f"old_{shown}"), F.col(shown)
+        number = column in wells.MEASURES
+        delivered = ~F.col(column).eqNullSafe(F.col(f"old_{column}"))
+        change = F.struct(
+            F.lit(column).alias("column_name"),
+            F.when(delivered, "delivered").otherwise("fill").alias("reason"),
+            (text if number else a.cast("string")).alias("old_value"),
+            (text if number else b.cast("string")).alias("new_value"),
+            (a if number else none).alias("old_volume"),
+            (b if number else none).alias("new_volume"),
+        )
+        rows.append(F.when(~a.eqNullSafe(b), change))
+    added = F.struct(
+        F.lit("api10").alias("column_name"), F.lit("new well").alias("reason"), text.alias("old_value"),
+        F.col("api10").alias("new_value"), none.alias("old_volume"), none.alias("new_volume"),
+    )
+    differing = F.when(F.col("old_api10").isNull(), F.array(added)).otherwise(F.array_compact(F.array(*rows)))
+    joined = new.join(before, F.col("api10") == F.col("old_api10"), "left")
+    return joined.select("api10", F.explode(differing).alias("change")).select("api10", "change.*")
+
+
+def load_star(raw: DataFrame, tables: str) -> wells.Star:
+    """Load a feed into the star stored under ``tables`` and return the stored star.
+
+    Dimensions gain the keys they lack and keep their existing rows; the fact is replaced. A
+    dimension without new keys is not written again.
+    """
+    spark = raw.sparkSession
+    star = wells.build_star(publish(wells.stage(raw), f"{tables}/staged_wells"))
+    stored = {}
+    for name, key in (("wells", "well_keyhash"), ("operators", "operator_keyhash"), ("locations", "location_keyhash")):
+        table, found = f"{tables}/dim_{name}", getattr(star, name)
+        current = read_latest(spark, table)
+        if current is None:
+            stored[name] = publish(found, table)
+            continue
+        lacking = found.join(current.select(key), key, "left_anti")
+        stored[name] = current if lacking.isEmpty() else publish(insert_new_keys(current, found, key), table)
+    return wells.Star(**stored, fact=publish(star.fact, f"{tables}/fact_production"))
+
+
+def store_from_merged_star(raw: DataFrame, tables: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Store a star of the rows loaded before ``cutoff``, load the whole feed into it, twice to show
+    that a repeated load changes nothing, and join the stored tables into the metric store."""
+    load_star(raw.where(F.col("load_ts_utc") < cutoff_ts(cutoff)), tables)
+    for _ in range(2):
+        star = load_star(raw, tables)
+    return wells.metric_store(wells.denormalized(star), wells.fit_rules(star))

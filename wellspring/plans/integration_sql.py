@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from wellspring.plans.integration import STATE_NAMES
-from wellspring.plans.wells_sql import date_sql, number_sql, staged_cte, trim_sql
+from wellspring.plans.wells import CLEANSED_MART_COLUMNS, FILL_RULES, LOCATION_COLUMNS, MEASURES
+from wellspring.plans.wells_sql import CONTEXT_RULES_CTE, date_sql, nulled_sql, number_sql, staged_cte, trim_sql
 
 _STATES = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in STATE_NAMES.items())
 _US_DATE = (
@@ -63,3 +64,37 @@ SELECT coalesce(f.id, p.id) AS api10, f.direction, coalesce(f.wellname, p.wellna
        CASE WHEN f.id IS NOT NULL AND p.id IS NOT NULL THEN 'both' WHEN f.id IS NOT NULL THEN 'feed' ELSE 'partner' END
            AS source
 FROM feed f FULL OUTER JOIN part p ON f.id = p.id"""
+
+_PLACE = "lower({})".format(trim_sql("wellname")), "lower({})".format(trim_sql("county")), date_sql("spuddate")
+
+RECOVERED_IDS_SQL = f"""
+WITH lines AS (
+    SELECT DISTINCT file_id, line_no, api10, {canonical_sql('api10')} AS id,
+           nullif({_PLACE[0]}, '') AS w, nullif({_PLACE[1]}, '') AS c, {_PLACE[2]} AS d
+    FROM well_feed
+)
+SELECT u.file_id, u.line_no, any_value(u.api10) AS api10, count(DISTINCT k.id) AS candidates,
+       CASE WHEN count(DISTINCT k.id) = 1 THEN min(k.id) END AS recovered_api10
+FROM lines u LEFT JOIN lines k ON k.id IS NOT NULL AND u.w = k.w AND u.c = k.c AND u.d = k.d
+WHERE u.id IS NULL GROUP BY u.file_id, u.line_no"""
+
+
+def _filled(c: str, rule: str) -> str:
+    value = f"coalesce({'operator' if c == 'operator_name' else c}, {rule})"
+    if c in ("operator_name", *LOCATION_COLUMNS):
+        value = f"upper({trim_sql(value)})"
+    return f"CAST({value} AS DOUBLE) AS {c}_cleansed" if c in MEASURES else f"{value} AS {c}_cleansed"
+
+
+TWO_SOURCE_MART_SQL = f"""
+WITH {CONTEXT_RULES_CTE},
+conformed AS (
+    WITH well_feed AS (SELECT * REPLACE ({nulled_sql('basin')} AS basin, {nulled_sql('subbasin')} AS subbasin) FROM main.well_feed),
+    partner_feed AS (SELECT * REPLACE ({nulled_sql('play')} AS play, {nulled_sql('sub_play')} AS sub_play) FROM main.partner_feed)
+    SELECT * FROM ({CONFORMED_WELLS_SQL})
+),
+filled AS (
+    SELECT api10, source, wellname, {', '.join(_filled(c, r) for c, r in FILL_RULES.items())}
+    FROM conformed CROSS JOIN context_rules
+)
+SELECT api10, source, {', '.join(c for c in CLEANSED_MART_COLUMNS if c not in ('api10', 'production_load_ts'))} FROM filled"""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions import safe_date, safe_double, surrogate_key
-from wellspring.operators.cleansing import bad_values, null_matching
+from wellspring.operators.cleansing import active_rules, bad_values, null_listed, null_matching
 from wellspring.operators.imputation import (
     combine_rules,
     impute,
@@ -195,6 +195,27 @@ def dim_locations(staged: DataFrame) -> DataFrame:
     return build_dimension(staged, "location_keyhash", LOCATION_COLUMNS, attributes, FEED_RECORD_SOURCE)
 
 
+def listed_bad_values(staged: DataFrame, rules: DataFrame) -> DataFrame:
+    """The list of bad basins and subbasins: ``column_name`` and ``bad_value``, each pair once.
+
+    It starts with the values that contain a digit and the exact values of active rules; more can be
+    added to the stored list by hand.
+    """
+    places = ["basin", "subbasin"]
+    found = [bad_values(staged, c, DIGIT_RULE, "bad_value").select(F.lit(c).alias("column_name"), "bad_value") for c in places]
+    exact = active_rules(rules, places).where(F.col("kind") == "value")
+    named = exact.select(F.col("column").alias("column_name"), F.col("rule_text").alias("bad_value"))
+    return found[0].unionByName(found[1]).unionByName(named).distinct()
+
+
+def dim_locations_from_list(staged: DataFrame, listed: DataFrame) -> DataFrame:
+    """The location dimension with the basins and subbasins of a bad-value list nulled."""
+    out = build_dimension(staged, "location_keyhash", LOCATION_COLUMNS, record_source=FEED_RECORD_SOURCE)
+    for column in ("basin", "subbasin"):
+        out = null_listed(out, column, listed.where(F.col("column_name") == column).select("bad_value"))
+    return out
+
+
 def fact_production(staged: DataFrame) -> DataFrame:
     return build_fact(
         staged,

@@ -302,3 +302,16 @@ SELECT '{SRC.replace(', ', ',')}' AS line
 UNION ALL
 SELECT unnest(string_split(concat_ws(',', {', '.join(csv_field_sql(c) for c in SOURCE_COLUMNS)}), chr(10))) AS line
 FROM well_feed WHERE api10 IS NULL"""
+
+# Basins and subbasins nulled by a list of values: those with a digit, and exact values of active rules.
+LISTED_LOCATIONS_SQL = f"""WITH {staged_cte()},
+listed AS (
+    SELECT 'basin' AS c, basin AS v FROM staged WHERE {digit_sql('basin')}
+    UNION SELECT 'subbasin', subbasin FROM staged WHERE {digit_sql('subbasin')}
+    UNION SELECT lower(trim(column_name)), rule_text FROM hard_rules WHERE active AND kind = 'value'
+)
+SELECT {hash_sql('basin', 'subbasin', 'state', 'county')} AS location_keyhash,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM listed WHERE c = 'basin' AND v = t.basin) THEN basin END AS basin,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM listed WHERE c = 'subbasin' AND v = t.subbasin) THEN subbasin END AS subbasin,
+       state, county, '{FEED_RECORD_SOURCE}' AS record_source, load_ts_utc
+FROM (SELECT basin, subbasin, state, county, min(load_ts_utc) AS load_ts_utc FROM staged GROUP BY ALL) t"""
