@@ -97,3 +97,20 @@ def test_entity_resolution_matches_union_find(spark, folder, feed_pdf):
     expected = {x: (min(g), len(g)) for g in members.values() for x in g}
     got = {r["operator"]: (r["entity"], r["component_size"]) for r in jobs.operator_entity_resolution(spark, data_dir(folder)).collect()}
     assert got == expected
+
+
+def test_entity_production_keeps_wells_and_separates_bad_names(spark, folder):
+    where = data_dir(folder)
+    got = jobs.entity_production_by_operator(spark, where).toPandas()
+    plain = jobs.production_by_operator(spark, where).toPandas()
+    assert got.entity.is_unique
+    assert got.wells.sum() == plain.wells.sum()
+    assert got.operator_names.sum() == plain.operator_name.notna().sum()
+    for c in ("sum_cum12moil", "sum_cum12mgas", "sum_cum12mwater"):
+        assert math.isclose(got[c].sum(), plain[c].sum(), rel_tol=1e-9)
+    rules = pd.read_parquet(f"{where}/hard_rules.parquet")
+    named = rules.column_name.str.strip().str.lower() == "operator"
+    bad = set(rules[named & rules.active.eq(True) & rules.kind.eq("value")].rule_text) & set(plain.operator_name)
+    for text in bad:
+        alone = got[got.entity == text].iloc[0]
+        assert (alone.operator_names, alone.wells) == (1, plain[plain.operator_name == text].wells.iloc[0])

@@ -276,3 +276,33 @@ def test_most_common_values_in_one_plan(spark):
     assert (row["p_mode"], row["q_mode"]) == ("a", "x")
     empty = most_common_values([(a.limit(0), {"p_mode": "p"})]).collect()
     assert len(empty) == 1 and empty[0]["p_mode"] is None
+
+
+def test_exact_median_of_large_and_small_groups(spark):
+    import statistics
+
+    from wellspring.operators.reports import exact_median
+
+    # Skewed values with many ties, a group of one, a group of two and a NULL group.
+    rows = [("big", float(i * i % 5003)) for i in range(30_001)] + [("one", -3.5), ("two", 1.0), ("two", 4.0)]
+    rows += [(None, 7.0)] * 4 + [(None, 8.0)] * 4
+    got = exact_median(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", "mid", "n").collect()
+    for r in got:
+        values = [v for k, v in rows if k == r["k"]]
+        assert (r["n"], r["mid"]) == (len(values), statistics.median(values)), r
+    assert len(got) == 4
+
+
+def test_run_stamp_is_utc_in_any_session(spark):
+    from pyspark.sql import functions as F
+
+    from wellspring.operators.staging import with_audit
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        for text in ("2025-01-01 02:30:00", "2025-01-01T03:30:00+01:00"):
+            stamped = with_audit(spark.range(1), load_ts=text).select(F.unix_seconds("load_ts_utc"))
+            assert stamped.first()[0] == 1735698600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -76,3 +76,14 @@ def test_store_needs_no_join(spark, raw, tmp_path):
     wells.stage(raw).write.parquet(path)
     text = plan_text(wells.store_base(spark.read.parquet(path)))
     assert "Join" not in text and "Exchange" not in text
+
+
+def test_late_files_are_not_paired(spark):
+    text = plan_text(jobs.late_file_report(spark, data_dir("sf0.01")))
+    assert "NestedLoop" not in text and "Cartesian" not in text
+
+
+def test_integrity_joins_one_row_per_fact_key(raw):
+    star = wells.build_star(wells.stage(raw))
+    text = plan_text(quality.star_integrity(star))
+    assert "NestedLoop" not in text

@@ -169,40 +169,33 @@ def file_manifest_check(files: DataFrame, raw: DataFrame) -> DataFrame:
 def late_files(files: DataFrame) -> DataFrame:
     """Files that arrived after a file of a newer batch had already arrived.
 
-    A file G counts against F when ``batch(G) > batch(F)`` and ``arrived(G) < arrived(F)``.
-    For a file extracted before it arrived, that puts G's batch time inside F's lag window
-    ``(batch(F), arrived(F))``, so F is matched only against files batched on the days of
-    its own lag window (an equi-join on the day, then the exact test) instead of against
-    every file. Files whose recorded arrival precedes their batch are matched against every
-    file, which is exact whatever the timestamps say; they are expected to be rare.
+    ``newer_arrived_before`` counts the files with a greater batch time and a smaller arrival time,
+    without pairing files: arrival times are the leaves of a binary tree. Where the paths of two
+    files part, the earlier one went left, so a file sums, over the nodes where it went right, the
+    newer batches that went left. These are counted per node by batch day, and within a day by a
+    running count, so no task holds more of a node than one day's files.
     """
-    f = files.select(
-        F.col("file_id").alias("f_id"), F.col("batch_ts").alias("f_batch"), F.col("arrived_ts").alias("f_arrived")
-    )
-    g = files.select(
-        F.col("file_id").alias("g_id"), F.col("batch_ts").alias("g_batch"), F.col("arrived_ts").alias("g_arrived")
-    )
-    ordinary = g.where(F.col("g_batch") <= F.col("g_arrived"))
-    odd = g.where(F.col("g_batch") > F.col("g_arrived"))
-    first_day = utc_date("f_batch")
-    last_day = utc_date("f_arrived")
-    f_days = f.where(F.col("f_arrived") > F.col("f_batch")).withColumn(
-        "day", F.explode(F.sequence(first_day, last_day))
-    )
-    g_days = ordinary.withColumn("day", utc_date("g_batch"))
-    pairs_ordinary = f_days.join(g_days, "day").drop("day")
-    pairs_odd = f.join(odd, (F.col("g_batch") > F.col("f_batch")) & (F.col("g_arrived") < F.col("f_arrived")))
-    pairs = pairs_ordinary.unionByName(pairs_odd).where(
-        (F.col("g_batch") > F.col("f_batch")) & (F.col("g_arrived") < F.col("f_arrived"))
-    )
-    counts = pairs.groupBy("f_id", "f_batch", "f_arrived").agg(F.count(F.lit(1)).cast("long").alias("newer_arrived_before"))
-    lag = F.floor((F.unix_micros("f_arrived") - F.unix_micros("f_batch")) / F.lit(1_000_000)).cast("long")
-    return counts.select(
-        F.col("f_id").alias("file_id"),
-        F.col("f_batch").alias("batch_ts"),
-        F.col("f_arrived").alias("arrived_ts"),
-        "newer_arrived_before",
-        lag.alias("lag_seconds"),
+    known = files.where(F.col("batch_ts").isNotNull() & F.col("arrived_ts").isNotNull())
+    arrived = F.unix_micros("arrived_ts")
+    first, last = known.agg(F.min(arrived), F.max(arrived)).first()
+    levels = max(1, ((last or 0) - (first or 0)).bit_length())
+    placed = known.select(
+        "file_id", "batch_ts", "arrived_ts",
+        F.unix_micros("batch_ts").alias("batch"),
+        utc_date("batch_ts").alias("day"),
+        (arrived - F.lit(first or 0)).alias("at"),
+        F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"),
+    ).withColumns({"node": F.expr("shiftright(at, level + 1)"), "left": F.expr("(shiftright(at, level) & 1) = 0")})
+    went_left = F.count(F.when(F.col("left"), True))
+    days = placed.groupBy("level", "node", "day").agg(went_left.alias("n"))
+    newer_days = Window.partitionBy("level", "node").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("level", "node", "day", F.coalesce(F.sum("n").over(newer_days), F.lit(0)).alias("on_newer_days"))
+    newer = Window.partitionBy("level", "node", "day").orderBy(F.col("batch").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    met = placed.withColumn("same_day", went_left.over(newer)).where(~F.col("left")).join(days, ["level", "node", "day"])
+    counts = met.groupBy("file_id", "batch_ts", "arrived_ts").agg(F.sum(F.col("same_day") + F.col("on_newer_days")).alias("n"))
+    lag = F.floor((F.unix_micros("arrived_ts") - F.unix_micros("batch_ts")) / F.lit(1_000_000)).cast("long")
+    return counts.where(F.col("n") > 0).select(
+        "file_id", "batch_ts", "arrived_ts", F.col("n").alias("newer_arrived_before"), lag.alias("lag_seconds")
     )
 
 
