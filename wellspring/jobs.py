@@ -42,7 +42,7 @@ def _store(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
 
 
 def _stored_store(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    return write_table(_store(spark, data_dir, root), root, build.LAYER_MODELED, "production_12mo_cums_metricstore")
+    return write_table(_store(spark, data_dir, root), root, build.LAYER_MODELED, "metric_store")
 
 
 def _cleansed(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
@@ -121,7 +121,7 @@ def fact_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production fact: one row per staged well, three dimension keys, typed volumes."""
     root = run_root(spark, "fact_production")
     return write_table(
-        wells.fact_production(_staged(spark, data_dir)), root, build.LAYER_STAR, "fct_production_12mo_cums"
+        wells.fact_production(_staged(spark, data_dir)), root, build.LAYER_STAR, "fact_production"
     )
 
 
@@ -144,20 +144,20 @@ def mart_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric store's original values (typed and digit-nulled, not filled)."""
     root = run_root(spark, "mart_raw")
     store = _store(spark, data_dir, root)
-    return write_table(wells.mart(store, "raw"), root, build.LAYER_MARTS, "production_12mo_cums_raw")
+    return write_table(wells.mart(store, "raw"), root, build.LAYER_MARTS, "mart_raw")
 
 
 def mart_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric store's filled values, for analysts and the reports."""
     root = run_root(spark, "mart_cleansed")
-    return write_table(_cleansed(spark, data_dir, root), root, build.LAYER_MARTS, "production_12mo_cums_cleansed")
+    return write_table(_cleansed(spark, data_dir, root), root, build.LAYER_MARTS, "mart_cleansed")
 
 
 def mart_all_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full metric store as the all mart, exported as one CSV file sorted by well id."""
     root = run_root(spark, "mart_all_export")
     store = _store(spark, data_dir, root)
-    mart_all = write_table(wells.mart(store, "all"), root, build.LAYER_MARTS, "production_12mo_cums_all")
+    mart_all = write_table(wells.mart(store, "all"), root, build.LAYER_MARTS, "mart_all")
     export_csv(mart_all, f"{root}/exports/metric_store", order_by=["api10"])
     return mart_all
 
@@ -175,8 +175,8 @@ def top_wells_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five wells with the most cleansed oil, exported as CSV."""
     root = run_root(spark, "top_wells_report")
     cleansed = _cleansed(spark, data_dir, root)
-    report = write_table(wells.top_wells(cleansed), root, build.LAYER_REPORTS, "top_5_wells")
-    export_csv(report, f"{root}/exports/top_5_wells", order_by=wells.top_wells_order())
+    report = write_table(wells.top_wells(cleansed), root, build.LAYER_REPORTS, "top_wells")
+    export_csv(report, f"{root}/exports/top_wells", order_by=wells.top_wells_order())
     return report.orderBy(*wells.top_wells_order())
 
 
@@ -267,7 +267,7 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = _stored_staged(spark, data_dir, root)
     rules = write_table(wells.fit_rules(wells.build_star(staged)), root, build.LAYER_POST, "fill_rules")
     store = write_table(
-        wells.metric_store(wells.store_base(staged), rules), root, build.LAYER_MODELED, "production_12mo_cums_metricstore"
+        wells.metric_store(wells.store_base(staged), rules), root, build.LAYER_MODELED, "metric_store"
     )
     return quality.imputation_audit(store, rules)
 

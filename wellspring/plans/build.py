@@ -42,12 +42,12 @@ def write_star(staged: DataFrame, root: str) -> wells.Star:
             "dim_wells": (star.wells, LAYER_STAR),
             "dim_operators": (star.operators, LAYER_STAR),
             "dim_locations": (star.locations, LAYER_STAR),
-            "fct_production_12mo_cums": (star.fact, LAYER_STAR),
+            "fact_production": (star.fact, LAYER_STAR),
         },
         root,
     )
     return wells.Star(
-        stored["dim_wells"], stored["dim_operators"], stored["dim_locations"], stored["fct_production_12mo_cums"]
+        stored["dim_wells"], stored["dim_operators"], stored["dim_locations"], stored["fact_production"]
     )
 
 
@@ -102,16 +102,16 @@ def run(feed: DataFrame, root: str, exports: str | None = None) -> BuildResult:
     tables.update({f"rules_{k}": v for k, v in rule_tables.items()})
 
     store = write_table(
-        wells.metric_store(wells.store_base(staged), rules), root, LAYER_MODELED, "production_12mo_cums_metricstore"
+        wells.metric_store(wells.store_base(staged), rules), root, LAYER_MODELED, "metric_store"
     )
     tables["metric_store"] = store
     marts = write_tables(
-        {f"production_12mo_cums_{kind}": (wells.mart(store, kind), LAYER_MARTS) for kind in ("all", "raw", "cleansed")},
+        {f"mart_{kind}": (wells.mart(store, kind), LAYER_MARTS) for kind in ("all", "raw", "cleansed")},
         root,
     )
-    mart_all = tables["mart_all"] = marts["production_12mo_cums_all"]
-    tables["mart_raw"] = marts["production_12mo_cums_raw"]
-    cleansed = tables["mart_cleansed"] = marts["production_12mo_cums_cleansed"]
+    mart_all = tables["mart_all"] = marts["mart_all"]
+    tables["mart_raw"] = marts["mart_raw"]
+    cleansed = tables["mart_cleansed"] = marts["mart_cleansed"]
 
     def report(name: str, rows: DataFrame, order: list) -> tuple[DataFrame, str]:
         stored = write_table(rows, root, LAYER_REPORTS, name)
@@ -120,7 +120,7 @@ def run(feed: DataFrame, root: str, exports: str | None = None) -> BuildResult:
     with ThreadPoolExecutor(max_workers=3) as pool:
         all_export = pool.submit(export_csv, mart_all, f"{exports}/metric_store", ["api10"])
         basin = pool.submit(report, "sum_by_basin", wells.sum_by_basin(cleansed), wells.sum_by_basin_order())
-        top = pool.submit(report, "top_5_wells", wells.top_wells(cleansed), wells.top_wells_order())
+        top = pool.submit(report, "top_wells", wells.top_wells(cleansed), wells.top_wells_order())
         files["mart_all"] = all_export.result()
         tables["sum_by_basin"], files["sum_by_basin"] = basin.result()
         tables["top_wells"], files["top_wells"] = top.result()

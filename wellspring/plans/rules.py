@@ -9,18 +9,15 @@ from wellspring.functions import safe_date, safe_double
 from wellspring.operators.cleansing import active_rules, apply_rules
 from wellspring.plans import wells
 
-# Rule tables are configuration: a handful of rows. Refuse a table too large to turn into
-# column expressions instead of silently building a huge projection.
-MAX_RULES = 10_000
-
 FILL_TYPES = {c: ("date" if c == "spuddate" else "double" if c in wells.MEASURES else "string") for c in wells.FILL_RULES}
 
 
 def load_rules(rules: DataFrame, columns: list[str]) -> list[tuple[str, str, str]]:
-    """The active rules naming one of ``columns`` as ``(column, kind, text)``, in rule-id order."""
-    table = active_rules(rules, columns).orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(table) > MAX_RULES:
-        raise ValueError(f"rule table holds more than {MAX_RULES} active rules")
+    """The active rules naming one of ``columns`` as ``(column, kind, text)``, in rule-id order.
+
+    Rules are written by hand, so their table doesn't grow with the data.
+    """
+    table = active_rules(rules, columns).orderBy("rule_id").collect()
     return [(r["column"], r["kind"], r["rule_text"]) for r in table]
 
 
