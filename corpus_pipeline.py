@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.llm import queries
-from wellspring.llm.batches import stored
+from wellspring.llm.batches import stored, unused_name
 from wellspring.llm.decontamination import contaminated, find_benchmark_text
 from wellspring.llm.line_dedup import remove_repeated_passages
 from wellspring.llm.near_duplicates import near_duplicate_groups
@@ -23,8 +23,9 @@ from wellspring.sources.tables import read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = queries.scored_quality(docs, read_table(spark, sf_dir, "labels"), docs.columns)
-    return scored.where(F.col("score") >= queries.GOOD_QUALITY).select(*docs.columns)
+    score = unused_name(docs, "score")
+    scored = queries.scored_quality(docs, read_table(spark, sf_dir, "labels"), docs.columns, score)
+    return scored.where(F.col(score) >= queries.GOOD_QUALITY).select(*docs.columns)
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,17 +35,20 @@ def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates; rows without an id stay."""
-    groups = near_duplicate_groups(docs)
-    later = groups.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group of near duplicates.
+
+    Rows without an id stay. Rows that share an id go only if all of them are later copies, so a
+    text that nothing else has isn't lost with them.
+    """
+    of_id = near_duplicate_groups(docs).groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("class_id")).alias("first"))
+    return docs.join(of_id.where("NOT first").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
-    found = find_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"))
-    words, hit = F.col("benchmark_text.n_words"), F.col("benchmark_text.n_hit")
-    return found.where(~contaminated(hit, words)).select(*docs.columns)
+    into = unused_name(docs, "benchmark_text")
+    found = find_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"), into=into)
+    return found.where(~contaminated(F.col(into)["n_hit"], F.col(into)["n_words"])).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

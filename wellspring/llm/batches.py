@@ -136,6 +136,14 @@ def with_result(
     return docs.mapInArrow(run, schema)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back: later steps start from there."""
     spark: SparkSession = df.sparkSession

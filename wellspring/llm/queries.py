@@ -22,7 +22,7 @@ from wellspring.llm import (
     quality,
     url_filter,
 )
-from wellspring.llm.batches import stored
+from wellspring.llm.batches import stored, unused_name
 from wellspring.sources.tables import read_table
 
 #: A document is rejected below this probability of good quality.
@@ -96,13 +96,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
-def scored_quality(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
+def scored_quality(docs: DataFrame, labels: DataFrame, keep: list[str], score: str = "score") -> DataFrame:
     """``keep`` and the quality score of every document, learned from four fifths of the labelled ones."""
     known = labels.select(F.col("doc_id").alias("labelled"), "quality").where("quality IS NOT NULL")
     known = known.where(_remainder("labelled", 5) != 0)
-    statistics = stored(quality.text_statistics(docs, keep=keep), "text_statistics")
-    model = quality.fit_quality(statistics.join(known, F.col("doc_id") == F.col("labelled")), "quality")
-    return quality.score_quality(statistics, model)
+    values = unused_name(docs, "statistics")
+    statistics = stored(quality.text_statistics(docs, values, keep), "text_statistics")
+    examples = statistics.select("doc_id", values).join(known, F.col("doc_id") == F.col("labelled"))
+    return quality.score_quality(statistics, quality.fit_quality(examples, "quality", values), values, score)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
