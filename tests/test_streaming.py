@@ -11,6 +11,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from wellspring.plans import wells
 from wellspring.streaming import feed as streaming
@@ -126,5 +127,36 @@ def test_daily_volume_includes_late_rows(spark, landing, tmp_path):
     }
 
 
+@pytest.mark.parametrize("files_per_trigger", [1, 10])
+def test_late_file_alerts_do_not_depend_on_batches(spark, tmp_path, files_per_trigger):
+    """Made-up deliveries; files 3 and 4 arrive at one time in two landed files, 5 and 7 come late."""
+    hour = dt.timedelta(hours=1)
+    deliveries = [
+        [(1, D1, D1 + hour), (2, D1 + 2 * hour, D1 + 3 * hour), (8, None, D1 + 3 * hour)],
+        [(3, D2, D2)],
+        [(4, D1 + 2 * hour, D2), (9, D1, None)],
+        [(5, D1, D2 + dt.timedelta(microseconds=1))],
+        [(6, D2 + hour, D2 + 2 * hour), (7, D2, D2 + 3 * hour)],
+    ]
+    root, folder = str(tmp_path / "out"), tmp_path / "manifest"
+
+    def run():
+        stream = streaming.feed_stream(spark, f"{folder}/*", files_per_trigger, streaming.MANIFEST_SCHEMA)
+        streaming.run_late_file_alerts(stream, root, str(tmp_path / "ckpt"))
+
+    for n, rows in enumerate(deliveries):
+        entries = spark.createDataFrame([(i, f"f{i}", "vendor", b, a) for i, b, a in rows], streaming.MANIFEST_SCHEMA)
+        entries.coalesce(1).write.parquet(f"{folder}/{n}")
+        for name in os.listdir(folder / str(n)):
+            os.utime(folder / str(n) / name, (time.time() - 1000 + n * 10,) * 2)
+        if n == 2:
+            run()
+    run()
+    run()
+    alerts = streaming.late_file_alerts_result(spark, root).select("file_id", F.unix_micros("newest_batch_ts")).collect()
+    micros = lambda t: int(t.timestamp()) * 1_000_000
+    assert sorted(map(tuple, alerts)) == [(5, micros(D2)), (7, micros(D2 + hour))]
+
+
 def test_stream_schema_matches_the_feed():
     assert [f.name for f in streaming.FEED_SCHEMA.fields] == wells.RAW_COLUMNS

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over a landing folder of delivered feed files.
+"""Structured Streaming jobs over landing folders of delivered feed files and of their manifest.
 
 Files are picked up in the order they land (file modification time), a bounded number per
 micro-batch, and the query runs until everything that has landed is processed
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,29 +32,48 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("record_source", T.StringType()),
+        T.StructField("batch_ts", T.TimestampType()),
+        T.StructField("arrived_ts", T.TimestampType()),
+    ]
+)
 
-def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 8, schema: T.StructType | None = None) -> DataFrame:
+
+def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 8, schema: T.StructType = FEED_SCHEMA) -> DataFrame:
     """A stream of the delivered lines of the Parquet files landing in ``landing``.
 
-    Oldest files first, at most ``files_per_trigger`` per micro-batch. Only the feed's
-    columns are read, so extra columns of the landing layout (such as a partition folder)
-    are ignored.
+    Oldest files first, at most ``files_per_trigger`` per micro-batch. Only the columns of
+    ``schema`` are read, so extra columns of the landing layout (such as a partition folder)
+    are ignored. ``MANIFEST_SCHEMA`` reads a stream of manifest entries instead.
     """
     stream = (
-        spark.readStream.schema(schema or FEED_SCHEMA)
+        spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("maxFileAge", "36500d")
         .option("latestFirst", "false")
         .parquet(landing)
     )
-    return stream.select(*wells.RAW_COLUMNS)
+    return stream.select(*schema.names)
 
 
 def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], name: str) -> None:
+    """Process all that has landed; each micro-batch is read once, however many tables it feeds."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     query = (
         stream.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
+        .foreachBatch(handle)
         .trigger(availableNow=True)
         .start()
     )
@@ -315,3 +334,54 @@ def daily_volume_result(spark: SparkSession, root: str) -> DataFrame:
     return current.join(files, same, "left").select(
         "batch_day", "record_source", F.col("files").cast("long"), *[F.col(c).cast("long") for c in VOLUME_SUMS]
     )
+
+
+def _newest_before(arrivals: DataFrame) -> DataFrame:
+    """For each ``arrived_ts`` the greatest ``batch_ts`` of strictly earlier arrivals.
+
+    The running maximum is taken within each minute and over the minutes' own maxima, so only one
+    row per minute of arrivals meets in one task.
+    """
+    rows = arrivals.withColumn("minute", F.date_trunc("minute", "arrived_ts"))
+    minutes = rows.groupBy("minute").agg(F.max("batch_ts").alias("newest"))
+    over_minutes = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.select("minute", F.max("newest").over(over_minutes).alias("earlier_minutes"))
+    in_minute = Window.partitionBy("minute").orderBy("arrived_ts").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.withColumn("same_minute", F.max("batch_ts").over(in_minute))
+        .join(minutes, "minute")
+        .select("arrived_ts", F.greatest("same_minute", "earlier_minutes").alias("newest_batch_ts"))
+    )
+
+
+def run_late_file_alerts(stream: DataFrame, root: str, checkpoint: str) -> None:
+    """Per micro-batch of manifest entries, append an alert for each file that a newer batch overtook.
+
+    A file is late if a file of a newer batch arrived strictly before it. Entries must stream in the
+    order of ``arrived_ts``; files with equal times may come in different micro-batches. Kept between
+    batches are two rows: the newest batch at the last arrival time and the newest before it. Entries
+    without an arrival or batch time are never late and make no other file late.
+    """
+    alerts, newest = f"{root}/late_file_alerts", f"{root}/newest_arrivals"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.where("arrived_ts IS NOT NULL AND batch_ts IS NOT NULL")
+        seen = timed.select("arrived_ts", "batch_ts")
+        earlier = read_before(batch.sparkSession, newest, batch_id)
+        seen = seen if earlier is None else seen.unionByName(earlier)
+        arrivals = seen.groupBy("arrived_ts").agg(F.max("batch_ts").alias("batch_ts"))
+        late = timed.join(_newest_before(arrivals), "arrived_ts").where(F.col("newest_batch_ts") > F.col("batch_ts"))
+        write_log_batch(late.select(*MANIFEST_SCHEMA.names, "newest_batch_ts"), alerts, batch_id)
+        last = arrivals.agg(F.max(F.unix_micros("arrived_ts"))).first()[0]
+        kept = arrivals.groupBy(F.unix_micros("arrived_ts") == F.lit(last)).agg(F.max(F.struct("batch_ts", "arrived_ts")).alias("kept"))
+        publish_version(kept.select("kept.arrived_ts", "kept.batch_ts"), newest, batch_id)
+
+    _run(stream, checkpoint, handle, "late_file_alerts")
+
+
+def late_file_alerts_result(spark: SparkSession, root: str) -> DataFrame:
+    """All alerts raised so far, one per late file."""
+    alerts = read_log(spark, f"{root}/late_file_alerts")
+    if alerts is None:
+        raise RuntimeError("no micro-batch has been processed yet")
+    return alerts.select(*MANIFEST_SCHEMA.names, "newest_batch_ts")
