@@ -1,124 +1,107 @@
-"""Removal of passages that repeat across documents, found as content-defined chunks of lines.
-
-A text's words are set in short lines: a line ends with a sentence or at a word chosen by its
-hash. A rolling hash over each two neighbouring line hashes marks a chunk boundary wherever it is
-smaller than its neighbours, so a passage is cut alike in every document, whatever stands before
-it. Chunks that several documents share are compared byte by byte, and so are the lines around
-them, up to the passage's ends.
+"""Removal of passages that repeat across documents, exact to the word.
+
+A passage repeats if an earlier document has the same stretch of at least ``min_words`` words, so
+every window of that many words within it repeats as well. Each window is named after the smallest
+hash of its half windows, its anchor, which is the same wherever the window stands. Neighbouring
+windows with one anchor form a cell. Where all documents with an anchor have the same cell, the
+cell is compared as a whole; where their cells differ, a passage may begin or end inside, and each
+window is compared by itself. So a passage is found in full whatever else its holders share.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellspring.llm.batches import EXACT, bitmap, in_bitmap, mix, owners, slices, stored, tokens, word_hashes
 
-_BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-class _Chunks:
-    """Lines and chunks of a slice of texts, as positions in its words."""
+class _Stretches:
+    """Two independent hashes of any stretch of words in a slice of texts, the same wherever it stands."""
 
     def __init__(self, texts: pa.Array):
         codes, self.starts, words = tokens(texts, EXACT)
-        ends = pc.match_substring_regex(words, r"[.!?:;]['\")\]]*$").to_numpy(zero_copy_only=False).astype(bool)
-        hashes = word_hashes(words)
-        breaks = (ends | (mix(hashes) % np.uint64(4) == 0))[codes] if len(codes) else np.zeros(0, bool)
-        hashes = hashes[codes] if len(codes) else np.zeros(0, np.uint64)
-        last = self.starts[1:][np.diff(self.starts) > 0] - 1
-        breaks[last] = True
-        self.line_end = np.flatnonzero(breaks) + 1
-        self.line_start = np.concatenate(([0], self.line_end[:-1])) if len(self.line_end) else self.line_end
-        powers = np.cumprod(np.full(len(codes), _BASE, np.uint64))
-        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers, dtype=np.uint64)))
-        self.undo = np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(len(codes), _INVERSE, np.uint64))))
-        line = self.hash(self.line_start, self.line_end)
-        self.doc = owners(self.starts)[self.line_start] if len(self.line_start) else self.line_start
-        top = np.iinfo(np.uint64).max
-        roll = np.full(len(line) + 2, top, np.uint64)
-        same = self.doc[1:] == self.doc[:-1]
-        roll[2:-1][same] = mix(line[1:] * np.uint64(3) + line[:-1])[same]
-        inner = roll[1:-1]
-        cut = (inner < roll[:-2]) & (inner < roll[2:])
-        cut[np.flatnonzero(~np.concatenate((same, [False])))[: len(cut)]] = True
-        self.chunk_end = np.flatnonzero(cut) + 1  # in lines
-        self.chunk_start = np.concatenate(([0], self.chunk_end[:-1])) if len(self.chunk_end) else self.chunk_end
-        self.chunk_hash = self.hash(self.line_start[self.chunk_start], self.line_end[self.chunk_end - 1])
-
-    def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hash of the words from ``start`` to ``end``, the same wherever they stand."""
-        return mix((self.sums[end] - self.sums[start]) * self.undo[start] ^ (end - start).astype(np.uint64))
-
-
-def _chunk_hashes(docs: DataFrame) -> DataFrame:
-    """Each document's chunk hashes (id, hash), a hash once per document and slice."""
+        hashes, self.sums, self.undo = word_hashes(words), [], []
+        for base in _BASES:
+            hashes = mix(hashes + np.uint64(base))
+            powers = np.cumprod(np.full(len(codes), base, np.uint64))
+            inverse = np.full(len(codes), pow(base, -1, 1 << 64), np.uint64)
+            self.sums.append(np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes[codes] * powers, dtype=np.uint64))))
+            self.undo.append(np.concatenate((np.ones(1, np.uint64), np.cumprod(inverse))))
+
+    def hash(self, start: np.ndarray, end: np.ndarray, which: int = 0) -> np.ndarray:
+        sums, undo = self.sums[which], self.undo[which]
+        return mix((sums[end] - sums[start]) * undo[start] ^ (end - start).astype(np.uint64))
+
+    def cells(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(text, anchor, first word, first word of the last window) of all cells of windows of ``size`` words."""
+        half = (size + 1) // 2
+        doc = owners(self.starts)
+        at = np.arange(max(0, len(doc) - size + 1))
+        grams = np.arange(len(at) + size - half if len(at) else 0)
+        least, width = self.hash(grams, grams + half), 1
+        while width < size - half + 1:
+            step = min(width, size - half + 1 - width)
+            least, width = np.minimum(least[:-step], least[step:]), width + step
+        at = at[doc[at] == doc[at + size - 1]]
+        doc, least = doc[at], least[at]
+        new = np.ones(len(at) + 1, bool)
+        new[1:-1] = (doc[1:] != doc[:-1]) | (least[1:] != least[:-1])
+        edges = np.flatnonzero(new) if len(at) else np.zeros(1, np.int64)
+        return doc[edges[:-1]], least[edges[:-1]], at[edges[:-1]], at[edges[1:] - 1]
+
+
+def _over_texts(docs: DataFrame, work: Callable[[_Stretches, np.ndarray], list[np.ndarray]], names: list[str]) -> DataFrame:
+    """Rows of long columns made from each slice of texts and its document ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            c = _Chunks(part.column(1))
-            doc = part.column(0).to_numpy(zero_copy_only=False)[c.doc[c.chunk_start]] if len(c.chunk_start) else c.doc
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc, pa.int64()), pa.array(c.chunk_hash.view(np.int64))], names=["doc", "hash"]
-            )
+            made = work(_Stretches(part.column(1)), part.column(0).to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays([pa.array(m.view(np.int64)) for m in made], names=names)
 
-    return docs.mapInArrow(run, "doc long, hash long")
+    return docs.mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
 
-def _candidates(docs: DataFrame, repeated: np.ndarray, min_words: int) -> DataFrame:
-    """The pieces of passages that may repeat elsewhere.
+def _repeated_anchors(docs: DataFrame, size: int) -> DataFrame:
+    """Anchors that several documents have, and whether their cells differ (``mixed``)."""
 
-    Neighbouring chunks that may repeat form a run. Returned are its chunks and, around both of
-    its ends, where other text decides how a passage is cut, each two neighbouring lines; all as
-    ranges of words with their exact bytes. A run that cannot reach ``min_words`` even with the
-    chunks beside it is left out.
-    """
-    filled = docs.sparkSession.sparkContext.broadcast(repeated)
-    names = ["doc", "start", "end", "body"]
+    def work(s: _Stretches, ids: np.ndarray) -> list[np.ndarray]:
+        doc, anchor, first, last = s.cells(size)
+        return [ids[doc], anchor, s.hash(first, last + size)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            c = _Chunks(part.column(1))
-            ids, rows = part.column(0).to_pylist(), []
-            maybe = in_bitmap(filled.value, c.chunk_hash)
-            doc = c.doc[c.chunk_start] if len(c.chunk_start) else c.doc
-            edge = np.concatenate(([True], ~(maybe[1:] & maybe[:-1] & (doc[1:] == doc[:-1])))) if len(maybe) else maybe
-            first = np.flatnonzero(edge)
-            last = np.concatenate((first[1:], [len(maybe)])) - 1 if len(first) else first
-            text, of = [], -1
-            for a, b in zip(first[maybe[first]].tolist(), last[maybe[first]].tolist()):
-                d = int(doc[a])
-                low = a - 1 if a and doc[a - 1] == d else a
-                high = b + 1 if b + 1 < len(doc) and doc[b + 1] == d else b
-                word = lambda line: int(c.line_start[line]) - int(c.starts[d])
-                stop = lambda line: int(c.line_end[line - 1]) - int(c.starts[d])
-                if stop(c.chunk_end[high]) - word(c.chunk_start[low]) < min_words:
-                    continue
-                if of != d:
-                    text, of = part.column(1)[d].as_py().encode().split(), d
-                pieces = [(word(c.chunk_start[k]), stop(c.chunk_end[k])) for k in range(a, b + 1)]
-                ends = {
-                    *range(c.chunk_start[low], c.chunk_end[min(a + 1, b)]),
-                    *range(c.chunk_start[max(b - 1, a)], c.chunk_end[high]),
-                }
-                pieces += [(word(k), stop(k + 2)) for k in ends if k + 1 < c.chunk_end[high]]
-                rows += [(ids[d], x, y, b" ".join(text[x:y])) for x, y in pieces]
-                if len(rows) > 20_000:
-                    yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema=shape)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema=shape)
-
-    shape = pa.schema([(n, pa.binary() if n == "body" else pa.int64()) for n in names])
-    return docs.mapInArrow(run, "doc long, start long, end long, body binary")
+    return (
+        _over_texts(docs, work, ["doc", "anchor", "cell"])
+        .groupBy("anchor")
+        .agg(*(f(c).alias(f"{n}_{c}") for c in ("doc", "cell") for n, f in (("low", F.min), ("high", F.max))))
+        .where("low_doc < high_doc")
+        .select("anchor", F.expr("low_cell < high_cell").alias("mixed"))
+    )
+
+
+def _candidates(docs: DataFrame, repeated: np.ndarray, mixed: np.ndarray, size: int) -> DataFrame:
+    """The cells and windows that may repeat elsewhere, as ranges of words with both hashes."""
+    filled = docs.sparkSession.sparkContext.broadcast((repeated, mixed))
+
+    def work(s: _Stretches, ids: np.ndarray) -> list[np.ndarray]:
+        repeated, mixed = filled.value
+        doc, anchor, first, last = s.cells(size)
+        maybe = in_bitmap(repeated, anchor)
+        doc, anchor, first, last = doc[maybe], anchor[maybe], first[maybe], last[maybe]
+        times = np.where(in_bitmap(mixed, anchor), last - first + 1, 1)
+        turn = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        doc, start = np.repeat(doc, times), np.repeat(first, times) + turn
+        end = np.where(np.repeat(times, times) > 1, start, np.repeat(last, times)) + size
+        return [s.hash(start, end), s.hash(start, end, 1), ids[doc], start - s.starts[doc], end - s.starts[doc]]
+
+    return _over_texts(docs, work, ["hash", "check", "doc", "start", "end"])
 
 
 def _join_ranges(ranges: list[tuple[int, int]]) -> list[list[int]]:
@@ -131,39 +114,37 @@ def _join_ranges(ranges: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def _cut(text: str, ranges: list[tuple[int, int]], min_words: int) -> str:
-    """``text`` without the word ranges that join up to at least ``min_words`` words."""
+def _cut(text: str, ranges: list[tuple[int, int]]) -> str:
+    """``text`` without the word ranges."""
     words = [m.span() for m in re.finditer(r"[^\t-\r ]+", text)]
     kept, at = [], 0
     for a, b in _join_ranges(ranges):
-        if b - a >= min_words:
-            kept.append(text[at : words[a][0]])
-            at = words[b][0] if b < len(words) else len(text)
-    return "".join([*kept, text[at:]]) if kept else text
+        kept.append(text[at : words[a][0]])
+        at = words[b][0] if b < len(words) else len(text)
+    return "".join([*kept, text[at:]])
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", min_words: int = 50) -> DataFrame:
     """Remove passages of at least ``min_words`` words that an earlier document also has.
 
     Earlier means a smaller id: the first document keeps its passage, and a document never loses
-    text for repeating itself. Passages are compared as words with exact bytes; white space
-    between words may differ. All columns and all other text are returned unchanged; a document
+    text for repeating itself. Passages are compared by 128 bits of hashes of their words as they
+    are, so case and marks count; white space between words may differ. All columns and all other text are returned unchanged; a document
     of which nothing is left is dropped.
 
     Texts that are NULL, empty or too short stay as they are, and so do rows with a NULL id. Rows
     that repeat an id count as one document.
     """
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("doc"), "text")
-    repeated = (
-        _chunk_hashes(texts).groupBy("hash").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    )
-    pieces = stored(_candidates(texts, bitmap(repeated, "hash"), min_words), "passage_pieces")
+    anchors = stored(_repeated_anchors(texts, min_words), "passage_anchors")
+    repeated, mixed = bitmap(anchors, "anchor"), bitmap(anchors.where("mixed"), "anchor")
+    pieces = stored(_candidates(texts, repeated, mixed, min_words), "passage_pieces")
     firsts = stored(
-        pieces.groupBy("body").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").drop("high"),
+        pieces.groupBy("hash", "check").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").drop("high"),
         "passage_firsts",
     )
     cuts = (
-        pieces.join(firsts, "body")
+        pieces.join(firsts, ["hash", "check"])
         .where("low < doc")
         .groupBy(F.col("doc").alias("__doc"))
         .agg(F.collect_set(F.struct("start", "end")).alias("__cuts"))
@@ -176,7 +157,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", min_wor
             texts = batch.column(at).to_pylist()
             gone = np.zeros(len(texts), bool)
             for i in np.flatnonzero(cuts.is_valid().to_numpy(zero_copy_only=False)).tolist():
-                left = _cut(texts[i], [(c["start"], c["end"]) for c in cuts[i].as_py()], min_words)
+                left = _cut(texts[i], [(c["start"], c["end"]) for c in cuts[i].as_py()])
                 gone[i], texts[i] = not left.strip(), left
             made = [pa.array(texts, pa.string()) if k == at else batch.column(k) for k in range(len(columns))]
             yield pa.RecordBatch.from_arrays(made, names=columns).filter(pa.array(~gone))
