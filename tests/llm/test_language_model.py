@@ -65,7 +65,7 @@ def test_probabilities_sum_to_about_one(spark):
     chances = []
     for word in [*vocabulary, "", "neverseen"]:
         keys, sequence, _ = _sequence(pa.array([word]))
-        chances.append(10 ** model.log_probability(keys, sequence)[0])
+        chances.append(10 ** model.log_probability(*model.token_counts(keys, sequence))[0])
     assert 0.85 < np.sum(chances) < 1.1
 
 
@@ -78,3 +78,18 @@ def test_small_filter_and_empty_training(spark):
     none = count_ngrams(docs.limit(0))
     first = score_texts(docs, none, fit_language_model(none)).first()
     assert first["n_known"] == 0 and first["base_score"] == 0 and math.isfinite(first["score"])
+
+
+@pytest.mark.parametrize("most_bytes", [60, 400, 1500])
+def test_scores_do_not_depend_on_the_room_in_the_filter(spark, most_bytes):
+    rng = random.Random(6)
+    vocabulary = sorted(set(words(rng, 600)))
+    counts = count_ngrams(documents(spark, list(enumerate(_sentences(rng, vocabulary, 300)))))
+    docs = documents(spark, list(enumerate([*_sentences(rng, vocabulary, 100), "nowhere seen xx", "", None])))
+    whole, small = (
+        {r["doc_id"]: r["score"] for r in score_texts(docs, counts, fit_language_model(counts, **room)).collect()}
+        for room in ({}, {"most_bytes": most_bytes})
+    )
+    # A filter takes an absent n-gram for a rare one about once in 4096 times.
+    same = [small[i] == pytest.approx(score, rel=1e-9) for i, score in whole.items()]
+    assert len(small) == len(same) == 103 and sum(same) >= 95

@@ -3,7 +3,8 @@
 Counts of words and of word pairs are quantised to steps of a logarithmic scale. An n-gram at
 step q is put into one Bloom filter q times, as (n-gram, 1) to (n-gram, q); asking for step 1, 2
 and so on until an answer is no gives its count back. The filter has a bounded size and is sent
-to every worker; smoothed probabilities come from these repeated questions alone.
+to every worker. N-grams for which it has no room, the rarest, are looked up by a join with the
+stored counts, so scores don't depend on how much fits.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
@@ -27,6 +28,10 @@ _SURE = 3  # steps of the lowest count: an absent n-gram passes them about once
 _MOST_STEPS = 160
 _LOWEST = (1, 2)  # lowest counts of words and of pairs
 _SLICE_BYTES = 2 << 20  # scoring holds several arrays for each token
+_OPEN = StructType(
+    [StructField(n, LongType()) for n in ("word", "before", "pair")]
+    + [StructField(n, DoubleType()) for n in ("word_n", "before_n", "pair_n")]
+)
 
 
 def _sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,12 +81,14 @@ class LanguageModel:
     types: int  # distinct ones
     bits: np.ndarray  # segments by bytes
     values: np.ndarray  # mean count by step, of words and of pairs
-    known: float  # probability of all stored words together, by their summed counts
-    unknown: float  # probability of a token that isn't stored
+    lowest: tuple[int, int]  # lowest step in the filter, of words and of pairs
+    left: tuple[bool, bool]  # whether there are words and pairs below it
+    known: float  # probability of all words seen in training, by their summed counts
+    unknown: float  # probability of any other token
     pair_weight: float
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Approximate counts of n-grams: steps are asked for until one is absent."""
+        """Approximate counts of n-grams, 0 if not in the filter: steps are asked for until one is absent."""
         segment = ((keys >> np.uint64(33)) % np.uint64(len(self.bits))).astype(np.int64)
         steps, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for step in range(_MOST_STEPS - 1):
@@ -91,14 +98,17 @@ class LanguageModel:
             if not len(alive):
                 break
             steps[alive] += 1
-        return self.values[(keys & np.uint64(1)).astype(np.int64), steps]
+        pair = (keys & np.uint64(1)).astype(np.int64)
+        return np.where(steps < np.array(self.lowest)[pair], 0.0, self.values[pair, steps])
 
-    def log_probability(self, keys: np.ndarray, sequence: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it."""
+    def token_counts(self, keys: np.ndarray, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts in the filter of each token, of the one before it and of both as a pair."""
         count = self.counts(keys)
-        single = np.where(count > 0, count * self.known, self.unknown)[sequence]
-        before = np.concatenate((count[-1:], count[sequence[:-1]]))
-        pair = self.counts(_pairs(keys[sequence]))
+        return count[sequence], np.concatenate((count[-1:], count[sequence[:-1]])), self.counts(_pairs(keys[sequence]))
+
+    def log_probability(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """log10 probability of tokens after the ones before them, from their counts."""
+        single = np.where(word > 0, word * self.known, self.unknown)
         share = np.minimum(1.0, pair / np.maximum(before, 1.0))
         return np.log10(self.pair_weight * share + (1 - self.pair_weight) * single)
 
@@ -140,11 +150,16 @@ def _filter(entries: DataFrame, segments: int) -> np.ndarray:
     return out
 
 
+def _by_kind(word: int, pair: int) -> Column:
+    """One value for the counts of words, another for those of pairs."""
+    return F.when(F.col("key") % 2 == 0, word).otherwise(pair)
+
+
 def fit_language_model(counts: DataFrame, most_bytes: int = 64 << 20, pair_weight: float = 0.2) -> LanguageModel:
     """Build the model from the result of :func:`count_ngrams`.
 
     The filter takes as many bytes as its n-grams need, up to ``most_bytes``; beyond that the
-    rarest pairs, then the rarest words are left to the smoothing. ``pair_weight`` is the share
+    rarest pairs, then the rarest words stay in ``counts`` alone, where scoring looks them up. ``pair_weight`` is the share
     of the pair estimate in a probability; the rest comes from words alone.
     """
     steps = (
@@ -165,20 +180,19 @@ def fit_language_model(counts: DataFrame, most_bytes: int = 64 << 20, pair_weigh
     values = np.stack((scale * _LOWEST[0], scale * _LOWEST[1]))
     for s in steps:
         values[s["pair"], s["step"]] = s["n"] / s["kinds"]
-    for pair in (0, 1):
-        values[pair, : max(_SURE, min(fewest[pair], _MOST_STEPS))] = 0
-    kept = [s for s in words if s["step"] >= fewest[0]]
-    out, once = total - sum(s["n"] for s in kept), sum(s["kinds"] for s in kept if s["step"] == _SURE)
-    unseen = (once + out + 1) / (total + types + 2)
+    values[:, :_SURE] = 0
+    unseen = (sum(s["kinds"] for s in words if s["step"] == _SURE) + 1) / (total + types + 2)
     segments = 1 + int(needed / np.log(2)) // _SEGMENT_BITS
-    entries = counts.where(F.col("step") >= F.when(F.col("key") % 2 == 0, fewest[0]).otherwise(fewest[1]))
+    entries = counts.where(F.col("step") >= _by_kind(*fewest))
     return LanguageModel(
         tokens=total,
         types=types,
         bits=_filter(entries, segments),
         values=values,
-        known=(1 - unseen) / max(1, total - out),
-        unknown=unseen / (1 + types - sum(s["kinds"] for s in kept)),
+        lowest=(fewest[0], fewest[1]),
+        left=tuple(any(s["pair"] == pair and s["step"] < fewest[pair] for s in steps) for pair in (0, 1)),
+        known=(1 - unseen) / max(1, total),
+        unknown=unseen,
         pair_weight=pair_weight,
     )
 
@@ -198,6 +212,35 @@ def _frequent(counts: DataFrame, most: int) -> tuple[int, np.ndarray, np.ndarray
     return step, keys.view(np.uint64)[order], n[order]
 
 
+def _open_tokens(model: LanguageModel, keys: np.ndarray, sequence: np.ndarray, counts: tuple) -> tuple[np.ndarray, pa.Array]:
+    """Which tokens need a count that may be outside the filter, and their n-grams with the counts known."""
+    before = np.concatenate((keys[-1:], keys[sequence[:-1]]))
+    asked = [(n == 0) & left for n, left in zip(counts, (model.left[0], *model.left))]
+    is_open = asked[0] | asked[1] | asked[2]
+    ngrams = (keys[sequence], before, _pairs(keys[sequence]))
+    columns = [pa.array(k[is_open].view(np.int64)) for k in ngrams]
+    columns += [pa.array(n[is_open], mask=a[is_open]) for n, a in zip(counts, asked)]
+    return is_open, pa.StructArray.from_arrays(columns, names=[f.name for f in _OPEN.fields])
+
+
+def _open_scores(scored: DataFrame, counts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Summed log10 probabilities (``row``, ``open_score``) of the tokens left open, with the stored counts."""
+    of_step = [f"element_at(array({', '.join(f'{v!r}D' for v in values)}), cast(step + 1 AS int))" for values in model.values.tolist()]
+    rest = counts.where(F.col("step") < _by_kind(*model.lowest)).select(
+        "key", F.expr(f"CASE WHEN key % 2 = 0 THEN {of_step[0]} ELSE {of_step[1]} END").alias("value")
+    )
+    asked = scored.select("row", F.inline("open"))
+    for name, left in zip(("word", "before", "pair"), (model.left[0], *model.left)):
+        if left:
+            # Tokens whose count is known need no partner; their text's number spreads them evenly.
+            asked = asked.withColumn("key", F.when(F.col(f"{name}_n").isNull(), F.col(name)).otherwise(F.col("row")))
+            asked = asked.join(rest, "key", "left").withColumn(f"{name}_n", F.coalesce(f"{name}_n", "value", F.lit(0.0))).drop("key", "value")
+    single = F.when(F.col("word_n") > 0, F.col("word_n") * model.known).otherwise(model.unknown)
+    share = F.least(F.lit(1.0), F.col("pair_n") / F.greatest(F.col("before_n"), F.lit(1.0)))
+    chance = model.pair_weight * share + (1 - model.pair_weight) * single
+    return asked.groupBy("row").agg(F.sum(F.log10(chance)).alias("open_score"))
+
+
 def score_texts(
     docs: DataFrame, counts: DataFrame, model: LanguageModel, id_column: str = "doc_id", most_frequent: int = 200_000
 ) -> DataFrame:
@@ -212,6 +255,7 @@ def score_texts(
     shared = docs.sparkSession.sparkContext.broadcast((model, keys, n))
     made = [("row", LongType()), ("n_tokens", LongType()), ("near_known", LongType()), ("near", DoubleType())]
     made += [("score", DoubleType()), ("rare", ArrayType(LongType()))]
+    made += [("open", ArrayType(_OPEN))] if any(model.left) else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, frequent, n = shared.value
@@ -223,7 +267,12 @@ def score_texts(
             gain = np.where(near, np.log10(n[at] + 1.0), 0.0) if len(frequent) else np.zeros(len(keys))
             far = ~near[sequence]
             add = lambda x: np.add.reduceat(x, starts[:-1])
-            rare_at = np.concatenate(([0], np.cumsum(far)))[starts].astype(np.int32)
+            list_at = lambda chosen: pa.array(np.concatenate(([0], np.cumsum(chosen)))[starts].astype(np.int32))
+            found = model.token_counts(keys, sequence)
+            score, more = model.log_probability(*found), []
+            if any(model.left):
+                is_open, ngrams = _open_tokens(model, keys, sequence, found)
+                score, more = np.where(is_open, 0.0, score), [pa.ListArray.from_arrays(list_at(is_open), ngrams)]
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column(0),
@@ -231,8 +280,9 @@ def score_texts(
                     pa.array(np.diff(starts)),
                     pa.array(add((~far).astype(np.int64))),
                     pa.array(add(gain[sequence])),
-                    pa.array(add(model.log_probability(keys, sequence))),
-                    pa.ListArray.from_arrays(pa.array(rare_at), pa.array(keys[sequence[far]].view(np.int64))),
+                    pa.array(add(score)),
+                    pa.ListArray.from_arrays(list_at(far), pa.array(keys[sequence[far]].view(np.int64))),
+                    *more,
                 ],
                 names=[id_column, *(name for name, _ in made)],
             )
@@ -246,11 +296,15 @@ def score_texts(
         .groupBy("row")
         .agg(F.count("*").alias("far_known"), F.sum(F.log10(F.col("n") + 1)).alias("far"))
     )
+    score = F.col("score")
+    if any(model.left):
+        rest = rest.join(_open_scores(scored, counts, model), "row", "full")
+        score = score + F.coalesce("open_score", F.lit(0.0))
     outcomes = float(np.log10(model.tokens + model.types + 1))
     return scored.join(rest, "row", "left").select(
         id_column,
         "n_tokens",
         (F.col("near_known") + F.coalesce("far_known", F.lit(0))).alias("n_known"),
         (F.col("near") + F.coalesce("far", F.lit(0.0)) - F.col("n_tokens") * outcomes).alias("base_score"),
-        "score",
+        score.alias("score"),
     )
