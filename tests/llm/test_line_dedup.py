@@ -66,3 +66,16 @@ def test_quotes_from_a_group_of_copies(spark):
     got = {r["doc_id"]: r["text"].split() for r in remove_repeated_passages(documents(spark, rows)).collect()}
     assert got == want
     assert sum(len(text.split()) - len(want.get(i, [])) for i, text in rows if i % 4 == 3) > 31 * 50
+
+
+def test_passages_that_begin_and_end_within_sentences(spark):
+    rng = random.Random(11)
+    rows = []
+    for length in range(48, 61):
+        passage = words(rng, length)
+        rows += [" ".join([*words(rng, 30), f"b{k}", *passage, f"a{k}", *words(rng, 30)]) for k in range(2)]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(documents(spark, list(enumerate(rows)))).collect()}
+    for i, text in enumerate(rows):
+        length = 48 + i // 2
+        w = text.split()
+        assert got[i].split() == ([*w[:31], *w[31 + length :]] if i % 2 and length >= 50 else w)
