@@ -12,13 +12,16 @@ def _pairs(w):
 
 
 def _best(text, threshold):
-    """The most similar passage of a template's length anywhere in the text."""
+    """The most similar passage of any length anywhere in the text."""
     w, best = _words(text), 0.0
     for template in TEMPLATES.values():
         t = _words(template)
-        for i in range(max(1, len(w) - len(t) + 1)):
-            a, b = _pairs(w[i : i + len(t)]), _pairs(t)
-            best = max(best, 2 * len(a & b) / (len(a) + len(b)))
+        b, most = _pairs(t), int((len(t) - 1) * (2 - threshold) / threshold + 1e-9) + 1
+        for i in range(len(w)):
+            if _pairs(w[i : i + most]) & b:
+                for n in range(1, min(most, len(w) - i) + 1):
+                    a = _pairs(w[i : i + n])
+                    best = max(best, 2 * len(a & b) / (len(a) + len(b)))
     return best if best >= threshold else None
 
 
@@ -47,3 +50,12 @@ def test_own_templates_and_empty_table(spark):
     assert [[(m["license"], m["first_word"], m["last_word"]) for m in r["licenses"]["matches"]] for r in got] == [[("free", 50, 54)], []]
     assert scan_licenses(docs.limit(0)).count() == 0
     assert scan_licenses(docs, {}).count() == 2
+
+
+def test_shorter_notice_before_other_text(spark):
+    notice = "Licensed under the GNU General Public License, version 3."
+    rows = [(1, notice), (2, f"{notice} {prose(random.Random(1), 40)}"), (3, f"{notice} {notice}")]
+    got = {r["doc_id"]: r["licenses"]["matches"] for r in scan_licenses(documents(spark, rows)).collect()}
+    match = ("GPL-3.0", 16 / 19, 0, 8)
+    assert [tuple(m) for m in got[1]] == [tuple(m) for m in got[2]] == [match]
+    assert [tuple(m) for m in got[3]] == [match, ("GPL-3.0", 16 / 19, 9, 17)]

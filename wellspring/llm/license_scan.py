@@ -1,12 +1,13 @@
 """Licence scans: find licence texts and notices inside documents.
 
 Normalised words are compared with licence templates by the Dice coefficient of their sets of
-word pairs. A passage can only reach the threshold if it shares enough pairs with a template of
-about its size; these bounds rule out nearly all passages and templates before any set is built.
+word pairs. A passage can only reach the threshold if it shares enough pairs with a template and
+isn't much longer; these bounds rule out nearly all passages and templates before any set is built.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Mapping
 
 import numpy as np
@@ -43,34 +44,53 @@ def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ngram_hashes(word_hashes(words)[codes], starts, 2)
 
 
+def _best_start(pairs: np.ndarray, wanted: np.ndarray) -> tuple[float, int]:
+    """(Dice, length) of the passage most similar to a template among those that end with ``pairs``."""
+    back = pairs[::-1]
+    new = np.zeros(len(back), np.int64)
+    new[np.unique(back, return_index=True)[1]] = 1
+    dice = 2 * np.cumsum(new * np.isin(back, wanted)) / (np.cumsum(new) + len(wanted))
+    best = int(np.argmax(dice))
+    return float(dice[best]), best + 1
+
+
 def _scan(texts: pa.Array, names: list[str], sets: list[np.ndarray], sizes: np.ndarray, threshold: float) -> list[pa.Array]:
     pairs, starts = _pairs(texts)
     doc = owners(starts)
     vocabulary = np.unique(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
     hits = np.flatnonzero(np.isin(pairs, vocabulary))
+    # Dice >= t needs at least t / (2 - t) of the template's pairs, in a passage of at most (2 - t) / t of its size.
+    ratio = (2 - threshold) / threshold
+    longest = [int(size * ratio + 1e-9) for size in sizes.tolist()]
     found: list[list[tuple]] = [[] for _ in range(len(texts))]
-    for name, wanted, size in zip(names, sets, sizes.tolist()):
+
+    def add(d: int, k: int, last: int, low: int) -> None:
+        """Note the best passage of a text for template ``k`` that ends at pair ``last`` and starts from ``low`` on."""
+        low = max(low, last - longest[k] + 1)
+        dice, length = _best_start(pairs[low : last + 1], sets[k])
+        if dice >= threshold:
+            begin = int(starts[d])
+            heapq.heappush(found[d], (-dice, last + 1 - length - begin, last + 1 - begin, names[k], k))
+
+    for k, wanted in enumerate(sets):
         at = hits[np.isin(pairs[hits], wanted)]
-        # Dice >= t needs at least t / (2 - t) of the template's pairs within a passage of its size.
-        least = max(1, int(np.ceil(len(wanted) * threshold / (2 - threshold) - 1e-9)))
+        least = max(1, int(np.ceil(len(wanted) / ratio - 1e-9)))
         if len(at) < least:
             continue
         first, last = at[: len(at) - least + 1], at[least - 1 :]
-        for p in first[(last - first < size) & (doc[last] == doc[first])].tolist():
-            d = doc[p]
-            end = min(p + size, int(starts[d + 1]))
-            window = np.unique(pairs[p:end])
-            dice = 2 * np.isin(window, wanted).sum() / (len(window) + len(wanted))
-            if dice >= threshold:
-                begin = int(starts[d])
-                found[d].append((float(dice), name, p - begin, end - begin))
+        for p in last[(last - first < longest[k]) & (doc[last] == doc[first])].tolist():
+            add(int(doc[p]), k, p, int(starts[doc[p]]))
     out = []
-    for matches in found:
+    for d, matches in enumerate(found):
         kept: list[dict] = []
-        for dice, name, a, b in sorted(matches, key=lambda m: (-m[0], m[2], m[1])):
-            if all(b < k["first_word"] or a > k["last_word"] for k in kept):
-                kept.append({"license": name, "dice": dice, "first_word": a, "last_word": b})
-        out.append(sorted(kept, key=lambda k: k["first_word"]))
+        while matches:
+            dice, a, b, name, k = heapq.heappop(matches)
+            over = [m for m in kept if b >= m["first_word"] and a <= m["last_word"]]
+            if not over:
+                kept.append({"license": name, "dice": -dice, "first_word": a, "last_word": b})
+            elif (free := max(m["last_word"] for m in over) + 1) < b:  # a shorter passage may still fit behind
+                add(d, k, int(starts[d]) + b - 1, int(starts[d]) + free)
+        out.append(sorted(kept, key=lambda m: m["first_word"]))
     return [pa.array(out, _ARROW)]
 
 
