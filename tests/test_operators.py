@@ -306,3 +306,49 @@ def test_run_stamp_is_utc_in_any_session(spark):
             assert stamped.first()[0] == 1735698600
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_rounded_means_are_exact_in_any_row_order(spark):
+    import random
+    from fractions import Fraction
+
+    from wellspring.operators.imputation import rounded_means
+
+    def mean(values):
+        exact = sum(Fraction(str(v)) for v in values) / len(values)
+        return int(abs(exact) + Fraction(1, 2)) * (1 if exact > 0 else -1)
+
+    rng = random.Random(4)
+    cases = [[0.6, 3.9, 5.2, 3.8, 4.0], [-0.6, -3.9, -5.2, -3.8, -4.0], [0.1] * 5, [1e17, 5e16, 0.25], [2.5], [-2.5, -2.5]]
+    cases += [[rng.choice([0.1, 0.7, 12.35, -3.15, 1e-11]) * rng.randint(1, 9) for _ in range(rng.randint(1, 12))] for _ in range(12)]
+    for values in cases:
+        for _ in range(2):
+            rng.shuffle(values)
+            df = spark.createDataFrame([(v,) for v in [*values, None]], "v double").coalesce(1)
+            assert int(rounded_means(df, {"m": "v"}).first()["m"]) == mean(values), values
+    empty = rounded_means(spark.createDataFrame([(None,)], "v double"), {"m": "v"}).first()
+    assert empty["m"] is None
+
+
+def test_csv_export_keeps_the_order_of_many_parts(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("pmod(id * 7919, 20000) AS k", "concat('row, ', id) AS v").repartition(7)
+    path = export_csv(rows, str(tmp_path / "sorted"), order_by=["k"])
+    lines = open(path.removeprefix("file:"), encoding="utf-8").read().splitlines()
+    assert lines[0] == "k,v" and [int(x.split(",")[0]) for x in lines[1:]] == list(range(20_000))
+    path = export_csv(rows.limit(0), str(tmp_path / "empty"))
+    assert open(path.removeprefix("file:"), encoding="utf-8").read() == "k,v\n"
+
+
+def test_large_csv_file_without_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    from wellspring.sources.csv import read_csv
+
+    path = tmp_path / "large.csv"
+    path.write_text("a,b\n" + "".join(f'{i},"x, {i}"\n' for i in range(50_000)), encoding="utf-8")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+        whole, split = (read_csv(spark, str(path), ["a", "b"], line_breaks=x) for x in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() >= 4
+        assert whole.exceptAll(split).count() == 0 and split.count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellspring.operators.reports import exact_parts
 from wellspring.operators.staging import keep_first
 
 
@@ -60,15 +61,36 @@ def most_common_values(
     return wide.select(*names)
 
 
-def rounded_means(df: DataFrame, columns: Mapping[str, str], scale: int = 0) -> DataFrame:
-    """One row: the mean of each non-NULL column value, rounded half away from zero.
+def rounded_means(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One row: the mean of each non-NULL column value as a whole number, halves away from zero.
 
     ``columns`` maps output names to input columns. Zeros and negatives count; a column
-    without values, or with a mean beyond 38 digits, gives NULL. All means come from one pass over ``df``.
+    without values, or with a mean beyond 38 digits, gives NULL. All means come from one pass over
+    ``df``. Sum and division are exact, so a mean at a half doesn't depend on the order of rows.
     """
-    return df.agg(
-        *[F.avg(F.col(src)).try_cast(f"decimal(38,{scale})").alias(name) for name, src in columns.items()]
-    )
+    sums = df.agg(*[c for name, src in columns.items() for c in _mean_parts(F.col(f"`{src}`").cast("double"), name)])
+    return sums.select(*[_rounded_mean(name).alias(name) for name in columns])
+
+
+def _mean_parts(c: Column, name: str) -> list[Column]:
+    """Count, exact sum of digits down to the ninth decimal, exact sum of the finer ones, sum of huge values."""
+    main, rest = exact_parts(c)
+    fine = F.when(F.abs(c) < 1e18, rest).cast("decimal(38,27)")
+    huge = F.when(F.abs(c) >= 1e18, c)
+    parts = {"count": F.count(c), "main": F.sum(main), "fine": F.sum(fine), "huge": F.sum(huge)}
+    return [value.alias(f"{name} {part}") for part, value in parts.items()]
+
+
+def _rounded_mean(name: str) -> Column:
+    """Whole quotient plus one away from zero if the remainder is half the count or more."""
+    return F.expr(
+        """CASE WHEN `{0} huge` IS NOT NULL
+                THEN try_cast((`{0} huge` + `{0} main` + coalesce(`{0} fine`, 0)) / `{0} count` AS decimal(38,0))
+                WHEN `{0} count` > 0 THEN cast(`{0} main` div `{0} count` AS decimal(38,0)) + CASE
+                    WHEN 2 * (`{0} main` % `{0} count`) + 2 * `{0} fine` >= `{0} count` THEN 1
+                    WHEN 2 * (`{0} main` % `{0} count`) + 2 * `{0} fine` <= -`{0} count` THEN -1
+                    ELSE 0 END END""".format(name)
+    ).cast("decimal(38,0)")
 
 
 def mean_date(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:

@@ -122,7 +122,14 @@ def modes_select(loc: str, ops: str, wells: str, op_col: str = "operator_name",
 
 
 def means_select(fact: str, wells: str) -> str:
-    parts = [f"(SELECT CAST(avg({m}) AS DECIMAL(38,0)) FROM {fact}) AS {m}_avg" for m in ("cum12moil", "cum12mgas", "cum12mwater")]
+    """Means rounded half away from zero, in whole billionths so that no sum or quotient is rounded before."""
+    total = "CAST(sum(CAST({0} AS DECIMAL(38,9))) * 1000000000 AS HUGEINT)"
+    count = "(count({0})::HUGEINT * 1000000000)"
+    mean = f"CAST(sign({total}) AS HUGEINT) * ((2 * abs({total}) + {count}) // (2 * {count}))"
+    parts = [
+        f"(SELECT CAST({mean.format(m)} AS DECIMAL(38,0)) FROM {fact}) AS {m}_avg"
+        for m in ("cum12moil", "cum12mgas", "cum12mwater")
+    ]
     parts.append(
         f"(SELECT CAST(DATE '1970-01-01' + CAST(floor(avg(date_diff('day', DATE '1970-01-01', spuddate))) AS INTEGER) AS DATE) "
         f"FROM {wells}) AS spuddate_avg"

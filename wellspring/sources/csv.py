@@ -9,8 +9,6 @@ doubles in plain decimal notation (``28339088.0``, never exponent form).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,14 +43,20 @@ READ_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, uri: str, columns: list[str] | None = None, infer: bool = False) -> DataFrame:
-    """Read every CSV file matched by ``uri`` (a file, folder or glob) as one table.
+def read_csv(
+    spark: SparkSession, uri: str | list[str], columns: list[str] | None = None, infer: bool = False, line_breaks: bool = True
+) -> DataFrame:
+    """Read every CSV file matched by ``uri`` (files, folders or globs) as one table.
 
     Fields are read as text, exactly as delivered, unless ``infer`` is set: type inference
     would turn an id such as ``0500012345`` into a number and lose its leading zero. When
     ``columns`` is given, the header must name exactly those columns.
+
+    Quoted fields may hold line breaks, so one task reads each file from start to end. Where no
+    field does, pass ``line_breaks=False``: large files are then split and read by many tasks.
     """
     reader = spark.read.options(**READ_OPTIONS).option("nullValue", "\u0000").option("emptyValue", "")
+    reader = reader.option("multiLine", line_breaks)
     if columns is not None:
         schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
         reader = reader.schema(schema).option("enforceSchema", "false")
@@ -115,38 +119,17 @@ def export_csv(df: DataFrame, folder: str, order_by: list[str | Column] | None =
     """Write ``df`` as exactly one CSV file into ``folder``; return the file's path.
 
     The folder is replaced in full on each export (Spark's overwrite mode) and then holds the
-    one CSV file and the job's success marker. Reading, sorting and formatting run in parallel
-    and give part files; these are then copied in their order behind the header, as bytes. With
-    ``order_by`` the parts are ranges of the global order. An empty result still gets its header
-    line.
+    one CSV file and the job's success marker. Rows are sorted and formatted in parallel and
+    numbered in their order; one task then puts the finished lines into the file, sorting
+    them by that number only (spilling if need be). No row passes through the driver. An empty
+    result still gets its header line.
     """
-    spark = df.sparkSession
     out = as_text(df.orderBy(*order_by) if order_by else df)
-    parts = f"{folder.rstrip('/')}-parts-{uuid.uuid4().hex}"
-    out.write.options(**WRITE_OPTIONS | {"header": "false"}).csv(parts)
-    spark.createDataFrame([], out.schema).coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    to, source = jvm.org.apache.hadoop.fs.Path(folder), jvm.org.apache.hadoop.fs.Path(parts)
-    fs = to.getFileSystem(conf)
-
-    def files(path) -> list:
-        found = {s.getPath().getName(): s.getPath() for s in fs.listStatus(path)}
-        return [found[name] for name in sorted(found) if name.startswith("part-")]
-
-    header = files(to)
-    target = jvm.org.apache.hadoop.fs.Path(to, "part-00000.csv")
-    stream = fs.create(target)
-    try:
-        for part in [*header, *files(source)]:
-            read = fs.open(part)
-            jvm.org.apache.hadoop.io.IOUtils.copyBytes(read, stream, conf, False)
-            read.close()
-    finally:
-        stream.close()
-    for made_here in [*header, source]:
-        fs.delete(made_here, True)
-    return fs.getFileStatus(target).getPath().toString()
+    place = "__place"
+    numbered = out.select(F.monotonically_increasing_id().alias(place), *[F.col(f"`{c}`") for c in out.columns])
+    one = numbered.repartition(1).sortWithinPartitions(place).drop(place)
+    one.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
+    return df.sparkSession.read.text(folder).inputFiles()[0]
 
 
 def csv_lines(spark: SparkSession, path: str) -> DataFrame:
