@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wellspring.llm import (
     decontamination,
+    fill_middle,
     fingerprints,
     html_text,
     language_model,
@@ -121,3 +122,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training and restore them; digests of both texts."""
+    pieces = fill_middle.cut_pieces(read_table(spark, data_dir, "documents"))
+    columns = ["doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"]
+    return fill_middle.digests(pieces).select(*columns)
