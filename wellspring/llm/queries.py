@@ -21,6 +21,7 @@ from wellspring.llm import (
     near_duplicates,
     packing,
     quality,
+    spelling,
     url_filter,
 )
 from wellspring.llm.batches import stored, unused_name
@@ -129,3 +130,9 @@ def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = fill_middle.cut_pieces(read_table(spark, data_dir, "documents"))
     columns = ["doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"]
     return fill_middle.digests(pieces).select(*columns)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents, with one letter left out of every 97th, and the usual spelling of each."""
+    words = spelling.count_words(read_table(spark, data_dir, "documents"), noise=97)
+    return spelling.spelling_forms(words)
