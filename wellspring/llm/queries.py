@@ -143,10 +143,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where personal data stands in every document, counted by kind for the spans that passed strict checks."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     sure = F.filter("spans", lambda s: s["sure"])
+    count = lambda kind: F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long")
     text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
         "doc_id",
-        *[F.size(F.filter(sure, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        *[count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
         F.sha2(text(sure), 256).alias("base_sha256"),
         text(F.col("spans")).alias("spans"),
     )
