@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir, run_duckdb
 from wellspring import jobs
-from wellspring.plans import analysis_sql, changes_sql, integration_sql, quality_sql, wells_sql
+from wellspring.plans import analysis_sql, changes_sql, fills_sql, integration_sql, quality_sql, wells_sql
 
 CASES = {
     "feed_raw_landing": (jobs.feed_raw_landing, wells_sql.RAW_LANDING_SQL),
@@ -70,6 +70,11 @@ CASES = {
     "two_source_production_build": (jobs.two_source_production_build, integration_sql.TWO_SOURCE_MART_SQL),
     "operator_basin_share": (jobs.operator_basin_share, analysis_sql.OPERATOR_BASIN_SHARE_SQL),
     "well_vintage_decline": (jobs.well_vintage_decline, analysis_sql.VINTAGE_DECLINE_SQL),
+    "fill_rule_comparison": (jobs.fill_rule_comparison, fills_sql.FILL_COMPARISON_SQL),
+    "source_agreement_report": (jobs.source_agreement_report, fills_sql.SOURCE_AGREEMENT_SQL),
+    "consistent_location_mart": (jobs.consistent_location_mart, fills_sql.CONSISTENT_LOCATIONS_SQL),
+    "well_value_lineage": (jobs.well_value_lineage, fills_sql.VALUE_LINEAGE_SQL),
+    "source_withdrawal": (jobs.source_withdrawal, fills_sql.WITHDRAWN_SOURCE_SQL),
 }
 
 

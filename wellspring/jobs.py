@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspring.plans import analysis, build, changes, integration, quality, wells
+from wellspring.plans import analysis, build, changes, fills, integration, quality, wells
 from wellspring.session import run_root
 from wellspring.sources.csv import csv_lines, export_csv
-from wellspring.sources.tables import read_table, write_table
+from wellspring.sources.tables import read_layer, read_table, write_table
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,3 +525,49 @@ def entity_production_by_operator(spark: SparkSession, data_dir: str) -> DataFra
     bad = load_rules(read_table(spark, data_dir, "hard_rules"), ["operator"])
     entities = analysis.operator_entities(feed(spark, data_dir), bad)
     return analysis.production_by_entity(_cleansed(spark, data_dir, run_root(spark, "entity_production_by_operator")), entities)
+
+
+# ---------------------------------------------------------------- trust in sources and fillings
+
+
+def fill_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill values fitted on the feed and on the context snapshot, judged by the wells' known values."""
+    staged = _stored_staged(spark, data_dir, run_root(spark, "fill_rule_comparison"))
+    rules = {"feed": wells.fit_rules(wells.build_star(staged)), "context": wells.context_rules(read_table(spark, data_dir, "context_wells"))}
+    return fills.compare_fills(wells.store_base(staged), rules)
+
+
+def source_agreement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed and partner source compared field by field on the wells that both know."""
+    return integration.source_agreement(wells.land(feed(spark, data_dir)), read_table(spark, data_dir, "partner_feed"))
+
+
+def consistent_location_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleansed mart with missing location fields filled together from an existing location."""
+    root = run_root(spark, "consistent_location_mart")
+    mart = fills.fill_locations_together(_store(spark, data_dir, root), read_table(spark, data_dir, "context_wells"))
+    return write_table(mart, root, build.LAYER_MARTS, "consistent_locations")
+
+
+def well_value_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered line behind every value of the cleansed mart, or why it was filled."""
+    root = run_root(spark, "well_value_lineage")
+    staged = write_table(wells.stage_with_position(wells.land(feed(spark, data_dir))), root, build.LAYER_STAGE, "staged_wells")
+    return fills.value_lineage(staged, read_table(spark, data_dir, "feed_files"), wells.fit_rules(wells.build_star(staged)))
+
+
+def basin_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basin report as it stood at every past month start."""
+    root = run_root(spark, "basin_report_backfill")
+    manifest = read_table(spark, data_dir, "feed_files")
+    states = write_table(changes.staged_at_months(wells.land(feed(spark, data_dir)), manifest), root, build.LAYER_STAGE, "staged_at_months")
+    return write_table(changes.basin_report_history(states, changes.month_starts(manifest)), root, build.LAYER_REPORTS, "sum_by_basin_history")
+
+
+def source_withdrawal(spark: SparkSession, data_dir: str, source: str = "vendor_daily") -> DataFrame:
+    """The metric store after a source's files were withdrawn from all stored tables and exports."""
+    root = run_root(spark, "source_withdrawal")
+    manifest = read_table(spark, data_dir, "feed_files")
+    build.run(feed(spark, data_dir), root)
+    build.withdraw_source(manifest, source, root)
+    return read_layer(spark, root, build.LAYER_MODELED, "metric_store")

@@ -12,11 +12,14 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellspring.operators.staging import with_audit
 from wellspring.plans import wells
+from wellspring.session import checkpoint_root
 from wellspring.sources.csv import export_csv, read_csv
-from wellspring.sources.tables import write_table, write_tables
+from wellspring.sources.feeds import source_files
+from wellspring.sources.tables import read_layer, write_table, write_tables
 
 LAYER_RAW = "raw"
 LAYER_STAGE = "stage"
@@ -127,6 +130,23 @@ def run(feed: DataFrame, root: str, exports: str | None = None) -> BuildResult:
     return BuildResult(store, tables, files)
 
 
+def withdraw_source(manifest: DataFrame, source: str, root: str) -> BuildResult | None:
+    """Take the files of ``source`` out of everything that :func:`run` stored under ``root``.
+
+    The raw lines that stay are kept aside as a checkpoint, and all tables and exports are built from them
+    and replace the stored ones, so no withdrawn line is left in any. Returns None, and changes nothing,
+    if no line of the source is stored.
+    """
+    spark = manifest.sparkSession
+    checkpoint_root(spark)
+    raw = read_layer(spark, root, LAYER_RAW, "raw_data")
+    files = source_files(manifest, source).select(F.col("file_id").alias("__f"))
+    withdrawn = F.col("file_id") == F.col("__f")
+    if raw.join(files, withdrawn, "left_semi").isEmpty():
+        return None
+    return run(raw.join(files, withdrawn, "left_anti").checkpoint(), root)
+
+
 def run_from_files(spark: SparkSession, files: str, root: str, started: str) -> BuildResult:
     """Run the whole job on delivered CSV files (a folder or glob) that carry no load time.
 

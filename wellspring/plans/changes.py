@@ -3,11 +3,16 @@ point-in-time rebuilds, incremental merges and the append-only raw history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellspring.functions import utc_date
 from wellspring.operators.history import change_log as classify_changes
 from wellspring.operators.history import insert_new_keys, last_known_values, merge_latest, validity_intervals
+from wellspring.operators.reports import sum_by
 from wellspring.operators.staging import keep_first
 from wellspring.plans import wells
 from wellspring.sources.history import append_files, read_history
@@ -185,3 +190,43 @@ def store_from_merged_star(raw: DataFrame, tables: str, cutoff: str = CUTOFF) ->
     for _ in range(2):
         star = load_star(raw, tables)
     return wells.metric_store(wells.denormalized(star), wells.fit_rules(star))
+
+
+def month_starts(manifest: DataFrame) -> list[str]:
+    """Every first of a month (UTC) from the one after the earliest arrival to the one after the latest."""
+    day = utc_date("arrived_ts")
+    first, last = (F.add_months(F.trunc(f(day), "month"), 1) for f in (F.min, F.max))
+    months = manifest.agg(F.sequence(first, last, F.expr("interval 1 month")).alias("months")).first()["months"]
+    return [month.isoformat() for month in months or []]
+
+
+def staged_at_months(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each record that was a well's staged one at some month start, with the first (``since``) and the
+    first it no longer held (``until``, NULL if it still does)."""
+    arrived = manifest.select(F.col("file_id").alias("__f"), F.add_months(F.trunc(utc_date("arrived_ts"), "month"), 1).alias("since"))
+    keyed = lines.where(F.col("api10").isNotNull()).join(arrived, F.col("file_id") == F.col("__f")).drop("__f")
+    # At most one line of a well and month can be staged.
+    best = keep_first(keyed, ["api10", "since"], wells.latest_order())
+    months = Window.partitionBy("api10").orderBy("since")
+    place = F.struct(*wells.LATEST_ORDER)
+    newest = F.max(place).over(months.rowsBetween(Window.unboundedPreceding, 0))
+    taken = best.withColumn("__newest", newest == place).where("__newest").drop("__newest")
+    return taken.withColumn("until", F.lead("since").over(months))
+
+
+def basin_report_at(states: DataFrame, month: str) -> DataFrame:
+    """The basin report as it stood at a month start, with fill values fitted on what was known then."""
+    at = F.lit(month).cast("date")
+    staged = wells.stage(states.where((F.col("since") <= at) & (F.col("until").isNull() | (F.col("until") > at))))
+    cleansed = wells.mart(wells.metric_store(wells.store_base(staged), wells.fit_rules(wells.build_star(staged))), "cleansed")
+    sums = {f"sum_{m}": f"{m}_cleansed" for m in wells.MEASURES}
+    report = sum_by(cleansed.withColumnRenamed("basin_cleansed", "basin"), ["basin"], sums, "wells")
+    return report.select(at.alias("as_of"), "basin", "wells", *sums)
+
+
+def basin_report_history(states: DataFrame, months: list[str]) -> DataFrame:
+    """The basin reports of several month starts; their fill values are fitted by concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        reports = list(pool.map(lambda month: basin_report_at(states, month), months))
+    empty = states.limit(0).selectExpr("since AS as_of", "basin", "0L AS wells", *[f"0D AS sum_{m}" for m in wells.MEASURES])
+    return reduce(DataFrame.unionByName, reports, empty)

@@ -265,8 +265,8 @@ def context_rules(context: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- metric store and marts
 
 
-def store_base(staged: DataFrame) -> DataFrame:
-    """The metric store's base columns as one projection of the staged wells.
+def store_base(staged: DataFrame, *more: str) -> DataFrame:
+    """The metric store's base columns as one projection of the staged wells, and ``more`` of their columns.
 
     Equal to :func:`denormalized` over the star built from the same staged table: every
     dimension row is derived from staged rows and keyed by the hash of their delivered
@@ -283,6 +283,7 @@ def store_base(staged: DataFrame) -> DataFrame:
         "state", "county",
         *[safe_double(m).alias(m) for m in MEASURES],
         F.col("load_ts_utc").alias("production_load_ts"),
+        *more,
     )
 
 

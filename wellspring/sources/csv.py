@@ -65,6 +65,36 @@ def read_csv(
     return reader.csv(uri)
 
 
+# Types that a delivered text column can have, first fit first, and the texts that fit each.
+DETECTED_TYPES = {
+    "bigint": r"^[+-]?[0-9]+\z",
+    "double": r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[Ii]nf(inity)?|[Nn]a[Nn])\z",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\z",
+}
+
+
+def detect_types(df: DataFrame) -> dict[str, str]:
+    """For each text column the first of bigint, double, date and timestamp that fits all its values, else string.
+
+    NULL and empty values fit any type; a column without others is a string. Values aren't trimmed.
+    One pass over all rows decides, so a type holds for every file and any number of rows.
+    """
+    def fits(c: str, kind: str, pattern: str) -> Column:
+        value = F.col(f"`{c}`")
+        readable = value.rlike(pattern) & (F.lit(True) if kind == "double" else value.try_cast(kind).isNotNull())
+        return F.bool_and(F.when(value != "", readable)).alias(f"{kind} {c}")
+
+    found = df.agg(*[fits(c, kind, p) for c in df.columns for kind, p in DETECTED_TYPES.items()]).first()
+    return {c: next((kind for kind in DETECTED_TYPES if found[f"{kind} {c}"]), "string") for c in df.columns}
+
+
+def as_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Text columns cast to detected types; empty values of all but string columns are NULL."""
+    typed = lambda c, kind: F.col(f"`{c}`") if kind == "string" else F.nullif(F.col(f"`{c}`"), F.lit("")).cast(kind)
+    return df.select(*[typed(c, kind).alias(c) for c, kind in types.items()])
+
+
 def plain_number(c: Column) -> Column:
     """Text of a double in plain decimal notation: ``123456789.0``, ``258388.6``, ``0.00000003``.
 

@@ -28,6 +28,11 @@ def layer_path(root: str, layer: str | None, name: str) -> str:
     return f"{root.rstrip('/')}/{layer_name}/{table}"
 
 
+def read_layer(spark: SparkSession, root: str, layer: str | None, name: str) -> DataFrame:
+    """Read table ``name`` of ``layer`` as it is stored now."""
+    return spark.read.parquet(layer_path(root, layer, name))
+
+
 def write_table(
     df: DataFrame,
     root: str,
