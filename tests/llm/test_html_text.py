@@ -48,3 +48,38 @@ def test_recurring_elements_of_a_host_go(spark):
     rows += [(100 + i, "http://a.com/copy", rows[0][2]) for i in range(40)]  # copies of one page are no template
     want |= {100 + i: want[0] for i in range(40)}
     assert _texts(extract_text(_pages(spark, rows))) == want
+
+
+def test_names_that_look_like_adverts(spark):
+    kept = '<h2 id="related-work">Related work</h2><p class="share-price">Shares rose</p><h2 id="search">Search</h2><section id="notices"><p>On notices</p></section>'
+    gone = '<div class="related-posts">r</div><div class="site-footer">f</div><ul class="shareButtons"><li>s</ul><div id="comments">c</div>'
+    rows = [(1, "http://a.b/", f"<article>{kept}{gone}</article>"), (2, "http://a.b/", f"<body>{kept.replace('notices', 'x')}{gone}")]
+    text = "Related work\nShares rose\nSearch\nOn notices"
+    assert _texts(extract_text(_pages(spark, rows))) == {1: text, 2: text.replace("notices", "x")}
+
+
+def test_recurring_boxes_within_articles_go_but_paragraphs_stay(spark):
+    rng = random.Random(2)
+    rows, want = [], {}
+    for i in range(40):
+        body = prose(rng, 20).replace("\n", " ")
+        box = f'<div class="xq7"><div><p>Try our plan {i % 2}</p></div></div>'
+        rows.append((i, f"http://h.com/{i}", f"<article><p>{body}</p>{box}<p>To be continued.</p><div><p>{i}</p></div></article>"))
+        want[i] = f"{body}\nTo be continued.\n{i}"
+    assert _texts(extract_text(_pages(spark, rows))) == want
+
+
+def test_broken_pages_take_time_by_their_length():
+    import time
+
+    from wellspring.llm.html_text import _Page
+
+    n = 1 << 20
+    pages = [
+        "<a " * (n // 3), "<a '" * (n // 4) + ">", "<div>" * (n // 5) + "x", "<!x " * (n // 4), "<b>" * (n // 8) + "<p>" * (n // 8), "<" * n + ">",
+        "<div>x" * (n // 12) + "</div>" * (n // 12), "</p>" * (n // 4), "<p class='" * (n // 10), "<script>" * (n // 8), "<li><i>" * (n // 7), '<a b="' * (n // 6) + "'>",
+    ]
+    for page in pages:
+        began = time.process_time()
+        _Page(page)
+        assert time.process_time() - began < 30, page[:12]
