@@ -256,7 +256,9 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", min_pages: int =
         .select("host", "box")
     )
     recurring = boxes.join(template, ["host", "box"]).groupBy("row").agg(F.collect_set("box").alias("template"))
-    joined = pages.join(recurring, "row", "left").select(id_column, "url", *_TREE, "template")
+    # Only pages with boxes can hold template parts; the others' texts needn't be shuffled.
+    boxed = F.size("hashes") > 0
+    joined = pages.where(boxed).join(recurring, "row", "left").select(id_column, "url", *_TREE, "template")
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -265,4 +267,5 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", min_pages: int =
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[id_column, "url", "text"])
 
     schema = StructType([joined.schema[id_column], joined.schema["url"], StructField("text", StringType())])
-    return joined.mapInArrow(delete, schema).withColumn("n_chars", F.length("text").cast("long"))
+    plain = pages.where(~boxed).select(id_column, "url", F.array_join("texts", "\n").alias("text"))
+    return plain.unionByName(joined.mapInArrow(delete, schema)).withColumn("n_chars", F.length("text").cast("long"))
