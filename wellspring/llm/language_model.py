@@ -23,6 +23,7 @@ from wellspring.llm.batches import SPACED, mix, slices, stored, tokens, word_has
 
 _END = np.uint64(0x5851F42D4C957F2C)
 _SEGMENT_BITS = 1 << 20
+_SHIFT = np.uint64(64 - 20)  # leaves the number of a bit within its segment
 _PROBES = 4  # bits of each step
 _SURE = 3  # steps of the lowest count: an absent n-gram passes them about once in 4096 times
 _MOST_STEPS = 160
@@ -89,12 +90,16 @@ class LanguageModel:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Approximate counts of n-grams, 0 if not in the filter: steps are asked for until one is absent."""
-        segment = ((keys >> np.uint64(33)) % np.uint64(len(self.bits))).astype(np.int64)
+        flat, width = self.bits.ravel(), _SEGMENT_BITS >> 3
+        begin = ((keys >> np.uint64(33)) % np.uint64(len(self.bits))).astype(np.int64) * width
+        place, stride = _places(keys)
         steps, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        for step in range(_MOST_STEPS - 1):
-            for probe in range(_PROBES):
-                place = _place(keys[alive], step * _PROBES + probe)
-                alive = alive[(self.bits[segment[alive], place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
+        for _ in range(_MOST_STEPS - 1):
+            for _ in range(_PROBES):
+                bit = (place >> _SHIFT).view(np.int64)
+                there = np.flatnonzero(flat[begin + (bit >> 3)] >> (bit & 7).astype(np.uint8) & 1)
+                alive, begin, stride = alive[there], begin[there], stride[there]
+                place = place[there] + stride
             if not len(alive):
                 break
             steps[alive] += 1
@@ -113,10 +118,9 @@ class LanguageModel:
         return np.log10(self.pair_weight * share + (1 - self.pair_weight) * single)
 
 
-def _place(keys: np.ndarray, turn: np.ndarray | int) -> np.ndarray:
-    """Bit number of an n-gram's ``turn``-th bit within its segment."""
-    stride = keys * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
-    return (mix(keys + np.asarray(turn, np.uint64) * stride) >> np.uint64(40)).astype(np.int64) & (_SEGMENT_BITS - 1)
+def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where an n-gram's first bit is and how far apart its bits are; the upper bits of a place number a bit of the segment."""
+    return mix(keys + np.uint64(0xD1B54A32D192ED03)), mix(keys) | np.uint64(1)
 
 
 def _filter(entries: DataFrame, segments: int) -> np.ndarray:
@@ -139,7 +143,8 @@ def _filter(entries: DataFrame, segments: int) -> np.ndarray:
                 here = segment == s
                 turns = step[here] * _PROBES
                 turn = np.arange(turns.sum()) - np.repeat(np.cumsum(turns) - turns, turns)
-                bits[_place(np.repeat(key[here].view(np.uint64), turns), turn)] = True
+                first, stride = (np.repeat(x, turns) for x in _places(key[here].view(np.uint64)))
+                bits[(first + turn.astype(np.uint64) * stride >> _SHIFT).view(np.int64)] = True
         if current >= 0:
             yield finished()
 
