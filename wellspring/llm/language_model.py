@@ -91,7 +91,9 @@ class LanguageModel:
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Approximate counts of n-grams, 0 if not in the filter: steps are asked for until one is absent."""
         flat, width = self.bits.ravel(), _SEGMENT_BITS >> 3
-        begin = ((keys >> np.uint64(33)) % np.uint64(len(self.bits))).astype(np.int64) * width
+        # Each n-gram is asked for once, and in the order of segments, which then stay in the CPU's cache.
+        keys, back = np.unique(keys, return_inverse=True)
+        begin = ((keys >> np.uint64(33)) * np.uint64(len(self.bits)) >> np.uint64(31)).astype(np.int64) * width
         place, stride = _places(keys)
         steps, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for _ in range(_MOST_STEPS - 1):
@@ -104,7 +106,7 @@ class LanguageModel:
                 break
             steps[alive] += 1
         pair = (keys & np.uint64(1)).astype(np.int64)
-        return np.where(steps < np.array(self.lowest)[pair], 0.0, self.values[pair, steps])
+        return np.where(steps < np.array(self.lowest)[pair], 0.0, self.values[pair, steps])[back]
 
     def token_counts(self, keys: np.ndarray, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Counts in the filter of each token, of the one before it and of both as a pair."""
@@ -148,7 +150,7 @@ def _filter(entries: DataFrame, segments: int) -> np.ndarray:
         if current >= 0:
             yield finished()
 
-    placed = entries.withColumn("segment", F.expr(f"shiftrightunsigned(key, 33) % {segments}")).repartition("segment")
+    placed = entries.withColumn("segment", F.expr(f"shiftrightunsigned(shiftrightunsigned(key, 33) * {segments}L, 31)")).repartition("segment")
     out = np.zeros((segments, _SEGMENT_BITS // 8), np.uint8)
     for row in placed.sortWithinPartitions("segment").mapInArrow(run, "segment long, bits binary").toLocalIterator():
         out[row["segment"]] = np.frombuffer(bytes(row["bits"]), np.uint8)
