@@ -16,7 +16,7 @@ from wellspring.llm import (
     fingerprints,
     html_text,
     language_model,
-    license_scan,
+    license_notices,
     line_dedup,
     near_duplicates,
     packing,
@@ -53,11 +53,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence of each document (its most similar match) and all licence passages in it."""
-    found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"), keep=["doc_id"])
-    best = F.array_max(F.transform("licenses.matches", lambda m: F.struct(m["dice"].alias("dice"), m["license"].alias("license"))))
-    return found.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), F.col("licenses.matches").alias("matches"))
+def license_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that documents are placed under, each with its passages."""
+    return license_notices.license_passages(read_table(spark, data_dir, "documents"))
 
 
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
