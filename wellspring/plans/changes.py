@@ -15,7 +15,7 @@ from wellspring.operators.history import insert_new_keys, last_known_values, mer
 from wellspring.operators.reports import sum_by
 from wellspring.operators.staging import keep_first
 from wellspring.plans import wells
-from wellspring.sources.history import append_files, read_history
+from wellspring.sources.history import append_files, path_exists, read_history
 from wellspring.sources.versioned import publish, read_latest
 
 # Default moment for point-in-time rebuilds and for splitting the feed into a stored part
@@ -109,17 +109,31 @@ def merge_operators_after_cutoff(raw: DataFrame, table: str, cutoff: str = CUTOF
     return read_latest(spark, table)
 
 
-def raw_history(lines: DataFrame, manifest: DataFrame, history: str) -> DataFrame:
-    """Append the lines of every file listed in the manifest to the history, then run the
-    append again to show that a re-run adds nothing.
+def append_arrivals(lines: DataFrame, manifest: DataFrame, history: str) -> list[str]:
+    """Append the files of the manifest that the history lacks, by months of arrival, oldest first.
 
-    All new files are appended by one job, which commits them together; since a file is
-    never appended twice, the history holds the same rows whatever order files arrive in.
+    Each month's files are appended by one job and then listed as complete beside the history. A listed
+    file is never appended to again. One that a stopped run left half written isn't listed yet: the
+    next run adds the lines it lacks. Returns the months appended.
     """
-    listed = manifest.select(F.col("file_id").alias("__f"))
-    landed = wells.land(lines.join(listed, F.col("file_id") == F.col("__f"), "left_semi"))
+    spark, complete = lines.sparkSession, f"{history.rstrip('/')}_files"
+    files = manifest.select("file_id", F.trunc(utc_date("arrived_ts"), "month").alias("__month"))
+    if path_exists(spark, complete):
+        files = files.join(spark.read.parquet(complete), "file_id", "left_anti")
+    months = sorted(row[0] for row in files.select("__month").distinct().collect())
+    for month in months:
+        arrived = files.where(F.col("__month") == F.lit(month)).select("file_id")
+        listed = arrived.withColumnRenamed("file_id", "__f")
+        append_files(wells.land(lines.join(listed, F.col("file_id") == F.col("__f"), "left_semi")), history)
+        arrived.write.mode("append").parquet(complete)
+    return [month.isoformat() for month in months]
+
+
+def raw_history(lines: DataFrame, manifest: DataFrame, history: str) -> DataFrame:
+    """Append every file listed in the manifest to the history, then run the append again to show
+    that a re-run adds nothing."""
     for _ in range(2):
-        append_files(landed, history)
+        append_arrivals(lines, manifest, history)
     return read_history(lines.sparkSession, history).select(*wells.RAW_COLUMNS, "load_date")
 
 
