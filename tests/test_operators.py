@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wellspring.functions import canonical_api10, safe_date, safe_double, safe_us_date, surrogate_key
 from wellspring.operators.graph import connected_components
-from wellspring.operators.history import change_log, insert_new_keys, merge_latest, validity_intervals
+from wellspring.operators.history import change_log, new_keys, validity_intervals
 from wellspring.operators.imputation import most_common
 from wellspring.operators.reports import dense_rank_desc, top_k_per_group
 from wellspring.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
@@ -176,18 +176,10 @@ def test_approx_distinct_and_quantiles_within_bounds(spark):
         assert r["n"] == 2000 and abs(r["p50"] - 999.5) <= 0.01 * 2000
 
 
-def test_merges(spark):
-    existing = spark.createDataFrame([("a", 1, "old"), ("b", 5, "keep")], "k string, t int, v string")
-    updates = spark.createDataFrame([("a", 2, "new"), ("b", 3, "late"), ("c", 1, "added")], "k string, t int, v string")
-    merged = merge_latest(existing, updates, "k", [F.col("t").desc()])
-    assert sorted(map(tuple, merged.collect())) == [("a", 2, "new"), ("b", 5, "keep"), ("c", 1, "added")]
-    again = merge_latest(merged, updates, "k", [F.col("t").desc()])
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+def test_new_keys(spark):
     dim = spark.createDataFrame([("x", 1), (None, 2)], "name string, t int")
-    cand = spark.createDataFrame([("x", 9), (None, 9), ("y", 3)], "name string, t int")
-    out = insert_new_keys(dim, cand, "name")
-    assert sorted(map(tuple, out.collect()), key=str) == sorted([("x", 1), (None, 2), ("y", 3)], key=str)
-    assert insert_new_keys(out, cand, "name").count() == 3
+    candidates = spark.createDataFrame([("x", 9), (None, 9), ("y", 3)], "name string, t int")
+    assert [tuple(r) for r in new_keys(dim, candidates, "name").collect()] == [("y", 3)]
 
 
 def test_change_log_and_intervals(spark):

@@ -1,14 +1,14 @@
-"""Change tracking: per-load change classification, validity intervals, latest-wins merges
-and insert-only merges into existing tables."""
+"""Change tracking: per-load change classification, validity intervals, latest known values
+and the new keys of insert-only merges."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspring.operators.staging import keep_first, payload_equal
+from wellspring.operators.staging import payload_equal
 
 
 def change_log(
@@ -57,30 +57,10 @@ def validity_intervals(
     )
 
 
-def merge_latest(existing: DataFrame, updates: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """Upsert: per key, the latest row of ``existing`` and ``updates`` in ``order``.
-
-    New keys are inserted; an existing row is replaced only by a row that comes later in
-    ``order``; keys absent from ``updates`` are left untouched. Merging the same updates
-    again gives the same table. ``updates`` may carry extra ordering columns that
-    ``existing`` lacks; they are NULL for existing rows.
-    """
-    extra = [c for c in updates.columns if c not in existing.columns]
-    both = existing.select("*", *[F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in extra]).unionByName(
-        updates.select(*existing.columns, *extra)
-    )
-    return keep_first(both, [key], list(order)).select(*existing.columns)
-
-
-def insert_new_keys(existing: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
-    """Insert-only merge: ``existing`` unchanged plus the ``candidates`` whose key is new.
-
-    Keys are compared NULL-safely, so a NULL key is one key. Running it again adds nothing.
-    """
-    fresh = candidates.join(
-        existing.select(F.col(key).alias("__k")), F.col(key).eqNullSafe(F.col("__k")), "left_anti"
-    )
-    return existing.unionByName(fresh.select(*existing.columns))
+def new_keys(existing: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
+    """The ``candidates`` whose key ``existing`` lacks, for an insert-only merge. NULL is one key."""
+    known = existing.select(F.col(key).alias("__k"))
+    return candidates.join(known, F.col(key).eqNullSafe(F.col("__k")), "left_anti").select(*existing.columns)
 
 
 def last_known_values(df: DataFrame, key: str, columns: Sequence[str], order: Sequence[str], regained: str) -> DataFrame:

@@ -6,17 +6,19 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wellspring.functions import utc_date
 from wellspring.operators.history import change_log as classify_changes
-from wellspring.operators.history import insert_new_keys, last_known_values, merge_latest, validity_intervals
+from wellspring.operators.history import last_known_values, new_keys, validity_intervals
 from wellspring.operators.reports import sum_by
 from wellspring.operators.staging import keep_first
 from wellspring.plans import wells
+from wellspring.sources.buckets import merge_latest_into, read_buckets
 from wellspring.sources.history import append_files, path_exists, read_history
-from wellspring.sources.versioned import publish, read_latest
+from wellspring.sources.tables import write_table
 
 # Default moment for point-in-time rebuilds and for splitting the feed into a stored part
 # and a new batch: 2024-07-01 00:00:00 UTC.
@@ -65,48 +67,50 @@ def staged_as_of(lines: DataFrame, manifest: DataFrame, as_of: str = CUTOFF) ->
 
 
 def upsert_after_cutoff(raw: DataFrame, table: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Build the staged table from the rows loaded before ``cutoff``, then merge the rest in.
+    """Build the staged table from the rows loaded before ``cutoff``, then merge the rest in, twice to
+    show that the second merge changes nothing."""
+    before = F.col("load_ts_utc") < cutoff_ts(cutoff)
+    merge_batch(raw.where(before), table, "stored")
+    for name in ("batch", "batch again"):
+        merge_batch(raw.where(~before), table, name)
+    return staged_table(raw.sparkSession, table, raw.schema)
 
-    The stored table keeps the file and line of each record, so that a record only replaces
-    a stored one that comes earlier in the staging order. The merge is published as a new
-    version of the table; applying the same batch again publishes nothing new.
+
+def merge_batch(batch: DataFrame, table: str, name: str) -> DataFrame:
+    """Merge a batch of delivered lines into the stored staged table; returns the changed buckets.
+
+    The stored table keeps the file and line of each record, so that a record only replaces a stored
+    one that comes earlier in the staging order. ``name`` names the merge, should it have to be repeated.
     """
-    before = raw.where(F.col("load_ts_utc") < cutoff_ts(cutoff))
-    batch = raw.where(~(F.col("load_ts_utc") < cutoff_ts(cutoff)))
-    publish(wells.stage_with_position(before), table)
-    for _ in range(2):
-        merge_batch(batch, table)
-    return read_latest(raw.sparkSession, table).select(*wells.STAGED_COLUMNS)
+    return merge_latest_into(table, wells.stage_with_position(batch), "api10", wells.latest_order(), name)
+
 
+def staged_table(spark: SparkSession, table: str, feed_schema: StructType) -> DataFrame:
+    """The staged wells stored by :func:`merge_batch`, in the columns of the staged table."""
+    schema = wells.stage_with_position(spark.createDataFrame([], feed_schema)).schema
+    return read_buckets(spark, table, schema).select(*wells.STAGED_COLUMNS)
 
-def merge_batch(batch: DataFrame, table: str) -> bool:
-    """Merge a batch of delivered lines into the stored staged table; True if it changed."""
-    spark = batch.sparkSession
-    current = read_latest(spark, table)
-    updates = wells.stage_with_position(batch)
-    if current is None:
-        publish(updates, table)
-        return True
-    merged = merge_latest(current, updates, "api10", wells.latest_order())
-    changed = merged.exceptAll(current).limit(1).count() > 0
-    if changed:
-        publish(merged, table)
-    return changed
+
+def add_new_keys(found: DataFrame, table: str, key: str) -> DataFrame:
+    """Append the rows of ``found`` whose key (NULL is one) the stored ``table`` lacks, and return the table.
+
+    Stored rows are never written again. An append that was stopped is completed by the next one.
+    """
+    spark = found.sparkSession
+    if path_exists(spark, table):
+        new_keys(spark.read.parquet(table), found, key).write.mode("append").parquet(table)
+    else:
+        found.write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 def merge_operators_after_cutoff(raw: DataFrame, table: str, cutoff: str = CUTOFF) -> DataFrame:
     """Build the operator dimension from the rows loaded before ``cutoff``, then insert the
     operators first seen in the full staged table; run twice to show the second adds nothing."""
     before = raw.where(F.col("load_ts_utc") < cutoff_ts(cutoff))
-    publish(wells.dim_operators(wells.stage(before)), table)
-    full = wells.dim_operators(wells.stage(raw))
-    spark = raw.sparkSession
-    for _ in range(2):
-        current = read_latest(spark, table)
-        merged = insert_new_keys(current, full, "operator_name")
-        if merged.exceptAll(current).limit(1).count() > 0:
-            publish(merged, table)
-    return read_latest(spark, table)
+    for rows in (before, raw, raw):
+        operators = add_new_keys(wells.dim_operators(wells.stage(rows)), table, "operator_name")
+    return operators
 
 
 def append_arrivals(lines: DataFrame, manifest: DataFrame, history: str) -> list[str]:
@@ -180,21 +184,12 @@ def release_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def load_star(raw: DataFrame, tables: str) -> wells.Star:
     """Load a feed into the star stored under ``tables`` and return the stored star.
 
-    Dimensions gain the keys they lack and keep their existing rows; the fact is replaced. A
-    dimension without new keys is not written again.
+    Dimensions gain the keys they lack and keep their existing rows; the fact is replaced.
     """
-    spark = raw.sparkSession
-    star = wells.build_star(publish(wells.stage(raw), f"{tables}/staged_wells"))
-    stored = {}
-    for name, key in (("wells", "well_keyhash"), ("operators", "operator_keyhash"), ("locations", "location_keyhash")):
-        table, found = f"{tables}/dim_{name}", getattr(star, name)
-        current = read_latest(spark, table)
-        if current is None:
-            stored[name] = publish(found, table)
-            continue
-        lacking = found.join(current.select(key), key, "left_anti")
-        stored[name] = current if lacking.isEmpty() else publish(insert_new_keys(current, found, key), table)
-    return wells.Star(**stored, fact=publish(star.fact, f"{tables}/fact_production"))
+    star = wells.build_star(write_table(wells.stage(raw), tables, "stage", "staged_wells"))
+    keys = {"wells": "well_keyhash", "operators": "operator_keyhash", "locations": "location_keyhash"}
+    stored = {name: add_new_keys(getattr(star, name), f"{tables}/dim_{name}", key) for name, key in keys.items()}
+    return wells.Star(**stored, fact=write_table(star.fact, tables, "star", "fact_production"))
 
 
 def store_from_merged_star(raw: DataFrame, tables: str, cutoff: str = CUTOFF) -> DataFrame:

@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 from wellspring.functions import utc_date
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a write into ``path`` or one of its folders was committed.
+def path_exists(spark: SparkSession, path: str, markers: tuple[str, ...] = ("_SUCCESS", "*/_SUCCESS")) -> bool:
+    """True when a write into ``path`` or one of its folders was committed, or ``path`` holds other ``markers``.
 
     What a stopped job left behind before its commit doesn't count.
     """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return any(
-        len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(hpath, marker)) or []) > 0 for marker in ("_SUCCESS", "*/_SUCCESS")
-    )
+    return any(len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(hpath, marker)) or []) > 0 for marker in markers)
 
 
 def append_files(

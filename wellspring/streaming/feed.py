@@ -3,9 +3,9 @@
 Files are picked up in the order they land (file modification time), a bounded number per
 micro-batch, and the query runs until everything that has landed is processed
 (``availableNow``); calling the job again resumes from the saved progress in its checkpoint
-folder. Every micro-batch's writes are idempotent - appends keyed by the batch id, tables
-published as the version named by the batch id - so a batch replayed after a stop
-gives the same result and progress is exactly once.
+folder. Every micro-batch's writes can be repeated - appends are partitions named by the batch id,
+merges bear its name - so a batch replayed after a stop gives the same result and progress is
+exactly once.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 from wellspring.functions import has_digit, safe_double, utc_date
 from wellspring.operators.reports import exact_parts
 from wellspring.operators.staging import keep_first
-from wellspring.plans import wells
+from wellspring.plans import changes, wells
+from wellspring.sources.buckets import merge_latest_into, read_buckets, replace_buckets
 from wellspring.sources.history import path_exists
-from wellspring.sources.versioned import publish_version, read_before, read_latest, version_before
 
 FEED_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in wells.SOURCE_COLUMNS]
@@ -98,12 +98,6 @@ def run_dead_letters(stream: DataFrame, sink: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _accumulate(prev: DataFrame | None, delta: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-    """Add ``delta`` counts to ``prev`` per key (NULL a key value)."""
-    both = delta if prev is None else prev.unionByName(delta)
-    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-
-
 def write_log_batch(rows: DataFrame, log: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows as partition ``batch=<id>`` of the append-only ``log``.
 
@@ -113,180 +107,68 @@ def write_log_batch(rows: DataFrame, log: str, batch_id: int, partition_by: Sequ
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{log.rstrip('/')}/batch={batch_id}")
 
 
-def read_log(spark: SparkSession, log: str, before: int | None = None, after: int | None = None) -> DataFrame | None:
-    """The rows of ``log`` from batches in ``(after, before)`` (open bounds), or None if empty.
-
-    The bounds are on the partition column, so batches outside them are never read.
-    """
+def read_log(spark: SparkSession, log: str) -> DataFrame:
+    """The rows of ``log`` with their ``batch``."""
     if not path_exists(spark, log):
-        return None
-    rows = spark.read.parquet(log)
-    if before is not None:
-        rows = rows.where(F.col("batch") < F.lit(before))
-    if after is not None:
-        rows = rows.where(F.col("batch") > F.lit(after))
-    return rows
-
-
-def latest_records(log: DataFrame) -> DataFrame:
-    """The latest record per well id among the rows of a staged log (merge on read)."""
-    return keep_first(log, ["api10"], wells.latest_order()).drop("batch")
-
-
-# By default, every this many micro-batches the latest record per well is compacted into a
-# new base.
-COMPACT_EVERY = 16
-
-
-def current_state(
-    spark: SparkSession, log: str, base: str, before: int | None = None, base_before: int | None = None
-) -> DataFrame | None:
-    """Log rows and compacted base rows that together hold every well's latest record.
-
-    The newest base version older than ``base_before`` (default ``before``; no bound when
-    both are None) is combined with the log rows of later batches before ``before`` only, so
-    old log partitions stay out of the read.
-    """
-    bound = base_before if base_before is not None else before
-    k = version_before(spark, base, bound if bound is not None else 1 << 62)
-    recent = read_log(spark, log, before=before, after=k)
-    if k is None:
-        return recent
-    compacted = spark.read.parquet(f"{base}/v={k}").withColumn("batch", F.lit(k))
-    return compacted if recent is None else compacted.unionByName(recent)
-
-
-def maybe_compact(spark: SparkSession, log: str, base: str, batch_id: int, every: int = COMPACT_EVERY) -> None:
-    """After every ``every``-th batch, publish the latest records as base version ``batch_id``.
-
-    The new base is built from strictly older base versions and the log up to this batch,
-    so replaying the batch rebuilds the same version without reading it.
-    """
-    if every <= 0 or batch_id % every != every - 1:
-        return
-    state = current_state(spark, log, base, before=batch_id + 1, base_before=batch_id)
-    if state is not None:
-        publish_version(latest_records(state), base, batch_id)
+        raise RuntimeError("no micro-batch has been processed yet")
+    return spark.read.parquet(log)
 
 
-def run_incremental_ingest(stream: DataFrame, root: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> None:
+def run_incremental_ingest(stream: DataFrame, root: str, checkpoint: str) -> None:
     """Per micro-batch: append raw history, quarantine keyless rows, upsert the staged wells.
 
-    ``root`` holds ``raw_history`` (by micro-batch and load day), ``dead_letters`` (by
-    micro-batch) and ``staged_log``. All are keyed by the micro-batch, so the parts of one
-    delivered file may arrive in several. For the staged table each batch appends its latest record per well (with file and line, so a
-    late file never replaces a newer record) and the staged table is the latest record per
-    well over the log (:func:`staged_result`). A batch writes only its own rows, never the
-    whole staged table; every ``compact_every`` batches the latest records are compacted into
-    ``staged_base`` so reads skip the older log partitions.
+    ``root`` holds ``raw_history`` (by micro-batch and load day), ``dead_letters`` (by micro-batch)
+    and ``staged_wells``. The parts of one delivered file may arrive in several micro-batches. The
+    staged wells are stored in hash buckets of their id, with file and line, so a late file never
+    replaces a newer record; a batch rewrites only buckets in which a record got newer.
     """
-    history = f"{root}/raw_history"
-    dlq = f"{root}/dead_letters"
-    log = f"{root}/staged_log"
-    base = f"{root}/staged_base"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_log_batch(batch.withColumn("load_date", utc_date("load_ts_utc")), history, batch_id, ["load_date"])
-        write_log_batch(batch.where(F.col("api10").isNull()), dlq, batch_id)
-        write_log_batch(wells.stage_with_position(batch), log, batch_id)
-        maybe_compact(batch.sparkSession, log, base, batch_id, compact_every)
+        write_log_batch(batch.withColumn("load_date", utc_date("load_ts_utc")), f"{root}/raw_history", batch_id, ["load_date"])
+        write_log_batch(batch.where(F.col("api10").isNull()), f"{root}/dead_letters", batch_id)
+        changes.merge_batch(batch, f"{root}/staged_wells", f"batch {batch_id}")
 
     _run(stream, checkpoint, handle, "incremental_feed_ingest")
 
 
 def staged_result(spark: SparkSession, root: str) -> DataFrame:
     """The current staged wells of an incremental ingest, in the staged table's columns."""
-    state = current_state(spark, f"{root}/staged_log", f"{root}/staged_base")
-    if state is None:
-        raise RuntimeError("no micro-batch has been processed yet")
-    return latest_records(state).select(*wells.STAGED_COLUMNS)
-
+    return changes.staged_table(spark, f"{root}/staged_wells", FEED_SCHEMA)
 
-BASIN_SUMS = ["wells"] + [f"{p}_{m}" for m in wells.MEASURES for p in ("sum", "rest", "n")]
 
+def _basin_sums(rows: DataFrame) -> DataFrame:
+    """Well counts and volume totals by bucket and basin, in parts that add up exactly."""
+    basin = F.when(~F.coalesce(has_digit("basin"), F.lit(False)), F.col("basin"))
+    parts = {m: exact_parts(safe_double(m)) for m in wells.MEASURES}
+    return rows.groupBy("bucket", basin.alias("basin")).agg(
+        F.count(F.lit(1)).alias("wells"),
+        *[F.sum(main).alias(f"sum_{m}") for m, (main, _) in parts.items()],
+        *[F.sum(rest).alias(f"rest_{m}") for m, (_, rest) in parts.items()],
+    )
 
-def _contribution(df: DataFrame, sign: int) -> DataFrame:
-    """A well's signed contribution to its basin: +1 when added, -1 when replaced.
 
-    Value counts travel with the sums, so a total whose values were all retracted goes
-    back to NULL instead of 0.
-    """
-    basin = F.when(~F.coalesce(has_digit("basin"), F.lit(False)), F.col("basin"))
-    cols = []
-    for m in wells.MEASURES:
-        v = safe_double(m)
-        main, rest = exact_parts(v)
-        cols += [
-            (F.lit(sign) * main).alias(f"sum_{m}"),
-            (F.lit(sign) * rest).alias(f"rest_{m}"),
-            (F.lit(sign) * v.isNotNull().cast("long")).alias(f"n_{m}"),
-        ]
-    return df.select(basin.alias("basin"), F.lit(sign).cast("long").alias("wells"), *cols)
-
-
-def run_basin_totals(stream: DataFrame, root: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> None:
+def run_basin_totals(stream: DataFrame, root: str, checkpoint: str) -> None:
     """Keep per-basin well counts and volume totals, each well counted with its latest record.
 
-    Per micro-batch, the batch's latest record of each well is compared with the latest
-    stored record of the same wells (from the append-only log of earlier batches); only wells
-    whose record got newer change the totals, by removing their old contribution and adding
-    the new one. The batch's records are appended to the log and the totals (one row per
-    basin) are published as the batch's version, so neither grows the cost of a batch by
-    rewriting all wells.
+    The latest record of each well is stored in hash buckets of its id, and the totals by bucket and
+    basin. A micro-batch adds up again only the buckets in which a record got newer.
     """
-    log = f"{root}/latest_log"
-    base = f"{root}/latest_base"
-    totals_table = f"{root}/basin_totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keyed = batch.where(F.col("api10").isNotNull())
-        fresh = keep_first(keyed, ["api10"], wells.latest_order()).select(
-            "api10", "basin", *wells.MEASURES, *wells.LATEST_ORDER
-        )
-        earlier = current_state(spark, log, base, before=batch_id)
-        prev_totals = read_before(spark, totals_table, batch_id)
-        changed = None
-        if earlier is None:
-            winners, replaced = fresh, None
-        else:
-            touched = earlier.join(fresh.select(F.col("api10").alias("__k")), F.col("api10") == F.col("__k"), "left_semi")
-            prev = latest_records(touched)
-            old = prev.select(*[F.col(c).alias(f"o_{c}") for c in fresh.columns])
-            cand = fresh.join(old, F.col("api10") == F.col("o_api10"), "left")
-            newer = F.col("o_api10").isNull() | (
-                F.struct(*[F.col(c) for c in wells.LATEST_ORDER])
-                > F.struct(*[F.col(f"o_{c}") for c in wells.LATEST_ORDER])
-            )
-            changed = cand.where(newer).cache()
-            winners = changed.select(*fresh.columns)
-            replaced = changed.where(F.col("o_api10").isNotNull()).select(
-                *[F.col(f"o_{c}").alias(c) for c in fresh.columns]
-            )
-        delta = _contribution(winners, 1)
-        if replaced is not None:
-            delta = delta.unionByName(_contribution(replaced, -1))
-        publish_version(_accumulate(prev_totals, delta, ["basin"], BASIN_SUMS), totals_table, batch_id)
-        write_log_batch(fresh, log, batch_id)
-        maybe_compact(spark, log, base, batch_id, compact_every)
-        if changed is not None:
-            changed.unpersist()
+        latest = keep_first(batch.where(F.col("api10").isNotNull()), ["api10"], wells.latest_order())
+        latest = latest.select("api10", "basin", *wells.MEASURES, *wells.LATEST_ORDER)
+        changed = merge_latest_into(f"{root}/latest_records", latest, "api10", wells.latest_order(), f"batch {batch_id}")
+        replace_buckets(_basin_sums(changed), f"{root}/basin_totals")
 
     _run(stream, checkpoint, handle, "streaming_basin_totals")
 
 
 def basin_totals_result(spark: SparkSession, root: str) -> DataFrame:
-    current = read_latest(spark, f"{root}/basin_totals")
-    if current is None:
-        raise RuntimeError("no micro-batch has been processed yet")
-    return current.where(F.col("wells") > 0).select(
-        "basin",
-        F.col("wells").cast("long"),
-        *[
-            F.when(F.col(f"n_{m}") > 0, F.col(f"sum_{m}").cast("double") + F.col(f"rest_{m}")).alias(f"sum_{m}")
-            for m in wells.MEASURES
-        ],
-    )
+    """The current totals, one row per basin."""
+    schema = _basin_sums(spark.createDataFrame([], FEED_SCHEMA).withColumn("bucket", F.lit(0))).schema
+    totals = [(F.sum(f"sum_{m}").cast("double") + F.sum(f"rest_{m}")).alias(f"sum_{m}") for m in wells.MEASURES]
+    stored = read_buckets(spark, f"{root}/basin_totals", schema)
+    return stored.groupBy("basin").agg(F.sum("wells").alias("wells"), *totals)
 
 
 VOLUME_SUMS = ["row_count", "keyless_rows", "late_rows"]
@@ -294,15 +176,15 @@ LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
 
 
 def run_daily_volume(stream: DataFrame, files: DataFrame, root: str, checkpoint: str) -> None:
-    """Per micro-batch, add the batch's rows, keyless rows, files and late rows per batch day
-    and source to the running counts; no row is ever dropped as late.
+    """Per micro-batch, store its rows, keyless rows, files and late rows per batch day and source.
+
+    The result adds up the micro-batches; no row is ever dropped as late.
 
     ``files`` is the file manifest (``file_id``, ``record_source``, ``batch_ts``,
     ``arrived_ts``), joined to the stream to find each row's source and lateness. The file ids
     seen are logged per micro-batch and counted when the result is read, so a file that comes in
     several batches counts once.
     """
-    table = f"{root}/daily_feed_volume"
     manifest = files.select(
         F.col("file_id").alias("__f"),
         "record_source",
@@ -318,16 +200,14 @@ def run_daily_volume(stream: DataFrame, files: DataFrame, root: str, checkpoint:
         )
         seen = rows.select(utc_date("load_ts_utc").alias("batch_day"), "record_source", "file_id").distinct()
         write_log_batch(seen, f"{root}/seen_files", batch_id)
-        prev = read_before(batch.sparkSession, table, batch_id)
-        publish_version(_accumulate(prev, delta, ["batch_day", "record_source"], VOLUME_SUMS), table, batch_id)
+        write_log_batch(delta, f"{root}/daily_feed_volume", batch_id)
 
     _run(stream, checkpoint, handle, "daily_feed_volume")
 
 
 def daily_volume_result(spark: SparkSession, root: str) -> DataFrame:
-    current = read_latest(spark, f"{root}/daily_feed_volume")
-    if current is None:
-        raise RuntimeError("no micro-batch has been processed yet")
+    volume = read_log(spark, f"{root}/daily_feed_volume")
+    current = volume.groupBy("batch_day", "record_source").agg(*[F.sum(c).alias(c) for c in VOLUME_SUMS])
     seen = read_log(spark, f"{root}/seen_files").select("batch_day", "record_source", "file_id").distinct()
     files = seen.groupBy(F.col("batch_day").alias("__d"), F.col("record_source").alias("__s")).agg(F.count("file_id").alias("files"))
     same = F.col("batch_day").eqNullSafe(F.col("__d")) & F.col("record_source").eqNullSafe(F.col("__s"))
@@ -367,21 +247,18 @@ def run_late_file_alerts(stream: DataFrame, root: str, checkpoint: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         timed = batch.where("arrived_ts IS NOT NULL AND batch_ts IS NOT NULL")
         seen = timed.select("arrived_ts", "batch_ts")
-        earlier = read_before(batch.sparkSession, newest, batch_id)
-        seen = seen if earlier is None else seen.unionByName(earlier)
+        if batch_id > 0:
+            seen = seen.unionByName(batch.sparkSession.read.schema(seen.schema).parquet(f"{newest}/batch={batch_id - 1}"))
         arrivals = seen.groupBy("arrived_ts").agg(F.max("batch_ts").alias("batch_ts"))
         late = timed.join(_newest_before(arrivals), "arrived_ts").where(F.col("newest_batch_ts") > F.col("batch_ts"))
         write_log_batch(late.select(*MANIFEST_SCHEMA.names, "newest_batch_ts"), alerts, batch_id)
         last = arrivals.agg(F.max(F.unix_micros("arrived_ts"))).first()[0]
         kept = arrivals.groupBy(F.unix_micros("arrived_ts") == F.lit(last)).agg(F.max(F.struct("batch_ts", "arrived_ts")).alias("kept"))
-        publish_version(kept.select("kept.arrived_ts", "kept.batch_ts"), newest, batch_id)
+        write_log_batch(kept.select("kept.arrived_ts", "kept.batch_ts"), newest, batch_id)
 
     _run(stream, checkpoint, handle, "late_file_alerts")
 
 
 def late_file_alerts_result(spark: SparkSession, root: str) -> DataFrame:
     """All alerts raised so far, one per late file."""
-    alerts = read_log(spark, f"{root}/late_file_alerts")
-    if alerts is None:
-        raise RuntimeError("no micro-batch has been processed yet")
-    return alerts.select(*MANIFEST_SCHEMA.names, "newest_batch_ts")
+    return read_log(spark, f"{root}/late_file_alerts").select(*MANIFEST_SCHEMA.names, "newest_batch_ts")
