@@ -42,3 +42,15 @@ def test_templates_carry_verdicts_to_other_pages(spark):
     for r in judge_urls(pages, RULES).collect():
         assert r["verdict"] == ("block" if r["path"].startswith("/ads/") else "allow"), r
         assert r["template"].endswith("/*/*") or r["template"].endswith("/*/p"), r
+
+
+def test_templates_reach_to_any_depth(spark):
+    top = "/".join("abcdefghijkl")
+    rules = [f"block one.com/{top}/ads/", f"allow one.com/{top}/news/"]
+    urls = [f"http://{host}/{top}/{part}/{n}" for host in ("one.com", "two.com") for part in ("ads", "news") for n in range(20)]
+    urls += ["http://three.com/" + "/".join(map(str, range(300)))]
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert len(got) == len(urls)
+    for r in (r for r in got if r["page_id"] < 80):
+        part = "ads" if "/ads/" in r["path"] else "news"
+        assert (r["verdict"], r["template"]) == ("block" if part == "ads" else "allow", f"/{top}/{part}/*"), r

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,11 +47,15 @@ def _smoothed(blocked: Column, judged: Column, prior: Column | float, weight: fl
     return (blocked + weight * (F.lit(prior) if isinstance(prior, float) else prior)) / (judged + weight)
 
 
-def _templates(pages: DataFrame, depth: int, min_pages: int, min_share: float) -> DataFrame:
-    """Add ``template``: the path with variable and like-judged segments as wildcards."""
-    deepest = pages.agg(F.max(F.size("segments"))).first()[0] or 0
+def _templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """Add ``template``: the path with variable and like-judged segments as wildcards.
+
+    Each pass decides one level of the trees of all hosts and stores the pages with it. The walk ends
+    where fewer than ``min_pages`` pages of a host share a template: all deeper segments are wildcards.
+    """
+    level, ended = 0, []
     pages = pages.withColumn("template", F.lit(""))
-    for level in range(min(deepest, depth)):
+    while True:
         value = F.get("segments", F.lit(level))
         children = stored(
             pages.where(value.isNotNull())
@@ -61,31 +66,35 @@ def _templates(pages: DataFrame, depth: int, min_pages: int, min_share: float) -
         parents = children.groupBy("host", "template").agg(
             F.sum("n").alias("all_n"), F.sum("judged").alias("all_judged"), F.sum("blocked").alias("all_blocked")
         )
+        if parents.where(F.col("all_n") >= min_pages).isEmpty():
+            wildcards = F.repeat(F.lit("/*"), F.size("segments") - level)
+            return reduce(DataFrame.unionByName, ended, pages.withColumn("template", F.concat("template", wildcards)))
         rate = F.col("all_blocked") / F.col("all_judged")
         spread = F.sqrt(rate * (1 - rate) / F.col("judged")) + 1 / F.col("judged")
         differs = F.abs(F.col("blocked") / F.col("judged") - rate) > 2 * spread
-        fixed = stored(
+        fixed = (
             children.where(F.col("n") >= min_pages)
             .join(parents, ["host", "template"])
             .where((F.col("n") >= min_share * F.col("all_n")) & (differs | (F.col("judged") == 0) | (F.col("n") == F.col("all_n"))))
-            .select("host", "template", "value", F.lit(True).alias("fixed")),
-            "url_fixed_branches",
+            .select("host", "template", "value", F.lit(True).alias("fixed"))
         )
         step = F.when(F.col("fixed"), F.col("value")).otherwise("*")
-        pages = (
+        pages = stored(
             pages.withColumn("value", value)
             .join(fixed, ["host", "template", "value"], "left")
             .withColumn("template", F.when(F.col("value").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), step)))
-            .drop("value", "fixed")
+            .drop("value", "fixed"),
+            "url_levels",
         )
-    return pages
+        level += 1
+        ended.append(pages.where(F.size("segments") <= level))
+        pages = pages.where(F.size("segments") > level)
 
 
 def judge_urls(
     pages: DataFrame,
     rules: list[str],
     id_column: str = "page_id",
-    depth: int = 8,
     min_pages: int = 5,
     min_share: float = 0.02,
     weight: float = 4.0,
@@ -100,7 +109,7 @@ def judge_urls(
     ``weight`` pages of the same template on all hosts, and that again by all judged pages.
 
     A segment value stays apart in the tree if it holds ``min_pages`` pages and ``min_share`` of
-    its siblings'. Segments from number ``depth`` on are taken as one. Repeated rows are judged alike.
+    its siblings'. Repeated rows are judged alike.
     """
     parts = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     url = F.coalesce(F.col("url"), F.lit(""))
@@ -110,11 +119,11 @@ def judge_urls(
         F.regexp_extract(url, parts, 2).alias("path"),
     )
     found = _judge([Rule.parse(r) for r in rules], F.col("host"), F.col("path"))
-    segments = F.filter(F.split("path", "/", depth + 1), lambda s: s != "")
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
     rows = rows.select("*", found.alias("found"), segments.alias("segments")).withColumn(
         "blocked", (F.col("found.verdict") == "block").cast("int")
     )
-    rows = stored(_templates(rows, depth, min_pages, min_share), "url_templates")
+    rows = stored(_templates(rows, min_pages, min_share), "url_templates")
     own = rows.groupBy("host", "template").agg(F.count("blocked").alias("judged"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
     own = stored(own, "url_template_counts")
     total = own.agg(F.sum("blocked"), F.sum("judged")).first()
