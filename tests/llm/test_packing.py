@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.cases import documents, prose
-from wellspring.llm.packing import pack_documents, plan_packing
+from wellspring.llm.packing import WEIGHTS, pack_documents, plan_packing
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -63,3 +63,25 @@ def test_plan_respects_all_capacities(rule, capacities):
         assert all(a + n == b for (a, n), (b, _) in zip(parts, parts[1:]))
     if capacities[1] == 2048:
         assert len(used) <= 1.01 * sum(n * c for n, c in lengths.items()) / 2048 + 1
+
+
+def test_every_capacity_chooses_among_sequences():
+    """After the longer pieces, 1500 and 800 + 700 tokens leave equal room for the last piece."""
+    lengths = {1500: 1, 800: 1, 700: 1, 300: 1}
+
+    def partner(documents, weights):
+        plan = plan_packing(lengths, (2048, documents, 2048.0**2), weights)
+        sequence = {length: first for length, _, _, first, _ in plan.tolist()}
+        return [n for n in (1500, 800, 700) if sequence[n] == sequence[300]]
+
+    assert partner(2048, WEIGHTS) == [1500]  # the least attention cost is left there
+    assert partner(4, (1.0, 0.2, 0.1)) == [800, 700]  # the fewest further documents are left there
+    assert partner(2048, (1.0, 0.2, 0.1)) == [1500]  # so many are allowed that the count hardly differs
+
+
+def test_weights_cost_no_sequences():
+    rng = np.random.default_rng(5)
+    lengths = {int(n): int(c) for n, c in zip(rng.integers(1, 2049, 900), rng.integers(1, 60, 900))}
+    used = [plan_packing(lengths, (2048, 2048, 2048.0**2), w) for w in (WEIGHTS, (1.0, 0.0, 0.0))]
+    weighted, plain = (int((plan[:, 3] + plan[:, 2]).max()) for plan in used)
+    assert weighted <= plain + 1

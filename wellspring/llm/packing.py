@@ -22,6 +22,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wellspring.llm.batches import slices, stored
 
+#: Weights of tokens, document count and attention cost where a sequence is chosen. Tokens come first; the
+#: others tell apart sequences with like room, which doesn't cost sequences.
+WEIGHTS = (1.0, 0.1, 0.1)
+
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -97,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_column:
 def plan_packing(
     lengths: dict[int, int],
     capacities: tuple[float, float, float],
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] = WEIGHTS,
     rule: str = "norm",
 ) -> np.ndarray:
     """Places for ``lengths`` (length to count): rows of (length, first rank, count, first sequence, offset).
@@ -154,7 +158,7 @@ def pack_documents(
     tokens: int = 2048,
     documents: int | None = None,
     attention: float | None = None,
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] = WEIGHTS,
     rule: str = "norm",
     id_column: str = "doc_id",
     bucket_rows: int = 20_000,
