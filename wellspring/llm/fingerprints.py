@@ -23,6 +23,10 @@ from wellspring.llm.batches import EXACT, ngram_hashes, owners, slices, tokens,
 
 STRONG, LANES, GRAM = 4, 128, 3
 
+#: The most buckets that neighbouring documents are cut into: their first ids are sent to all workers.
+#: Larger tables have larger buckets, which are sorted and read as streams.
+MOST_BUCKETS = 20_000
+
 
 def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The strong lanes and the trigram lanes of whole texts, a row per text.
@@ -87,7 +91,7 @@ def with_next_text(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     """
     key = F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63)))
     rows = docs.select(key.alias("key"), F.col(id_column), F.col(text).alias("text"))
-    buckets = 1 + rows.count() // bucket_rows
+    buckets = min(1 + rows.count() // bucket_rows, MOST_BUCKETS)
     shares = [i / buckets for i in range(buckets)]
     cuts = rows.agg(F.min("key"), F.percentile_approx("key", shares, max(10_000, 10 * buckets))).first()
     first = np.unique(np.array([cuts[0], *(cuts[1] or [])] if cuts[0] is not None else [0], np.int64))
