@@ -9,6 +9,10 @@ doubles in plain decimal notation (``28339088.0``, never exponent form).
 
 from __future__ import annotations
 
+import os
+import shutil
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,17 +153,52 @@ def export_csv(df: DataFrame, folder: str, order_by: list[str | Column] | None =
     """Write ``df`` as exactly one CSV file into ``folder``; return the file's path.
 
     The folder is replaced in full on each export (Spark's overwrite mode) and then holds the
-    one CSV file and the job's success marker. Rows are sorted and formatted in parallel and
-    numbered in their order; one task then puts the finished lines into the file, sorting
-    them by that number only (spilling if need be). No row passes through the driver. An empty
+    one CSV file and the job's success marker. No row passes through the driver. An empty
     result still gets its header line.
+
+    In a folder that all machines reach by its path, tasks write parts in order and then copy each
+    to its place in the one file. Other storage can't write a file at several places: there, rows are
+    sorted and formatted in parallel, and one task puts the lines into the file by their number.
     """
-    out = as_text(df.orderBy(*order_by) if order_by else df)
+    spark, out = df.sparkSession, as_text(df.orderBy(*order_by) if order_by else df)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    if uri.getScheme() == "file":
+        out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
+        _join_parts(spark, uri.getPath(), out.columns)
+        return spark.read.text(folder).inputFiles()[0]
     place = "__place"
     numbered = out.select(F.monotonically_increasing_id().alias(place), *[F.col(f"`{c}`") for c in out.columns])
     one = numbered.repartition(1).sortWithinPartitions(place).drop(place)
     one.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
-    return df.sparkSession.read.text(folder).inputFiles()[0]
+    return spark.read.text(folder).inputFiles()[0]
+
+
+def _join_parts(spark: SparkSession, folder: str, columns: list[str]) -> None:
+    """Make one file of the CSV parts just written to ``folder``, each copied to its place by a task."""
+    parts = sorted((p for p in os.listdir(folder) if p.startswith("part-")), key=lambda p: int(p.split("-")[1]))
+    if len(parts) == 1:
+        return
+    whole = f"{folder}/_joined"  # readers skip names that start so
+    with open(f"{folder}/{parts[0]}", "rb") as first, open(whole, "wb") as file:
+        header = file.write(b"".join(islice(first, 1 + "".join(columns).count("\n"))))
+    places, end = [], header
+    for part in parts:
+        places.append((f"{folder}/{part}", end))
+        end += os.path.getsize(f"{folder}/{part}") - header
+
+    def copy(place: tuple[str, int]) -> None:
+        with open(place[0], "rb") as part, open(whole, "r+b") as file:
+            part.seek(header)
+            file.seek(place[1])
+            shutil.copyfileobj(part, file, 1 << 20)
+
+    spark.sparkContext.parallelize(places, len(places)).foreach(copy)
+    for part in parts:
+        os.remove(f"{folder}/{part}")
+        if os.path.exists(f"{folder}/.{part}.crc"):
+            os.remove(f"{folder}/.{part}.crc")
+    os.rename(whole, f"{folder}/{parts[0]}")
 
 
 def csv_lines(spark: SparkSession, path: str) -> DataFrame:
