@@ -121,17 +121,20 @@ def _payload() -> Column:
 def duplicate_records(raw: DataFrame) -> DataFrame:
     """Well ids delivered more than once, with their rows, loads, files, payloads and exact repeats."""
     keyed = raw.where(F.col("api10").isNotNull())
-    stats = keyed.groupBy("api10").agg(
-        F.count(F.lit(1)).cast("long").alias("row_count"),
-        F.countDistinct("load_ts_utc").cast("long").alias("loads"),
-        F.countDistinct("file_id").cast("long").alias("files"),
-        F.countDistinct(_payload()).cast("long").alias("payloads"),
-        F.countDistinct(F.struct(*[F.col(c) for c in wells.RAW_COLUMNS])).cast("long").alias("__whole"),
-    )
-    return stats.where(F.col("row_count") > 1).select(
-        "api10", "row_count", "loads", "files", "payloads",
-        (F.col("row_count") - F.col("__whole")).cast("long").alias("exact_repeats"),
-    )
+    # Whole rows are shuffled once, to where all rows of their well and payload are: both are counted
+    # there. From then on only ids, numbers and times move.
+    lines = keyed.repartition(*wells.SOURCE_COLUMNS).groupBy(*wells.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    payloads = lines.groupBy(*wells.SOURCE_COLUMNS).agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("lines"))
+    contents = payloads.groupBy("api10").agg(
+        F.sum("copies").alias("row_count"),
+        F.count(F.lit(1)).alias("payloads"),
+        F.sum(F.col("copies") - F.col("lines")).alias("exact_repeats"),
+    )
+    origins = keyed.groupBy(F.col("api10").alias("__id")).agg(
+        F.countDistinct("load_ts_utc").alias("loads"), F.countDistinct("file_id").alias("files")
+    )
+    repeated = contents.where(F.col("row_count") > 1).join(origins, F.col("api10") == F.col("__id"))
+    return repeated.select("api10", "row_count", "loads", "files", "payloads", "exact_repeats")
 
 
 def conflicting_records(raw: DataFrame) -> DataFrame:
