@@ -226,7 +226,9 @@ def staged_at_months(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 def basin_report_at(states: DataFrame, month: str) -> DataFrame:
     """The basin report as it stood at a month start, with fill values fitted on what was known then."""
     at = F.lit(month).cast("date")
-    staged = wells.stage(states.where((F.col("since") <= at) & (F.col("until").isNull() | (F.col("until") > at))))
+    # The states of a well follow each other, so each well has at most one at any month start.
+    then = states.where((F.col("since") <= at) & (F.col("until").isNull() | (F.col("until") > at)))
+    staged = wells.stage(then, assume_unique=True)
     cleansed = wells.mart(wells.metric_store(wells.store_base(staged), wells.fit_rules(wells.build_star(staged))), "cleansed")
     sums = {f"sum_{m}": f"{m}_cleansed" for m in wells.MEASURES}
     report = sum_by(cleansed.withColumnRenamed("basin_cleansed", "basin"), ["basin"], sums, "wells")
