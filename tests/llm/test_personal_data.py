@@ -105,3 +105,10 @@ def test_no_python_on_executors_and_nothing_to_learn_from(spark):
     assert "Python" not in plan and "Arrow" not in plan
     assert sorted((r["doc_id"], r["spans"]) for r in found.collect()) == [(1, []), (2, [])]
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_examples_come_from_every_strict_span(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "concat('mail a', id, '@b.example') AS text")
+    spans = personal_data.propose_spans(docs)
+    counts = personal_data.labelled_examples(spans).groupBy("label").count().collect()
+    assert {r["label"]: r["count"] for r in counts} == {1.0: 6000, 0.0: 6000}
