@@ -16,6 +16,7 @@ from wellspring.operators.history import last_known_values, new_keys, validity_i
 from wellspring.operators.reports import sum_by
 from wellspring.operators.staging import keep_first
 from wellspring.plans import wells
+from wellspring.session import run_root
 from wellspring.sources.buckets import merge_latest_into, read_buckets
 from wellspring.sources.history import append_files, path_exists, read_history
 from wellspring.sources.tables import write_table
@@ -82,7 +83,8 @@ def merge_batch(batch: DataFrame, table: str, name: str) -> DataFrame:
     The stored table keeps the file and line of each record, so that a record only replaces a stored
     one that comes earlier in the staging order. ``name`` names the merge, should it have to be repeated.
     """
-    return merge_latest_into(table, wells.stage_with_position(batch), "api10", wells.latest_order(), name)
+    updates = wells.stage_with_position(batch)
+    return merge_latest_into(table, updates, "api10", wells.latest_order(), name, derived=wells.staged_hashes())
 
 
 def staged_table(spark: SparkSession, table: str, feed_schema: StructType) -> DataFrame:
@@ -116,20 +118,25 @@ def merge_operators_after_cutoff(raw: DataFrame, table: str, cutoff: str = CUTOF
 def append_arrivals(lines: DataFrame, manifest: DataFrame, history: str) -> list[str]:
     """Append the files of the manifest that the history lacks, by months of arrival, oldest first.
 
-    Each month's files are appended by one job and then listed as complete beside the history. A listed
-    file is never appended to again. One that a stopped run left half written isn't listed yet: the
-    next run adds the lines it lacks. Returns the months appended.
+    The lines are first stored by month in a folder of this run, so that each month reads only its own. Each month's files are appended by one job and then listed as complete beside the
+    history. A listed file is never appended to again. One that a stopped run left half written isn't listed
+    yet: the next run adds the lines it lacks. Returns the months appended.
     """
     spark, complete = lines.sparkSession, f"{history.rstrip('/')}_files"
-    files = manifest.select("file_id", F.trunc(utc_date("arrived_ts"), "month").alias("__month"))
+    files = manifest.groupBy("file_id").agg(F.min(F.trunc(utc_date("arrived_ts"), "month")).alias("__month"))
     if path_exists(spark, complete):
         files = files.join(spark.read.parquet(complete), "file_id", "left_anti")
     months = sorted(row[0] for row in files.select("__month").distinct().collect())
+    if not months:
+        return []
+    begun = path_exists(spark, history) and not files.join(read_history(spark, history), "file_id", "left_semi").isEmpty()
+    listed = files.withColumnRenamed("file_id", "__f")
+    arriving = lines.join(listed, F.col("file_id") == F.col("__f")).select(*wells.RAW_COLUMNS, "__month")
+    arriving = write_table(arriving, run_root(spark, "raw_history_arrivals"), "raw", "by_month", ["__month"])
     for month in months:
-        arrived = files.where(F.col("__month") == F.lit(month)).select("file_id")
-        listed = arrived.withColumnRenamed("file_id", "__f")
-        append_files(wells.land(lines.join(listed, F.col("file_id") == F.col("__f"), "left_semi")), history)
-        arrived.write.mode("append").parquet(complete)
+        this_month = F.col("__month") == F.lit(month)
+        append_files(wells.land(arriving.where(this_month)), history, all_new=not begun)
+        files.where(this_month).select("file_id").write.mode("append").parquet(complete)
     return [month.isoformat() for month in months]
 
 
@@ -181,12 +188,12 @@ def release_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return joined.select("api10", F.explode(differing).alias("change")).select("api10", "change.*")
 
 
-def load_star(raw: DataFrame, tables: str) -> wells.Star:
-    """Load a feed into the star stored under ``tables`` and return the stored star.
+def load_star(staged: DataFrame, tables: str) -> wells.Star:
+    """Load staged wells into the star stored under ``tables`` and return the stored star.
 
     Dimensions gain the keys they lack and keep their existing rows; the fact is replaced.
     """
-    star = wells.build_star(write_table(wells.stage(raw), tables, "stage", "staged_wells"))
+    star = wells.build_star(staged)
     keys = {"wells": "well_keyhash", "operators": "operator_keyhash", "locations": "location_keyhash"}
     stored = {name: add_new_keys(getattr(star, name), f"{tables}/dim_{name}", key) for name, key in keys.items()}
     return wells.Star(**stored, fact=write_table(star.fact, tables, "star", "fact_production"))
@@ -195,9 +202,11 @@ def load_star(raw: DataFrame, tables: str) -> wells.Star:
 def store_from_merged_star(raw: DataFrame, tables: str, cutoff: str = CUTOFF) -> DataFrame:
     """Store a star of the rows loaded before ``cutoff``, load the whole feed into it, twice to show
     that a repeated load changes nothing, and join the stored tables into the metric store."""
-    load_star(raw.where(F.col("load_ts_utc") < cutoff_ts(cutoff)), tables)
-    for _ in range(2):
-        star = load_star(raw, tables)
+    for rows, loads in ((raw.where(F.col("load_ts_utc") < cutoff_ts(cutoff)), 1), (raw, 2)):
+        # The star has hashes of its own: those of the staged records aren't stored for it.
+        staged = write_table(wells.stage(rows).drop(*wells.staged_hashes()), tables, "stage", "staged_wells")
+        for _ in range(loads):
+            star = load_star(staged, tables)
     return wells.metric_store(wells.denormalized(star), wells.fit_rules(star))
 
 

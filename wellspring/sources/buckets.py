@@ -6,11 +6,11 @@ ones through Spark's dynamic partition overwrite; readers that run meanwhile may
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from wellspring.operators.staging import keep_first
 from wellspring.sources.history import path_exists
@@ -34,30 +34,37 @@ def replace_buckets(rows: DataFrame, table: str) -> None:
 
 
 def merge_latest_into(
-    table: str, updates: DataFrame, key: str, order: Sequence[Column], merge: str, buckets: int = BUCKETS
+    table: str, updates: DataFrame, key: str, order: Sequence[Column], merge: str, buckets: int = BUCKETS,
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Merge ``updates`` (one row per key) into ``table`` and return the rows of the changed buckets.
 
     New keys are inserted; a stored row is replaced only by one that comes earlier in ``order``, so
-    merging the same updates again rewrites nothing. Only buckets with updates are read.
+    merging the same updates again rewrites nothing. Only buckets with updates are read: first keys and
+    order, which decide what changes, then whole rows of the buckets that do. ``derived`` columns follow from the others of their row:
+    they are computed again where rows are stored, instead of moving with them.
 
     The merged rows are stored beside the table before its buckets are replaced. Each merge has its own
     name, ``merge``: one that was stopped halfway is finished by calling it again under that name, before
     any other merge.
     """
-    spark, pending = updates.sparkSession, f"{table.rstrip('/')}_merge"
+    spark, pending, derived = updates.sparkSession, f"{table.rstrip('/')}_merge", derived or {}
     fresh = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    schema = StructType([*fresh.schema, StructField("updated", BooleanType()), StructField("merge", StringType())])
+    moved = fresh.drop(*derived)
+    schema = StructType([*moved.schema, StructField("merge", StringType())])
     merged = read_buckets(spark, pending, schema)
     if not path_exists(spark, pending) or merged.where(F.col("merge") == merge).isEmpty():
-        touched = [row[0] for row in fresh.select("bucket").distinct().collect()]  # at most ``buckets`` numbers
-        stored = read_buckets(spark, table, fresh.schema).where(F.col("bucket").isin(touched))
-        both = stored.withColumn("updated", F.lit(False)).unionByName(fresh.withColumn("updated", F.lit(True)))
-        latest = keep_first(both.repartition("bucket"), ["bucket", key], [*order, F.col("updated")])
+        changed = [row[0] for row in fresh.select("bucket").distinct().collect()]  # at most ``buckets`` numbers
+        stored = read_buckets(spark, table, fresh.schema).where(F.col("bucket").isin(changed)).drop(*derived)
+        both = stored.withColumn("updated", F.lit(False)).unionByName(moved.withColumn("updated", F.lit(True)))
+        if path_exists(spark, table, ("bucket=*",)):
+            newer = keep_first(both, ["bucket", key], [*order, F.col("updated")]).where("updated")
+            changed = [row[0] for row in newer.select("bucket").distinct().collect()]
+        rows = both.where(F.col("bucket").isin(changed)).repartition("bucket")
+        latest = keep_first(rows, ["bucket", key], [*order, F.col("updated")]).drop("updated")
         latest.withColumn("merge", F.lit(merge)).write.mode("overwrite").partitionBy("bucket").parquet(pending)
         merged = read_buckets(spark, pending, schema)
-    changed = [row[0] for row in merged.where("updated").select("bucket").distinct().collect()]
-    rows = merged.where(F.col("bucket").isin(changed)).select(*fresh.columns)
-    if changed:
+    rows = merged.withColumns(dict(derived)).select(*fresh.columns)
+    if not merged.isEmpty():
         replace_buckets(rows, table)
     return rows

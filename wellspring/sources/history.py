@@ -28,17 +28,19 @@ def append_files(
     keys: tuple[str, ...] = ("file_id", "line_no"),
     ts_col: str = "load_ts_utc",
     partition_col: str = "load_date",
+    all_new: bool = False,
 ) -> int:
     """Append the delivered lines not yet in ``history``, partitioned by the UTC day of ``ts_col``.
 
     A line whose ``keys`` are already stored is skipped, so a re-run adds nothing twice, and the
     rest of a file that came in parts, or of an append that was stopped, is still added. Copies
     of a line within one append are all kept. Nothing already stored is rewritten. Stored lines
-    are looked up only in the load days of the new ones. Returns the number of rows appended.
+    are looked up only in the load days of the new ones, and not at all with ``all_new``: the caller
+    vouches that none is stored. Returns the number of rows appended.
     """
     spark = rows.sparkSession
     fresh = rows.withColumn(partition_col, utc_date(ts_col))
-    if path_exists(spark, history):
+    if not all_new and path_exists(spark, history):
         days = [r[0] for r in fresh.select(partition_col).distinct().collect()]
         stored = spark.read.schema(fresh.schema).parquet(history).where(F.col(partition_col).isin(days))
         stored = stored.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
