@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
+
 from wellspring.plans import build, wells
 from wellspring.sources.feeds import take_in_sources
+from wellspring.sources.tables import write_table
 
 
 def test_types_detected_over_all_files(spark, tmp_path):
@@ -46,4 +49,11 @@ def test_withdrawn_source_leaves_no_trace(spark, tmp_path):
     assert sorted(tuple(r) for r in result.store.select("api10", "wellname").collect()) == [("1", "kept name"), ("3", "kept name")]
     files = [os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names if name.endswith((".parquet", ".csv"))]
     assert len(files) > 30 and not any(b"gone name" in open(f, "rb").read() for f in files)
+    # Compression can hide a text in the bytes of a file, so the rows are searched too.
+    assert not any("gone name" in str(pq.ParquetFile(f).read().to_pylist()) for f in files if f.endswith(".parquet"))
     assert build.withdraw_source(manifest, "gone", root) is None
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    stored = write_table(spark.range(5), str(tmp_path), "stage", "numbers")
+    assert stored.count() == 5 and all(f.endswith(".zstd.parquet") for f in stored.inputFiles())

@@ -19,7 +19,7 @@ from wellspring.plans import wells
 from wellspring.session import run_root
 from wellspring.sources.buckets import merge_latest_into, read_buckets
 from wellspring.sources.history import append_files, path_exists, read_history
-from wellspring.sources.tables import write_table
+from wellspring.sources.tables import COMPRESSION, write_table
 
 # Default moment for point-in-time rebuilds and for splitting the feed into a stored part
 # and a new batch: 2024-07-01 00:00:00 UTC.
@@ -100,9 +100,9 @@ def add_new_keys(found: DataFrame, table: str, key: str) -> DataFrame:
     """
     spark = found.sparkSession
     if path_exists(spark, table):
-        new_keys(spark.read.parquet(table), found, key).write.mode("append").parquet(table)
+        new_keys(spark.read.parquet(table), found, key).write.mode("append").option("compression", COMPRESSION).parquet(table)
     else:
-        found.write.mode("overwrite").parquet(table)
+        found.write.mode("overwrite").option("compression", COMPRESSION).parquet(table)
     return spark.read.parquet(table)
 
 
@@ -118,9 +118,10 @@ def merge_operators_after_cutoff(raw: DataFrame, table: str, cutoff: str = CUTOF
 def append_arrivals(lines: DataFrame, manifest: DataFrame, history: str) -> list[str]:
     """Append the files of the manifest that the history lacks, by months of arrival, oldest first.
 
-    The lines are first stored by month in a folder of this run, so that each month reads only its own. Each month's files are appended by one job and then listed as complete beside the
-    history. A listed file is never appended to again. One that a stopped run left half written isn't listed
-    yet: the next run adds the lines it lacks. Returns the months appended.
+    The lines are first stored by month in a folder of this run, so that each month reads only its own.
+    Each month's files are appended by one job and then listed as complete beside the history. A listed
+    file is never appended to again. One that a stopped run left half written isn't listed yet: the next
+    run adds the lines it lacks. Returns the months appended.
     """
     spark, complete = lines.sparkSession, f"{history.rstrip('/')}_files"
     files = manifest.groupBy("file_id").agg(F.min(F.trunc(utc_date("arrived_ts"), "month")).alias("__month"))
