@@ -35,6 +35,7 @@ def test_merge_rewrites_only_buckets_that_change(spark, tmp_path):
     _merge(spark, table, first, "first")
     before = _files(table)
     assert len(before) == 8
+    assert all(f.endswith(".zstd.parquet") for files in before.values() for f in files if not f.startswith("."))
 
     late_and_new = [("k1", 4, "late"), ("k2", 5, "equal"), ("k3", 6, "newer")]
     changed = _merge(spark, table, late_and_new, "second")

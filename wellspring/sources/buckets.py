@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from wellspring.operators.staging import keep_first
 from wellspring.sources.history import path_exists
+from wellspring.sources.tables import COMPRESSION
 
 #: Buckets of a table. Choose more for larger tables, so that one bucket fits a task; a table keeps its number.
 BUCKETS = 64
@@ -29,7 +30,7 @@ def read_buckets(spark: SparkSession, table: str, schema: StructType) -> DataFra
 
 def replace_buckets(rows: DataFrame, table: str) -> None:
     """Replace the buckets that occur in ``rows`` and leave all others as they are."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
     writer.partitionBy("bucket").parquet(table)
 
 
@@ -41,8 +42,8 @@ def merge_latest_into(
 
     New keys are inserted; a stored row is replaced only by one that comes earlier in ``order``, so
     merging the same updates again rewrites nothing. Only buckets with updates are read: first keys and
-    order, which decide what changes, then whole rows of the buckets that do. ``derived`` columns follow from the others of their row:
-    they are computed again where rows are stored, instead of moving with them.
+    order, which decide what changes, then whole rows of the buckets that do. ``derived`` columns follow
+    from the others of their row: they are computed again where rows are stored, instead of moving with them.
 
     The merged rows are stored beside the table before its buckets are replaced. Each merge has its own
     name, ``merge``: one that was stopped halfway is finished by calling it again under that name, before
@@ -62,7 +63,8 @@ def merge_latest_into(
             changed = [row[0] for row in newer.select("bucket").distinct().collect()]
         rows = both.where(F.col("bucket").isin(changed)).repartition("bucket")
         latest = keep_first(rows, ["bucket", key], [*order, F.col("updated")]).drop("updated")
-        latest.withColumn("merge", F.lit(merge)).write.mode("overwrite").partitionBy("bucket").parquet(pending)
+        writer = latest.withColumn("merge", F.lit(merge)).write.mode("overwrite").option("compression", COMPRESSION)
+        writer.partitionBy("bucket").parquet(pending)
         merged = read_buckets(spark, pending, schema)
     rows = merged.withColumns(dict(derived)).select(*fresh.columns)
     if not merged.isEmpty():
