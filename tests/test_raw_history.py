@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from wellspring.plans import changes, wells
 
 
@@ -25,3 +28,22 @@ def test_files_are_appended_once_by_arrival(spark, tmp_path):
     assert changes.append_arrivals(more, manifest, history) == ["2024-05-01"]
     assert changes.append_arrivals(more, manifest, history) == []
     assert sorted(map(tuple, count())) == [(1, 3), (2, 3), (3, 3)]
+
+
+def test_a_day_is_stored_in_few_files_by_arrival(spark, tmp_path):
+    history = tmp_path / "history"
+    # Made-up lines of 40 files of four load days; files arrive in the reverse order of their ids.
+    lines = spark.range(4000, numPartitions=16).select(
+        *[F.lit("x").alias(c) for c in wells.SOURCE_COLUMNS],
+        F.expr("timestamp'2024-01-01 12:00:00' + make_dt_interval(int(id % 4))").alias("load_ts_utc"),
+        F.expr("id % 40").alias("file_id"), F.expr("id div 40").alias("line_no"),
+    )
+    manifest = spark.range(40).selectExpr("id AS file_id", "timestamp'2024-06-30 00:00:00' - make_dt_interval(int(id * 3)) AS arrived_ts")
+    changes.append_arrivals(lines, manifest, str(history))
+    days = sorted(history.glob("load_date=*"))
+    assert len(days) == 4
+    for day in days:
+        (stored,) = day.glob("*.parquet")
+        table = pq.ParquetFile(stored).read(["file_id", "line_no"])
+        places = list(zip([-f for f in table["file_id"].to_pylist()], table["line_no"].to_pylist()))
+        assert len(places) == 1000 and places == sorted(places)

@@ -16,7 +16,6 @@ from wellspring.operators.history import last_known_values, new_keys, validity_i
 from wellspring.operators.reports import sum_by
 from wellspring.operators.staging import keep_first
 from wellspring.plans import wells
-from wellspring.session import run_root
 from wellspring.sources.buckets import merge_latest_into, read_buckets
 from wellspring.sources.history import append_files, path_exists, read_history
 from wellspring.sources.tables import COMPRESSION, write_table
@@ -116,29 +115,26 @@ def merge_operators_after_cutoff(raw: DataFrame, table: str, cutoff: str = CUTOF
 
 
 def append_arrivals(lines: DataFrame, manifest: DataFrame, history: str) -> list[str]:
-    """Append the files of the manifest that the history lacks, by months of arrival, oldest first.
+    """Append the files of the manifest that the history lacks, in order of arrival.
 
-    The lines are first stored by month in a folder of this run, so that each month reads only its own.
-    Each month's files are appended by one job and then listed as complete beside the history. A listed
-    file is never appended to again. One that a stopped run left half written isn't listed yet: the next
-    run adds the lines it lacks. Returns the months appended.
+    One job appends all of them, the lines of each load day sorted by the arrival of their files, so no
+    file can be read before one that arrived earlier. The files are then listed as complete beside the
+    history. A listed file is never appended to again. One that a stopped run left half written isn't
+    listed yet: the next run adds the lines it lacks. Returns the months in which the appended files arrived.
     """
     spark, complete = lines.sparkSession, f"{history.rstrip('/')}_files"
-    files = manifest.groupBy("file_id").agg(F.min(F.trunc(utc_date("arrived_ts"), "month")).alias("__month"))
+    files = manifest.groupBy("file_id").agg(F.min("arrived_ts").alias("arrived_ts"))
     if path_exists(spark, complete):
         files = files.join(spark.read.parquet(complete), "file_id", "left_anti")
-    months = sorted(row[0] for row in files.select("__month").distinct().collect())
+    months = [row[0] for row in files.select(F.trunc(utc_date("arrived_ts"), "month")).distinct().collect()]
     if not months:
         return []
     begun = path_exists(spark, history) and not files.join(read_history(spark, history), "file_id", "left_semi").isEmpty()
     listed = files.withColumnRenamed("file_id", "__f")
-    arriving = lines.join(listed, F.col("file_id") == F.col("__f")).select(*wells.RAW_COLUMNS, "__month")
-    arriving = write_table(arriving, run_root(spark, "raw_history_arrivals"), "raw", "by_month", ["__month"])
-    for month in months:
-        this_month = F.col("__month") == F.lit(month)
-        append_files(wells.land(arriving.where(this_month)), history, all_new=not begun)
-        files.where(this_month).select("file_id").write.mode("append").parquet(complete)
-    return [month.isoformat() for month in months]
+    arriving = lines.join(listed, F.col("file_id") == F.col("__f")).select(*wells.RAW_COLUMNS, "arrived_ts")
+    append_files(arriving, history, all_new=not begun, order=("arrived_ts",))
+    files.select("file_id").write.mode("append").parquet(complete)
+    return sorted(month.isoformat() for month in months if month)
 
 
 def raw_history(lines: DataFrame, manifest: DataFrame, history: str) -> DataFrame:

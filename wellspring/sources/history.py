@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.functions import utc_date
+from wellspring.sources.tables import COMPRESSION
 
 
 def path_exists(spark: SparkSession, path: str, markers: tuple[str, ...] = ("_SUCCESS", "*/_SUCCESS")) -> bool:
@@ -29,6 +30,7 @@ def append_files(
     ts_col: str = "load_ts_utc",
     partition_col: str = "load_date",
     all_new: bool = False,
+    order: tuple[str, ...] = (),
 ) -> int:
     """Append the delivered lines not yet in ``history``, partitioned by the UTC day of ``ts_col``.
 
@@ -37,18 +39,23 @@ def append_files(
     of a line within one append are all kept. Nothing already stored is rewritten. Stored lines
     are looked up only in the load days of the new ones, and not at all with ``all_new``: the caller
     vouches that none is stored. Returns the number of rows appended.
+
+    The lines of a day are brought together before they are written, so the number of files follows
+    the days and their size. ``order`` names columns of ``rows`` by which the lines of a day are
+    sorted before ``keys``; they aren't stored.
     """
     spark = rows.sparkSession
     fresh = rows.withColumn(partition_col, utc_date(ts_col))
     if not all_new and path_exists(spark, history):
         days = [r[0] for r in fresh.select(partition_col).distinct().collect()]
-        stored = spark.read.schema(fresh.schema).parquet(history).where(F.col(partition_col).isin(days))
+        stored = spark.read.schema(fresh.drop(*order).schema).parquet(history).where(F.col(partition_col).isin(days))
         stored = stored.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
         same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
         fresh = fresh.join(stored, reduce(and_, same), "left_anti")
     counted = Observation()
     fresh = fresh.observe(counted, F.count(F.lit(1)).alias("rows"))
-    fresh.write.mode("append").partitionBy(partition_col).parquet(history)
+    by_day = fresh.hint("rebalance", F.col(partition_col)).sortWithinPartitions(partition_col, *order, *keys).drop(*order)
+    by_day.write.mode("append").option("compression", COMPRESSION).partitionBy(partition_col).parquet(history)
     return counted.get["rows"]
 
 
