@@ -48,6 +48,19 @@ def test_merge_rewrites_only_buckets_that_change(spark, tmp_path):
     assert _files(table) == after
 
 
+def test_merge_without_a_name_rewrites_only_buckets_that_change(spark, tmp_path):
+    table = str(tmp_path / "table")
+    first = [(f"k{i}", 5, "old") for i in range(40)]
+    assert _merge(spark, table, first, None).count() == 40
+    before = _files(table)
+    changed = _merge(spark, table, [("k1", 4, "late"), ("k2", 5, "equal"), ("k3", 6, "newer")], None)
+    bucket = changed.where("k = 'k3'").first()["bucket"]
+    assert {b for b, files in _files(table).items() if files != before[b]} == {f"bucket={bucket}"}
+    assert _rows(spark, table) == {k: (t, v) for k, t, v in first} | {"k3": (6, "newer")}
+    assert _merge(spark, table, [("k1", 4, "late")], None).count() == 0
+    assert os.listdir(tmp_path) == ["table"]
+
+
 def test_stopped_merge_is_finished_under_its_name(spark, tmp_path, monkeypatch):
     table = str(tmp_path / "table")
     _merge(spark, table, [("a", 1, "old"), ("b", 1, "old")], "first")

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from wellspring.plans import wells
+from wellspring.sources import buckets
 from wellspring.streaming import feed as streaming
 
 UTC = dt.timezone.utc
@@ -75,6 +78,41 @@ def test_incremental_ingest_matches_batch_staging(spark, landing, tmp_path):
     assert spark.read.parquet(f"{root}/raw_history").count() == sum(len(f) for f in FILES)
 
 
+def test_staged_wells_are_written_once_and_restored_after_a_stop(spark, landing, tmp_path, monkeypatch):
+    folder, land = landing
+    root = tmp_path / "out"
+
+    def ingest():
+        stream = streaming.feed_stream(spark, folder + "/*", 1)
+        streaming.run_incremental_ingest(stream, str(root), str(tmp_path / "ckpt"))
+
+    land(0)
+    land(1)
+    ingest()
+    assert not (root / "staged_wells_merge").exists()
+    stored = spark.read.parquet(str(root / "staged_wells"))
+    assert not set(wells.staged_hashes()) & set(stored.columns)
+    lost = root / "staged_wells" / f"bucket={stored.where('api10 = \'W3\'').first()['bucket']}"
+    replace = buckets.replace_buckets
+
+    def stop_halfway(rows, table):
+        replace(rows, table)
+        shutil.rmtree(lost)
+        raise RuntimeError("stopped")
+
+    land(2)
+    land(3)
+    with monkeypatch.context() as patched:
+        patched.setattr(buckets, "replace_buckets", stop_halfway)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            ingest()
+    assert streaming.staged_result(spark, str(root)).where("api10 = 'W3'").isEmpty()
+    ingest()
+    got, expected = streaming.staged_result(spark, str(root)), wells.stage(_all_rows(spark, 4))
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    assert spark.read.parquet(str(root / "raw_history")).count() == sum(len(f) for f in FILES)
+
+
 def test_basin_totals_count_latest_records(spark, landing, tmp_path):
     folder, land = landing
     root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")

@@ -76,20 +76,22 @@ def upsert_after_cutoff(raw: DataFrame, table: str, cutoff: str = CUTOFF) -> Dat
     return staged_table(raw.sparkSession, table, raw.schema)
 
 
-def merge_batch(batch: DataFrame, table: str, name: str) -> DataFrame:
+def merge_batch(batch: DataFrame, table: str, name: str | None = None) -> DataFrame:
     """Merge a batch of delivered lines into the stored staged table; returns the changed buckets.
 
     The stored table keeps the file and line of each record, so that a record only replaces a stored
-    one that comes earlier in the staging order. ``name`` names the merge, should it have to be repeated.
+    one that comes earlier in the staging order. The hashes follow from the other columns and are computed
+    when the table is read. ``name`` names the merge, should it have to be repeated; without a name, a merge
+    that was stopped is repaired by merging all delivered lines again.
     """
-    updates = wells.stage_with_position(batch)
-    return merge_latest_into(table, updates, "api10", wells.latest_order(), name, derived=wells.staged_hashes())
+    updates = wells.stage_with_position(batch).drop(*wells.staged_hashes())
+    return merge_latest_into(table, updates, "api10", wells.latest_order(), name)
 
 
 def staged_table(spark: SparkSession, table: str, feed_schema: StructType) -> DataFrame:
     """The staged wells stored by :func:`merge_batch`, in the columns of the staged table."""
-    schema = wells.stage_with_position(spark.createDataFrame([], feed_schema)).schema
-    return read_buckets(spark, table, schema).select(*wells.STAGED_COLUMNS)
+    schema = wells.stage_with_position(spark.createDataFrame([], feed_schema)).drop(*wells.staged_hashes()).schema
+    return read_buckets(spark, table, schema).withColumns(wells.staged_hashes()).select(*wells.STAGED_COLUMNS)
 
 
 def add_new_keys(found: DataFrame, table: str, key: str) -> DataFrame:

@@ -6,7 +6,7 @@ ones through Spark's dynamic partition overwrite; readers that run meanwhile may
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,38 +35,48 @@ def replace_buckets(rows: DataFrame, table: str) -> None:
 
 
 def merge_latest_into(
-    table: str, updates: DataFrame, key: str, order: Sequence[Column], merge: str, buckets: int = BUCKETS,
-    derived: Mapping[str, Column] | None = None,
+    table: str, updates: DataFrame, key: str, order: Sequence[Column], merge: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Merge ``updates`` (one row per key) into ``table`` and return the rows of the changed buckets.
 
     New keys are inserted; a stored row is replaced only by one that comes earlier in ``order``, so
     merging the same updates again rewrites nothing. Only buckets with updates are read: first keys and
-    order, which decide what changes, then whole rows of the buckets that do. ``derived`` columns follow
-    from the others of their row: they are computed again where rows are stored, instead of moving with them.
+    order, which decide what changes, then whole rows of the buckets that do.
 
-    The merged rows are stored beside the table before its buckets are replaced. Each merge has its own
-    name, ``merge``: one that was stopped halfway is finished by calling it again under that name, before
-    any other merge.
+    A merge that is stopped while it replaces buckets can lose one. With a name, ``merge``, the merged rows
+    are therefore stored beside the table first, and a stopped merge is finished by calling it again under
+    that name, before any other merge. Without one they are written only once: the caller must then be able
+    to merge again every row that the table ever got.
     """
-    spark, pending, derived = updates.sparkSession, f"{table.rstrip('/')}_merge", derived or {}
+    spark, pending = updates.sparkSession, f"{table.rstrip('/')}_merge"
     fresh = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    moved = fresh.drop(*derived)
-    schema = StructType([*moved.schema, StructField("merge", StringType())])
+    if merge is None:
+        latest, changed = _merged_buckets(table, fresh, key, order)
+        if changed != []:
+            replace_buckets(latest, table)
+        rows = read_buckets(spark, table, fresh.schema).select(*fresh.columns)
+        return rows if changed is None else rows.where(F.col("bucket").isin(changed))
+    schema = StructType([*fresh.schema, StructField("merge", StringType())])
     merged = read_buckets(spark, pending, schema)
     if not path_exists(spark, pending) or merged.where(F.col("merge") == merge).isEmpty():
-        changed = [row[0] for row in fresh.select("bucket").distinct().collect()]  # at most ``buckets`` numbers
-        stored = read_buckets(spark, table, fresh.schema).where(F.col("bucket").isin(changed)).drop(*derived)
-        both = stored.withColumn("updated", F.lit(False)).unionByName(moved.withColumn("updated", F.lit(True)))
-        if path_exists(spark, table, ("bucket=*",)):
-            newer = keep_first(both, ["bucket", key], [*order, F.col("updated")]).where("updated")
-            changed = [row[0] for row in newer.select("bucket").distinct().collect()]
-        rows = both.where(F.col("bucket").isin(changed)).repartition("bucket")
-        latest = keep_first(rows, ["bucket", key], [*order, F.col("updated")]).drop("updated")
+        latest, _ = _merged_buckets(table, fresh, key, order)
         writer = latest.withColumn("merge", F.lit(merge)).write.mode("overwrite").option("compression", COMPRESSION)
         writer.partitionBy("bucket").parquet(pending)
         merged = read_buckets(spark, pending, schema)
-    rows = merged.withColumns(dict(derived)).select(*fresh.columns)
+    rows = merged.select(*fresh.columns)
     if not merged.isEmpty():
         replace_buckets(rows, table)
     return rows
+
+
+def _merged_buckets(table: str, fresh: DataFrame, key: str, order: Sequence[Column]) -> tuple[DataFrame, list[int] | None]:
+    """The new rows of the buckets that ``fresh`` changes, and their numbers; None stands for all, in a new table."""
+    if not path_exists(fresh.sparkSession, table, ("bucket=*",)):
+        return fresh.repartition("bucket"), None
+    touched = [row[0] for row in fresh.select("bucket").distinct().collect()]  # at most one number per bucket
+    stored = read_buckets(fresh.sparkSession, table, fresh.schema).where(F.col("bucket").isin(touched))
+    both = stored.withColumn("updated", F.lit(False)).unionByName(fresh.withColumn("updated", F.lit(True)))
+    newer = keep_first(both, ["bucket", key], [*order, F.col("updated")]).where("updated")
+    changed = [row[0] for row in newer.select("bucket").distinct().collect()]
+    rows = both.where(F.col("bucket").isin(changed)).repartition("bucket")
+    return keep_first(rows, ["bucket", key], [*order, F.col("updated")]).drop("updated"), changed

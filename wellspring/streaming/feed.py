@@ -4,7 +4,7 @@ Files are picked up in the order they land (file modification time), a bounded n
 micro-batch, and the query runs until everything that has landed is processed
 (``availableNow``); calling the job again resumes from the saved progress in its checkpoint
 folder. Every micro-batch's writes can be repeated - appends are partitions named by the batch id,
-merges bear its name - so a batch replayed after a stop gives the same result and progress is
+merges bear its name or start from the whole history - so a batch replayed after a stop gives the same result and progress is
 exactly once.
 """
 
@@ -60,10 +60,18 @@ def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 8, s
     return stream.select(*schema.names)
 
 
-def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], name: str) -> None:
-    """Process all that has landed; each micro-batch is read once, however many tables it feeds."""
+def _run(
+    stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], name: str, cached: bool = True
+) -> None:
+    """Process all that has landed.
+
+    A ``cached`` micro-batch is read once, however many tables it feeds. Where most steps need few of its
+    columns, reading those from the landed files again takes less time than caching whole rows.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if not cached:
+            return handler(batch, batch_id)
         batch.persist()
         try:
             handler(batch, batch_id)
@@ -121,14 +129,22 @@ def run_incremental_ingest(stream: DataFrame, root: str, checkpoint: str) -> Non
     and ``staged_wells``. The parts of one delivered file may arrive in several micro-batches. The
     staged wells are stored in hash buckets of their id, with file and line, so a late file never
     replaces a newer record; a batch rewrites only buckets in which a record got newer.
+
+    A stop while buckets are replaced can lose one of them. A micro-batch that comes again therefore
+    merges the whole raw history, which restores what is missing and leaves complete buckets alone.
     """
+    history, letters = f"{root}/raw_history", f"{root}/dead_letters"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_log_batch(batch.withColumn("load_date", utc_date("load_ts_utc")), f"{root}/raw_history", batch_id, ["load_date"])
-        write_log_batch(batch.where(F.col("api10").isNull()), f"{root}/dead_letters", batch_id)
-        changes.merge_batch(batch, f"{root}/staged_wells", f"batch {batch_id}")
-
-    _run(stream, checkpoint, handle, "incremental_feed_ingest")
+        spark = batch.sparkSession
+        # While one of the two is written again, the other still shows that the batch came before.
+        repeated = any(path_exists(spark, f"{log}/batch={batch_id}") for log in (history, letters))
+        write_log_batch(batch.withColumn("load_date", utc_date("load_ts_utc")), history, batch_id, ["load_date"])
+        write_log_batch(batch.where(F.col("api10").isNull()), letters, batch_id)
+        lines = spark.read.schema(FEED_SCHEMA).parquet(history) if repeated else batch
+        changes.merge_batch(lines, f"{root}/staged_wells")
+
+    _run(stream, checkpoint, handle, "incremental_feed_ingest", cached=False)
 
 
 def staged_result(spark: SparkSession, root: str) -> DataFrame:
